@@ -1,0 +1,21 @@
+"""Reference SQL for the queries whose result plain SQL can state.
+
+Each statement runs in DuckDB over the tables registered as views under
+their names and returns the same rows as the query of the same name.  The
+statements live in `flatcast/sql/<query>.sql`; tests compare each query with
+its statement.
+"""
+
+from __future__ import annotations
+
+from importlib import resources
+
+
+def oracle_queries() -> dict[str, str]:
+    folder = resources.files("flatcast") / "sql"
+    out = {}
+    if folder.is_dir():
+        for item in sorted(folder.iterdir(), key=lambda p: p.name):
+            if item.name.endswith(".sql"):
+                out[item.name[:-4]] = item.read_text(encoding="utf-8")
+    return out
