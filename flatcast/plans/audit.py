@@ -5,11 +5,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flatcast import reference_sql as R
 from flatcast.plans.scorer import decoded_requests
 from flatcast.schemas import POSITION_COLUMNS, STORED_ANSWER
 from flatcast.sources.tables import ANSWERS_TABLE, REQUEST_MESSAGES, read_parquet_table, read_table, table_path
 
 
+# Reference SQL (DuckDB) for the queries below, compared with them in tests.
+STORED_ANSWERS_SQL = "SELECT id, prediction, created_at FROM stored_answers"
+REPEATED_ANSWER_IDS_SQL = """SELECT id, count(*) AS "rows", count(DISTINCT prediction) AS distinct_predictions,
+       min(created_at) AS first_date, max(created_at) AS last_date
+FROM stored_answers GROUP BY id HAVING count(*) >= 2"""
+REQUESTS_WITHOUT_ANSWER_SQL = f"""SELECT partition, "offset", id FROM ({R.decoded_requests()}) d
+WHERE id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM stored_answers a WHERE a.id = CAST(d.id AS VARCHAR))"""
+
+
 def read_answers_table(spark: SparkSession, tables: str) -> DataFrame:
     """Every stored answer, repeats kept; an empty table gives an empty frame."""
     return read_parquet_table(spark, table_path(tables, ANSWERS_TABLE), STORED_ANSWER)

@@ -14,6 +14,18 @@ from flatcast.sources.tables import CITY_DICTIONARY, LISTINGS_TABLE, STREET_DICT
 from flatcast.sources.topics import Topic
 
 
+# Reference SQL (DuckDB) for the queries below, compared with them in tests.
+CITY_DICTIONARY_SQL = "SELECT city FROM city_names"
+STREET_DICTIONARY_SQL = "SELECT street_name FROM street_names"
+DICTIONARY_WEIGHTS_SQL = """SELECT 'city' AS source, city AS value, count(*) AS "rows",
+       CAST(count(*) AS DOUBLE) / (SELECT count(*) FROM city_names) AS share
+FROM city_names GROUP BY city
+UNION ALL
+SELECT 'street' AS source, street_name AS value, count(*) AS "rows",
+       CAST(count(*) AS DOUBLE) / (SELECT count(*) FROM street_names) AS share
+FROM street_names GROUP BY street_name"""
+
+
 def scan_city_dictionary(spark: SparkSession, tables: str) -> DataFrame:
     """The city column of the city dictionary, repeats and nulls kept."""
     return read_dictionary(spark, table_path(tables, CITY_DICTIONARY), "city")

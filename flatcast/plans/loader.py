@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flatcast import reference_sql as R
 from flatcast.functions.codec import decode_messages, encode_messages
 from flatcast.functions.columns import (
     all_present,
@@ -29,6 +30,35 @@ from flatcast.sources.tables import LISTING_MESSAGES, LISTINGS_TABLE, read_parqu
 
 TEXT_COLUMNS = ["city", "street"]
 
+# Reference SQL (DuckDB) for the queries below, compared with them in tests.
+DECODED_LISTINGS_SQL = R.decoded_listings()
+DECODED_LISTING_FIELDS_SQL = f"""SELECT partition, "offset", id, city, street, floor, rooms, price FROM ({DECODED_LISTINGS_SQL}) d"""
+LISTING_VALIDATION_SQL = f"""SELECT partition, "offset", malformed,
+       (city IS NULL OR street IS NULL OR floor IS NULL OR rooms IS NULL OR price IS NULL) AS missing_required,
+       (COALESCE(length(city) > 100, FALSE) OR COALESCE(length(street) > 100, FALSE)) AS too_long,
+       NOT (city IS NULL OR street IS NULL OR floor IS NULL OR rooms IS NULL OR price IS NULL)
+         AND NOT (COALESCE(length(city) > 100, FALSE) OR COALESCE(length(street) > 100, FALSE)) AS usable
+FROM ({DECODED_LISTINGS_SQL}) d"""
+STORED_LISTING_FIELDS_SQL = f"SELECT city, street, floor, rooms, price FROM ({DECODED_LISTINGS_SQL}) d"
+LISTING_REQUESTS_SQL = f"SELECT id, city, street, floor, rooms FROM ({DECODED_LISTINGS_SQL}) d"
+LISTINGS_STAMPED_TODAY_SQL = f"SELECT city, street, floor, rooms, price, current_date AS created_at FROM ({DECODED_LISTINGS_SQL}) d"
+CONFORMED_LISTINGS_SQL = f"""SELECT partition, "offset", city, street, floor, rooms, price,
+       COALESCE(length(city) <= 100, TRUE) AND COALESCE(length(street) <= 100, TRUE) AS accepted
+FROM ({DECODED_LISTINGS_SQL}) d"""
+LISTING_QUARANTINE_SQL = f"""SELECT d.partition, d."offset", m.value,
+       CASE WHEN length(d.city) > 100 THEN 'city_too_long' ELSE 'street_too_long' END AS reason
+FROM ({R.decoded_listings(("partition", '"offset"'))}) d
+JOIN listing_messages m ON m.partition = d.partition AND m."offset" = d."offset"
+WHERE COALESCE(length(d.city) > 100, FALSE) OR COALESCE(length(d.street) > 100, FALSE)"""
+STORED_LISTING_COUNT_SQL = "SELECT count(*) AS row_count, count(*) = 0 AS is_empty FROM flat_listings"
+STORED_LISTINGS_SQL = "SELECT city, street, floor, rooms, price, created_at FROM flat_listings"
+DAILY_LOAD_COUNTS_SQL = """SELECT created_at, count(*) AS "rows",
+       count(*) FILTER (WHERE city IS NOT NULL AND street IS NOT NULL AND floor IS NOT NULL AND rooms IS NOT NULL AND price IS NOT NULL) AS usable_rows
+FROM flat_listings GROUP BY created_at"""
+LISTING_MESSAGES_SQL = f"""SELECT CAST(NULL AS BLOB) AS key,
+       {R.json_object([("city", "VARCHAR"), ("street", "VARCHAR"), ("floor", "INTEGER"), ("rooms", "INTEGER"), ("price", "BIGINT")])} AS value
+FROM flat_listings"""
+
 
 def decoded_listings(records: DataFrame, malformed_column: str | None = None) -> DataFrame:
     """partition, offset and the six listing fields of each topic record."""

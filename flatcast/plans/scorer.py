@@ -14,6 +14,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flatcast import reference_sql as R
 from flatcast.functions.codec import decode_messages, encode_messages
 from flatcast.functions.columns import all_present, conform_answers, date_literal, first_null_reason
 from flatcast.operators import selection
@@ -32,6 +33,40 @@ from flatcast.sources.tables import LISTINGS_TABLE, REQUEST_MESSAGES, append_par
 from flatcast.sources.topics import Topic
 
 
+# Reference SQL (DuckDB) for the queries below, compared with them in tests.
+DECODED_REQUESTS_SQL = R.decoded_requests()
+DECODED_REQUEST_FIELDS_SQL = f"""SELECT partition, "offset", id, city, street, floor, rooms FROM ({DECODED_REQUESTS_SQL}) d"""
+REQUEST_VALIDATION_SQL = f"""SELECT partition, "offset", malformed,
+       (city IS NOT NULL AND street IS NOT NULL AND floor IS NOT NULL AND rooms IS NOT NULL) AS answerable,
+       id IS NULL AS id_missing
+FROM ({DECODED_REQUESTS_SQL}) d"""
+UNANSWERED_REQUESTS_SQL = f"""SELECT partition, "offset", id,
+       CASE WHEN city IS NULL THEN 'city' WHEN street IS NULL THEN 'street' WHEN floor IS NULL THEN 'floor' ELSE 'rooms' END AS reason
+FROM ({DECODED_REQUESTS_SQL}) d
+WHERE city IS NULL OR street IS NULL OR floor IS NULL OR rooms IS NULL"""
+_CODES = f"""codes AS ({R.location_codes(R.training_rows())}),
+     n AS (SELECT "column", count(*) AS labels FROM codes GROUP BY "column")"""
+REQUEST_CODES_KEEP_SQL = f"""WITH {_CODES}
+SELECT d.partition, d."offset", d.city, d.street,
+       CAST(COALESCE(c.code, (SELECT labels FROM n WHERE "column" = 'city')) AS DOUBLE) AS city_index,
+       CAST(COALESCE(s.code, (SELECT labels FROM n WHERE "column" = 'street')) AS DOUBLE) AS street_index
+FROM ({DECODED_REQUESTS_SQL}) d
+LEFT JOIN codes c ON c."column" = 'city' AND c.label = d.city
+LEFT JOIN codes s ON s."column" = 'street' AND s.label = d.street"""
+REQUEST_CODES_SKIP_SQL = f"""WITH {_CODES}
+SELECT d.partition, d."offset", CAST(c.code AS DOUBLE) AS city_index, CAST(s.code AS DOUBLE) AS street_index
+FROM ({DECODED_REQUESTS_SQL}) d
+JOIN codes c ON c."column" = 'city' AND c.label = d.city
+JOIN codes s ON s."column" = 'street' AND s.label = d.street"""
+UNSEEN_LOCATION_REQUESTS_SQL = f"""WITH t AS ({R.training_rows()})
+SELECT partition, "offset", city, street,
+       city NOT IN (SELECT city FROM t) AS city_unseen,
+       street NOT IN (SELECT street FROM t) AS street_unseen
+FROM ({DECODED_REQUESTS_SQL}) d
+WHERE city IS NOT NULL AND street IS NOT NULL AND floor IS NOT NULL AND rooms IS NOT NULL
+  AND (city NOT IN (SELECT city FROM t) OR street NOT IN (SELECT street FROM t))"""
+
+
 def decoded_requests(records: DataFrame, malformed_column: str | None = None) -> DataFrame:
     """partition, offset and the five request fields of each topic record."""
     return decode_messages(records, REQUEST_MESSAGE, keep=POSITION_COLUMNS, malformed_column=malformed_column)

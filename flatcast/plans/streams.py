@@ -12,6 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flatcast import reference_sql as R
 from flatcast.plans.scorer import decode_answers, saved_model
 from flatcast.schemas import ANSWERS_TOPIC, LISTINGS_TOPIC, POSITION_COLUMNS, REQUESTS_TOPIC, STORED_LISTING
 from flatcast.session import run_folder
@@ -23,6 +24,16 @@ from flatcast.streaming.positions import committed_positions, start_position_led
 from flatcast.streaming.scorer import run_request_scoring, start_direct_scoring
 
 
+# Reference SQL (DuckDB) for the queries below, compared with them in tests.
+LISTING_STREAM_SQL = f"""SELECT d.partition, d."offset", CAST(m."timestamp" AS TIMESTAMP) AS "timestamp", d.id, d.city, d.street, d.floor, d.rooms, d.price
+FROM ({R.decoded_listings()}) d
+JOIN listing_messages m ON m.partition = d.partition AND m."offset" = d."offset"
+"""
+INGESTED_LISTINGS_TODAY_SQL = f"""SELECT city, street, floor, rooms, price, current_date AS created_at FROM ({R.decoded_listings()}) d
+WHERE COALESCE(length(city) <= 100, TRUE) AND COALESCE(length(street) <= 100, TRUE)"""
+COMMITTED_OFFSETS_SQL = 'SELECT partition, max("offset") + 1 AS next_offset, count(*) AS messages FROM listing_messages GROUP BY partition'
+
+
 def listing_topic(tables: str) -> Topic:
     return Topic(LISTINGS_TOPIC, path=table_path(tables, LISTING_MESSAGES))
 

@@ -17,10 +17,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from flatcast import reference_sql as R
 from flatcast.functions.splits import hash_split, with_hash_side, with_random_side
 from flatcast.operators import selection
 from flatcast.operators.categories import category_codes as count_codes
-from flatcast.operators.categories import label_counts, location_indexer, ranked_codes
+from flatcast.operators.categories import location_indexer, ranked_codes
 from flatcast.operators.features import feature_assembler, features_as_array
 from flatcast.operators.joins import broadcast_if_small
 from flatcast.operators.moments import grouped_moments, solve_ridge
@@ -49,6 +50,38 @@ from flatcast.sources.tables import LISTINGS_TABLE, read_table
 SPLIT_SALT = 42
 VALIDATION_SALT = 4242
 
+# Reference SQL (DuckDB) for the queries below, compared with them in tests.
+TRAINING_ROWS_SQL = R.training_rows()
+RECENT_WINDOW_SQL = f"SELECT city, street, floor, rooms, price, created_at FROM flat_listings WHERE {R.in_window()}"
+KNOWN_LOCATION_SQL = "SELECT city, street, floor, rooms, price, created_at FROM flat_listings WHERE city IS NOT NULL AND street IS NOT NULL"
+TRAINING_REJECTS_SQL = f"""SELECT city, street, floor, rooms, price, created_at,
+       CASE WHEN city IS NULL THEN 'city' WHEN street IS NULL THEN 'street' WHEN floor IS NULL THEN 'floor'
+            WHEN rooms IS NULL THEN 'rooms' ELSE 'price' END AS reason
+FROM flat_listings
+WHERE {R.in_window()} AND (city IS NULL OR street IS NULL OR floor IS NULL OR rooms IS NULL OR price IS NULL)"""
+WINDOW_SUMMARY_SQL = f"""SELECT count(*) AS table_rows,
+       count(*) FILTER (WHERE {R.in_window()}) AS window_rows,
+       count(*) FILTER (WHERE {R.in_window()} AND city IS NOT NULL AND street IS NOT NULL) AS located_rows,
+       (SELECT count(*) FROM ({TRAINING_ROWS_SQL}) t) AS training_rows,
+       (SELECT count(DISTINCT city) FROM ({TRAINING_ROWS_SQL}) t) AS distinct_cities,
+       (SELECT count(DISTINCT street) FROM ({TRAINING_ROWS_SQL}) t) AS distinct_streets
+FROM flat_listings"""
+FEATURE_COLUMNS_SQL = f"SELECT city, street, floor, rooms, price FROM ({TRAINING_ROWS_SQL}) t"
+LOCATION_CODES_SQL = R.location_codes(TRAINING_ROWS_SQL)
+ASSEMBLED_FEATURES_SQL = f"""WITH codes AS ({LOCATION_CODES_SQL}),
+     n AS (SELECT "column", count(*) AS labels FROM codes GROUP BY "column")
+SELECT t.price, [CAST(t.floor AS DOUBLE), CAST(t.rooms AS DOUBLE),
+                 CAST(COALESCE(c.code, (SELECT labels FROM n WHERE "column" = 'city')) AS DOUBLE),
+                 CAST(COALESCE(s.code, (SELECT labels FROM n WHERE "column" = 'street')) AS DOUBLE)] AS features
+FROM ({TRAINING_ROWS_SQL}) t
+LEFT JOIN codes c ON c."column" = 'city' AND c.label = t.city
+LEFT JOIN codes s ON s."column" = 'street' AND s.label = t.street"""
+HASH_SPLIT_SQL = f"""SELECT city, street, floor, rooms, price, created_at,
+       CASE WHEN (('0x' || substr(md5(concat_ws(chr(31), '42', CAST(city AS VARCHAR), CAST(street AS VARCHAR), CAST(floor AS VARCHAR),
+                  CAST(rooms AS VARCHAR), CAST(price AS VARCHAR), CAST(created_at AS VARCHAR))), 1, 8))::BIGINT % 100) < 80
+            THEN 'train' ELSE 'test' END AS side
+FROM ({TRAINING_ROWS_SQL}) t"""
+
 
 def _listings(spark: SparkSession, tables: str) -> DataFrame:
     return read_table(spark, tables, LISTINGS_TABLE).select(*STORED_LISTING_COLUMNS)
