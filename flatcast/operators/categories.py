@@ -18,18 +18,22 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from flatcast.schemas import LOCATION_CODE_COLUMNS, LOCATION_COLUMNS
+from flatcast.schemas import LOCATION_COLUMNS
 
 
 def location_indexer(
     input_columns: Sequence[str] = LOCATION_COLUMNS,
-    output_columns: Sequence[str] = LOCATION_CODE_COLUMNS,
+    output_columns: Sequence[str] | None = None,
     handle_invalid: str = "keep",
 ) -> StringIndexer:
-    """An unfitted indexer over all location columns at once (one pass to fit)."""
+    """An unfitted indexer over all location columns at once (one pass to fit).
+
+    Codes are named `<column>_index` unless `output_columns` says otherwise.
+    """
+    outputs = list(output_columns) if output_columns is not None else [f"{c}_index" for c in input_columns]
     return StringIndexer(
         inputCols=list(input_columns),
-        outputCols=list(output_columns),
+        outputCols=outputs,
         handleInvalid=handle_invalid,
         stringOrderType="frequencyDesc",
     )
