@@ -18,3 +18,18 @@ def broadcast_if_small(side: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) ->
     if side.limit(max_rows + 1).count() <= max_rows:
         return F.broadcast(side)
     return side
+
+
+def spread(frame: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Redistribute a frame read from too few splits before CPU-heavy row work.
+
+    A table stored as one small file (or one row group) is scanned by a single
+    task, so everything up to the first shuffle would run on one core.  When
+    the frame has fewer partitions than the session's default parallelism it
+    is spread round-robin; a large table already has enough splits and passes
+    through untouched, with no extra shuffle.
+    """
+    target = min_partitions or frame.sparkSession.sparkContext.defaultParallelism
+    if frame.rdd.getNumPartitions() >= target:
+        return frame
+    return frame.repartition(target)

@@ -10,10 +10,13 @@ from __future__ import annotations
 
 import datetime as dt
 from dataclasses import dataclass
+from multiprocessing.pool import ThreadPool
 
+from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.util import inheritable_thread_target
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -23,7 +26,7 @@ from flatcast.operators import selection
 from flatcast.operators.categories import category_codes as count_codes
 from flatcast.operators.categories import location_indexer, ranked_codes
 from flatcast.operators.features import feature_assembler, features_as_array
-from flatcast.operators.joins import broadcast_if_small
+from flatcast.operators.joins import BROADCAST_ROW_LIMIT, spread
 from flatcast.operators.moments import grouped_moments, solve_ridge
 from flatcast.operators.regression import (
     GRID,
@@ -212,10 +215,14 @@ def fit_random_forest(spark: SparkSession, tables: str, as_of: dt.date | str | N
     categories; `maxBins` is raised to cover every code, unseen included.
     """
     fit_rows, held_out = hash_split(_training(spark, tables, as_of), STORED_LISTING_COLUMNS, salt)
-    prep = Pipeline(stages=[location_indexer(), feature_assembler()]).fit(fit_rows)
-    bins = max([32] + [len(labels) + 1 for labels in indexer_of(prep).labelsArray])
-    forest = random_forest(max_bins=bins)
-    model = PipelineModel(stages=prep.stages + [forest.fit(prep.transform(fit_rows))])
+    fit_rows = spread(fit_rows).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        prep = Pipeline(stages=[location_indexer(), feature_assembler()]).fit(fit_rows)
+        bins = max([32] + [len(labels) + 1 for labels in indexer_of(prep).labelsArray])
+        forest = random_forest(max_bins=bins)
+        model = PipelineModel(stages=prep.stages + [forest.fit(prep.transform(fit_rows))])
+    finally:
+        fit_rows.unpersist()
     metrics = error_metrics(predict(model, held_out, ["price"]), count_name="holdout_rows")
     return metrics.select(
         F.lit(forest.getNumTrees()).alias("trees"),
@@ -247,16 +254,28 @@ def _grid_rmse(models: list, validation: DataFrame) -> list[float | None]:
     return [row[f"r{i}"] for i in range(len(models))]
 
 
-def tune(fit_rows: DataFrame, validation_rows: DataFrame, coding_rows: DataFrame) -> TuningResult:
+def fit_grid(coded: DataFrame, parallelism: int = 4) -> list:
+    """Fit every grid setting on the same cached rows, `parallelism` fits at a time.
+
+    Each fit is one aggregated pass (Spark ML's normal-equation solver, with
+    OWL-QN on the aggregated statistics for L1 settings), so running them
+    side by side keeps the cluster busy instead of waiting on one small job
+    after another.  Results come back in grid order.
+    """
+    lr = linear_regression()
+    maps = [{lr.regParam: r, lr.fitIntercept: i, lr.elasticNetParam: a} for r, i, a in GRID]
+    fit_one = inheritable_thread_target(lambda params: lr.fit(coded, params))
+    with ThreadPool(max(1, min(parallelism, len(maps)))) as pool:
+        return pool.map(fit_one, maps)
+
+
+def tune(fit_rows: DataFrame, validation_rows: DataFrame, coding_rows: DataFrame, parallelism: int = 4) -> TuningResult:
     """Fit the twelve grid settings on `fit_rows`, score them on `validation_rows`,
     and refit the winner on `fit_rows` with codes fitted on `coding_rows`."""
     prep = Pipeline(stages=[location_indexer(), feature_assembler()]).fit(coding_rows)
-    coded_fit = prep.transform(fit_rows).select("features", "price").persist()
+    coded_fit = spread(prep.transform(fit_rows).select("features", "price")).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        lr = linear_regression()
-        maps = [{lr.regParam: r, lr.fitIntercept: i, lr.elasticNetParam: a} for r, i, a in GRID]
-        fitted = dict(lr.fitMultiple(coded_fit, maps))
-        models = [fitted[i] for i in range(len(maps))]
+        models = fit_grid(coded_fit, parallelism)
         rmses = _grid_rmse(models, prep.transform(validation_rows))
         chosen = best_setting(rmses)
         winner = models[chosen]
@@ -301,7 +320,7 @@ def train_price_model(
     """
     import logging
 
-    rows = _training(spark, tables, as_of).persist()
+    rows = spread(_training(spark, tables, as_of)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         counts = rows.agg(F.count(F.lit(1)).alias("n")).first()["n"]
         if counts == 0:
@@ -358,15 +377,14 @@ def backtest(listings: DataFrame, reg_param: float = 0.1, days: int = selection.
     Each usable row is tagged with the Sundays whose window holds it (about
     five) and the Sunday whose test week holds it (one).  Codes, normal-
     equation sums and test metrics are then grouped by Sunday, so the whole
-    backtest is a handful of aggregations however many weeks there are.
+    backtest is four passes over the table however many weeks there are.
+    Only one row of sums per week reaches the driver.
     """
     spark = listings.sparkSession
-    rows = selection.usable(listings).select(*STORED_LISTING_COLUMNS)
+    rows = spread(selection.usable(listings).select(*STORED_LISTING_COLUMNS))
     bounds = rows.agg(F.min("created_at").alias("lo"), F.max("created_at").alias("hi")).first()
     schema = "as_of date, fit_rows bigint, test_rows bigint, rmse double, mae double, r2 double"
-    if bounds["lo"] is None:
-        return spark.createDataFrame([], schema)
-    sundays = weekly_as_of_dates(bounds["lo"], bounds["hi"], days)
+    sundays = weekly_as_of_dates(bounds["lo"], bounds["hi"], days) if bounds["lo"] is not None else []
     if not sundays:
         return spark.createDataFrame([], schema)
     first, last = F.lit(sundays[0]), F.lit(sundays[-1])
@@ -376,60 +394,69 @@ def backtest(listings: DataFrame, reg_param: float = 0.1, days: int = selection.
         lambda s: (s >= first) & (s <= last),
     )
     fit = rows.withColumn("as_of", F.explode(fit_weeks))
-    test_week = F.next_day(F.date_sub(d, 8), "Sun")
-    test = rows.withColumn("as_of", test_week).where((F.col("as_of") >= first) & (F.col("as_of") <= last))
-
-    codes = ranked_codes(label_counts_by(fit, "as_of"), ("as_of", "column")).select("as_of", "column", "label", "code")
-    codes = broadcast_if_small(codes)
-    label_totals = codes.groupBy("as_of", "column").agg(F.count(F.lit(1)).alias("labels"))
-    label_totals = broadcast_if_small(label_totals)
-
-    def coded(frame: DataFrame) -> DataFrame:
-        out = frame
-        for col_name, code_name in zip(LOCATION_COLUMNS, ["city_index", "street_index"]):
-            lookup = codes.where(F.col("column") == col_name).select(
-                "as_of", F.col("label").alias(col_name), F.col("code").alias(code_name)
-            )
-            totals = label_totals.where(F.col("column") == col_name).select("as_of", F.col("labels").alias(f"_{code_name}_n"))
-            out = (
-                out.join(lookup, ["as_of", col_name], "left")
-                .join(totals, ["as_of"], "left")
-                .withColumn(code_name, F.coalesce(F.col(code_name), F.col(f"_{code_name}_n"), F.lit(0)).cast("double"))
-                .drop(f"_{code_name}_n")
-            )
-        return out
-
-    sums = grouped_moments(coded(fit), "as_of", FEATURE_COLUMNS, "price").collect()
-    k = len(FEATURE_COLUMNS)
-    coef_rows = []
-    for m in sums:
-        b, beta = solve_ridge(m.asDict(), k, reg_param)
-        coef_rows.append((m["as_of"], m["n"], b, *beta))
-    coef_schema = "as_of date, fit_rows bigint, b double, " + ", ".join(f"w{j} double" for j in range(k))
-    coefs = F.broadcast(spark.createDataFrame(coef_rows, coef_schema))
-    pred = F.col("b")
-    for j, c in enumerate(FEATURE_COLUMNS):
-        pred = pred + F.col(f"w{j}") * F.col(c).cast("double")
-    scored = coded(test).join(coefs, ["as_of"]).withColumn("prediction", pred)
+    test = rows.withColumn("as_of", F.next_day(F.date_sub(d, 8), "Sun")).where(F.col("as_of").between(first, last))
+
+    # One code table for all weeks: (as_of, column, label, code); its size is
+    # weeks x distinct labels.  The unseen code of each week (its label count)
+    # is one number per week and column, so it travels as a literal map.
+    codes = (
+        ranked_codes(label_counts_by(fit, "as_of"), ("as_of", "column"))
+        .select("as_of", "column", "label", "code")
+        .persist()
+    )
+    try:
+        label_totals = codes.groupBy("column", "as_of").agg(F.count(F.lit(1)).alias("labels")).collect()
+        small = sum(r["labels"] for r in label_totals) <= BROADCAST_ROW_LIMIT
+        unseen = {
+            c: F.create_map(*[x for r in label_totals if r["column"] == c for x in (F.lit(r["as_of"]), F.lit(r["labels"]))])
+            for c in LOCATION_COLUMNS
+        }
+
+        def coded(frame: DataFrame, how: str) -> DataFrame:
+            out = frame
+            for col_name, code_name in zip(LOCATION_COLUMNS, ["city_index", "street_index"]):
+                lookup = codes.where(F.col("column") == col_name).select(
+                    "as_of", F.col("label").alias(col_name), F.col("code").alias(code_name)
+                )
+                out = out.join(F.broadcast(lookup) if small else lookup, ["as_of", col_name], how).withColumn(
+                    code_name, F.coalesce(F.col(code_name), unseen[col_name][F.col("as_of")]).cast("double")
+                )
+            return out
+
+        sums = grouped_moments(coded(fit, "inner"), "as_of", FEATURE_COLUMNS, "price").collect()
+        k = len(FEATURE_COLUMNS)
+        coef_rows = []
+        for m in sums:
+            b, beta = solve_ridge(m.asDict(), k, reg_param)
+            coef_rows.append((m["as_of"], m["n"], b, *beta))
+        coef_schema = "as_of date, fit_rows bigint, b double, " + ", ".join(f"w{j} double" for j in range(k))
+        coefs = F.broadcast(spark.createDataFrame(coef_rows, coef_schema))
+        pred = F.col("b")
+        for j, c in enumerate(FEATURE_COLUMNS):
+            pred = pred + F.col(f"w{j}") * F.col(c).cast("double")
+        scored = coded(test, "left").join(coefs, ["as_of"]).withColumn("prediction", pred)
+        metrics = error_metrics_by(scored, "as_of").collect()
+    finally:
+        codes.unpersist()
+    by_week = {m["as_of"]: m for m in metrics}
+    out = []
+    for as_of, n, *_ in sorted(coef_rows, key=lambda r: r[0]):
+        m = by_week.get(as_of)
+        out.append((as_of, n, m["test_rows"] if m else 0, m["rmse"] if m else None, m["mae"] if m else None, m["r2"] if m else None))
+    fitted = {r[0] for r in out}
+    out += [(s, 0, 0, None, None, None) for s in sundays if s not in fitted]
+    return spark.createDataFrame(sorted(out, key=lambda r: r[0]), schema)
+
+
+def error_metrics_by(scored: DataFrame, group: str) -> DataFrame:
+    """Per-group test_rows, RMSE, MAE and R^2 of unrounded predictions."""
     err = F.col("prediction") - F.col("price").cast("double")
-    metrics = scored.groupBy("as_of").agg(
+    price = F.col("price").cast("double")
+    return scored.groupBy(group).agg(
         F.count(F.lit(1)).alias("test_rows"),
         F.sqrt(F.avg(err * err)).alias("rmse"),
         F.avg(F.abs(err)).alias("mae"),
-        (F.lit(1.0) - F.try_divide(F.avg(err * err), F.when(F.var_pop(F.col("price").cast("double")) > 0, F.var_pop(F.col("price").cast("double"))))).alias("r2"),
-    )
-    weeks = spark.createDataFrame([(s,) for s in sundays], "as_of date")
-    return (
-        weeks.join(coefs.select("as_of", "fit_rows"), ["as_of"], "left")
-        .join(metrics, ["as_of"], "left")
-        .select(
-            "as_of",
-            F.coalesce("fit_rows", F.lit(0)).cast("long").alias("fit_rows"),
-            F.coalesce("test_rows", F.lit(0)).cast("long").alias("test_rows"),
-            "rmse",
-            "mae",
-            "r2",
-        )
+        (F.lit(1.0) - F.try_divide(F.avg(err * err), F.when(F.var_pop(price) > 0, F.var_pop(price)))).alias("r2"),
     )
 
 

@@ -9,7 +9,13 @@ from flatcast.sources.tables import LISTINGS_TABLE, read_table
 
 
 def plan(frame) -> str:
-    return frame._jdf.queryExecution().executedPlan().toString()
+    spark = frame.sparkSession
+    before = spark.conf.get("spark.sql.maxMetadataStringLength")
+    spark.conf.set("spark.sql.maxMetadataStringLength", "10000")
+    try:
+        return frame._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.maxMetadataStringLength", before)
 
 
 def test_window_and_null_filters_reach_the_scan(spark, tables):
