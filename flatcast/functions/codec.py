@@ -49,11 +49,11 @@ def decode_messages(
     and `{}` values are not malformed.
     """
     parsed = decoded_struct(F.col(value_column), schema)
-    fields = [F.col("_m").getField(f.name).alias(f.name) for f in schema.fields]
-    extra = []
-    if malformed_column:
-        extra = [F.col("_m").getField(_CORRUPT).isNotNull().alias(malformed_column)]
-    return records.select(*keep, parsed.alias("_m")).select(*keep, *fields, *extra)
+    extra = [F.col(_CORRUPT).isNotNull().alias(malformed_column)] if malformed_column else []
+    # The parsed struct comes out of a generator so that later filters on its
+    # fields cannot be pushed beneath the parse and repeat it per condition:
+    # each value is parsed exactly once.
+    return records.select(*keep, F.inline(F.array(parsed))).select(*keep, *schema.fieldNames(), *extra)
 
 
 def json_value(columns: Sequence[str]) -> Column:
