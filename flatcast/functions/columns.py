@@ -11,10 +11,14 @@ from pyspark.sql import functions as F
 from flatcast.schemas import TEXT_LIMIT
 
 
+def utc_today() -> dt.date:
+    return dt.datetime.now(dt.timezone.utc).date()
+
+
 def date_literal(day: dt.date | str | None) -> Column:
-    """A date literal, or the current date of the session (UTC in our sessions) for None."""
+    """A date literal; None means today's UTC date, taken once so a whole write shares it."""
     if day is None:
-        return F.current_date()
+        day = utc_today()
     if isinstance(day, str):
         day = dt.date.fromisoformat(day)
     return F.lit(day).cast("date")

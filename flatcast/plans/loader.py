@@ -41,7 +41,7 @@ LISTING_VALIDATION_SQL = f"""SELECT partition, "offset", malformed,
 FROM ({DECODED_LISTINGS_SQL}) d"""
 STORED_LISTING_FIELDS_SQL = f"SELECT city, street, floor, rooms, price FROM ({DECODED_LISTINGS_SQL}) d"
 LISTING_REQUESTS_SQL = f"SELECT id, city, street, floor, rooms FROM ({DECODED_LISTINGS_SQL}) d"
-LISTINGS_STAMPED_TODAY_SQL = f"SELECT city, street, floor, rooms, price, current_date AS created_at FROM ({DECODED_LISTINGS_SQL}) d"
+LISTINGS_STAMPED_TODAY_SQL = f"SELECT city, street, floor, rooms, price, CAST(timezone('UTC', now()) AS DATE) AS created_at FROM ({DECODED_LISTINGS_SQL}) d"
 CONFORMED_LISTINGS_SQL = f"""SELECT partition, "offset", city, street, floor, rooms, price,
        COALESCE(length(city) <= 100, TRUE) AND COALESCE(length(street) <= 100, TRUE) AS accepted
 FROM ({DECODED_LISTINGS_SQL}) d"""
@@ -55,6 +55,9 @@ STORED_LISTINGS_SQL = "SELECT city, street, floor, rooms, price, created_at FROM
 DAILY_LOAD_COUNTS_SQL = """SELECT created_at, count(*) AS "rows",
        count(*) FILTER (WHERE city IS NOT NULL AND street IS NOT NULL AND floor IS NOT NULL AND rooms IS NOT NULL AND price IS NOT NULL) AS usable_rows
 FROM flat_listings GROUP BY created_at"""
+RESENT_LISTING_MESSAGES_SQL = """SELECT value, count(*) AS copies, count(DISTINCT partition) AS partitions,
+       min("offset") AS first_offset, max("offset") AS last_offset
+FROM listing_messages WHERE value IS NOT NULL GROUP BY value HAVING count(*) >= 2"""
 LISTING_MESSAGES_SQL = f"""SELECT CAST(NULL AS BLOB) AS key,
        {R.json_object([("city", "VARCHAR"), ("street", "VARCHAR"), ("floor", "INTEGER"), ("rooms", "INTEGER"), ("price", "BIGINT")])} AS value
 FROM flat_listings"""
@@ -180,3 +183,28 @@ def append_listings(decoded: DataFrame, table_path: str, load_date: dt.date | st
     finally:
         rows.unpersist()
     return written
+
+
+def resent_messages(records: DataFrame) -> DataFrame:
+    """Message values sent two or more times byte for byte, with how often and where.
+
+    The loader stores every copy, so this sizes the duplicates in the listings
+    table.  Counting is partial per task, so a value repeated very often (an
+    empty object, say) is one partial row per task, not one hot task.
+    """
+    return (
+        records.where(F.col("value").isNotNull())
+        .groupBy("value")
+        .agg(
+            F.count(F.lit(1)).alias("copies"),
+            F.count_distinct("partition").alias("partitions"),
+            F.min("offset").alias("first_offset"),
+            F.max("offset").alias("last_offset"),
+        )
+        .where(F.col("copies") >= 2)
+    )
+
+
+def resent_listing_messages(spark: SparkSession, tables: str) -> DataFrame:
+    """Listing messages whose exact bytes were sent more than once."""
+    return resent_messages(_messages(spark, tables))

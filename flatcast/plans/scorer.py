@@ -232,7 +232,7 @@ def fanout_answers(spark: SparkSession, tables: str, as_of: dt.date | str | None
     answers = score_requests(spark, tables, as_of)
     fan_out(answers, topic, f"{folder}/answers-table", write_date)
     published = decode_answers(topic.read(spark))
-    day = date_literal(write_date) if write_date is not None else F.current_date()
+    day = date_literal(write_date)
     conformed = conform_answers(published)
     return conformed.select(
         "id", "prediction", "stored_id", "stored_prediction", day.alias("created_at")

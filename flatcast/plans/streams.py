@@ -29,7 +29,7 @@ LISTING_STREAM_SQL = f"""SELECT d.partition, d."offset", CAST(m."timestamp" AS T
 FROM ({R.decoded_listings()}) d
 JOIN listing_messages m ON m.partition = d.partition AND m."offset" = d."offset"
 """
-INGESTED_LISTINGS_TODAY_SQL = f"""SELECT city, street, floor, rooms, price, current_date AS created_at FROM ({R.decoded_listings()}) d
+INGESTED_LISTINGS_TODAY_SQL = f"""SELECT city, street, floor, rooms, price, CAST(timezone('UTC', now()) AS DATE) AS created_at FROM ({R.decoded_listings()}) d
 WHERE COALESCE(length(city) <= 100, TRUE) AND COALESCE(length(street) <= 100, TRUE)"""
 COMMITTED_OFFSETS_SQL = 'SELECT partition, max("offset") + 1 AS next_offset, count(*) AS messages FROM listing_messages GROUP BY partition'
 

@@ -11,7 +11,11 @@ from pyspark.sql import functions as F
 
 
 def read_dictionary(spark: SparkSession, path: str, column: str) -> DataFrame:
-    """One row per dictionary row: the named column exactly as stored."""
+    """One row per dictionary row: the named column exactly as stored.
+
+    CSV values are read as text with spaces kept; with Spark's CSV defaults an
+    empty field reads as null.
+    """
     if path.lower().endswith(".csv"):
         frame = spark.read.option("header", True).csv(path)
     else:

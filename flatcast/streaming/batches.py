@@ -8,7 +8,6 @@ replace its own earlier output instead of adding a copy.
 
 from __future__ import annotations
 
-import datetime as dt
 import hashlib
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
@@ -17,6 +16,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from flatcast.functions.columns import utc_today
+
 BATCH_COLUMN = "load_batch"
 
 
@@ -35,10 +36,6 @@ def writer_id(checkpoint: str) -> str:
     return hashlib.sha1(checkpoint.encode("utf-8")).hexdigest()[:10]
 
 
-def utc_today() -> dt.date:
-    return dt.datetime.now(dt.timezone.utc).date()
-
-
 def start_for_each_batch(
     stream: DataFrame,
     function: Callable[[DataFrame, int], None],

@@ -43,3 +43,25 @@ def test_requests_have_no_price_and_zero_rows_is_empty(spark):
     requests = synthesize(spark, *frames(spark), 10, with_price=False)
     assert requests.columns == ["id", "city", "street", "floor", "rooms"]
     assert synthesize(spark, *frames(spark), 0).count() == 0
+
+
+def test_csv_dictionary_reads_values_exactly(spark, tables, scratch):
+    from flatcast.plans.generator import scan_street_dictionary
+    from flatcast.sources.dictionaries import read_dictionary
+
+    import csv
+    import os
+
+    # A one-column CSV cannot hold a null, so the null row is left out; spaces,
+    # quotes and repeats must come back exactly; an empty name reads as null,
+    # as Spark's CSV reader treats empty fields by default.
+    names = [r[0] for r in scan_street_dictionary(spark, tables).collect() if r[0] is not None]
+    os.makedirs(scratch.replace("file:", ""), exist_ok=True)
+    path = f"{scratch.replace('file:', '')}/streets.csv"
+    with open(path, "w", newline="", encoding="utf-8") as handle:
+        writer = csv.writer(handle, quoting=csv.QUOTE_ALL, escapechar="\\", doublequote=False)
+        writer.writerow(["street_name"])
+        writer.writerows([n] for n in names)
+    back = [r[0] for r in read_dictionary(spark, path, "street_name").collect()]
+    want = [n if n != "" else None for n in names]
+    assert sorted(back, key=repr) == sorted(want, key=repr)
