@@ -98,13 +98,13 @@ def error_metrics(predictions: DataFrame, label: str = LABEL_COLUMN, prediction:
     )
 
 
-def best_setting(rmses: Sequence[float | None], decimals: int = 2) -> int:
-    """Index of the lowest RMSE rounded to `decimals`; ties go to the earlier setting."""
+def best_setting(rmses: Sequence[float | None], decimals: int | None = 2) -> int:
+    """Index of the lowest RMSE (rounded to `decimals` unless None); ties go to the earlier setting."""
     best, best_key = -1, None
     for i, v in enumerate(rmses):
         if v is None or math.isnan(v):
             continue
-        key = round(v, decimals)
+        key = v if decimals is None else round(v, decimals)
         if best_key is None or key < best_key:
             best, best_key = i, key
     return best

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +17,7 @@ from flatcast.functions.columns import (
     stamp_load_date as add_load_date,
     text_fits_all,
     too_long_reason,
+    utc_today,
 )
 from flatcast.schemas import (
     LISTING_COLUMNS,
@@ -26,7 +28,8 @@ from flatcast.schemas import (
     STORED_LISTING_COLUMNS,
 )
 from flatcast.session import run_folder
-from flatcast.sources.tables import LISTING_MESSAGES, LISTINGS_TABLE, read_parquet_table, read_table, row_count
+from flatcast.sources.tables import LISTING_MESSAGES, LISTINGS_TABLE, read_parquet_table, read_table, row_count, table_path
+from flatcast.streaming.batches import write_batch
 
 TEXT_COLUMNS = ["city", "street"]
 
@@ -142,8 +145,6 @@ def count_stored_listings(spark: SparkSession, tables: str) -> DataFrame:
 
 def read_listings_table(spark: SparkSession, tables: str) -> DataFrame:
     """Every stored listing, all six columns; an empty table gives an empty frame."""
-    from flatcast.sources.tables import table_path
-
     return read_parquet_table(spark, table_path(tables, LISTINGS_TABLE), STORED_LISTING)
 
 
@@ -170,10 +171,6 @@ def append_listings(decoded: DataFrame, table_path: str, load_date: dt.date | st
     Over-long text is rejected, not stored.  Existing rows are never touched:
     the new rows go to their own partition.  Returns the rows written.
     """
-    import uuid
-
-    from flatcast.streaming.batches import utc_today, write_batch
-
     rows = add_load_date(decoded.where(text_fits_all(TEXT_COLUMNS)).select(*LISTING_COLUMNS), load_date or utc_today())
     rows = rows.persist()
     try:

@@ -9,6 +9,7 @@ still answered.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 
 from flatcast import reference_sql as R
 from flatcast.functions.codec import decode_messages, encode_messages
-from flatcast.functions.columns import all_present, conform_answers, date_literal, first_null_reason
+from flatcast.functions.columns import all_present, conform_answers, date_literal, first_null_reason, utc_today
 from flatcast.operators import selection
 from flatcast.operators.categories import with_handling
 from flatcast.plans.model import answerable, fit_price_model, indexer_of, load_model, predict, save_model
@@ -31,6 +32,7 @@ from flatcast.schemas import (
 from flatcast.session import run_folder
 from flatcast.sources.tables import LISTINGS_TABLE, REQUEST_MESSAGES, append_parquet, read_table
 from flatcast.sources.topics import Topic
+from flatcast.streaming.batches import write_batch
 
 
 # Reference SQL (DuckDB) for the queries below, compared with them in tests.
@@ -244,10 +246,6 @@ def append_answers(answers: DataFrame, table_path: str, write_date: dt.date | st
 
     Returns the rows written; earlier rows are never touched.
     """
-    import uuid
-
-    from flatcast.streaming.batches import utc_today, write_batch
-
     rows = stored_answers(answers, write_date or utc_today()).persist()
     try:
         written = rows.count()

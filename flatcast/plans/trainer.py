@@ -9,13 +9,14 @@ date.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 from dataclasses import dataclass
 from multiprocessing.pool import ThreadPool
 
 from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.util import inheritable_thread_target
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -269,15 +270,18 @@ def fit_grid(coded: DataFrame, parallelism: int = 4) -> list:
         return pool.map(fit_one, maps)
 
 
-def tune(fit_rows: DataFrame, validation_rows: DataFrame, coding_rows: DataFrame, parallelism: int = 4) -> TuningResult:
-    """Fit the twelve grid settings on `fit_rows`, score them on `validation_rows`,
-    and refit the winner on `fit_rows` with codes fitted on `coding_rows`."""
+def tune(
+    fit_rows: DataFrame, validation_rows: DataFrame, coding_rows: DataFrame, parallelism: int = 4, decimals: int | None = 2
+) -> TuningResult:
+    """Fit the twelve grid settings on `fit_rows`, score them on `validation_rows`, and pick
+    the lowest RMSE (rounded to `decimals` unless None, ties in grid order); codes come
+    from `coding_rows`."""
     prep = Pipeline(stages=[location_indexer(), feature_assembler()]).fit(coding_rows)
     coded_fit = spread(prep.transform(fit_rows).select("features", "price")).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         models = fit_grid(coded_fit, parallelism)
         rmses = _grid_rmse(models, prep.transform(validation_rows))
-        chosen = best_setting(rmses)
+        chosen = best_setting(rmses, decimals)
         winner = models[chosen]
         model = PipelineModel(stages=prep.stages + [winner])
     finally:
@@ -318,8 +322,6 @@ def train_price_model(
     80/20 again for validation.  Codes are fitted on the fit rows.  The winner
     is saved with its codes and feature order as one model.
     """
-    import logging
-
     rows = spread(_training(spark, tables, as_of)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         counts = rows.agg(F.count(F.lit(1)).alias("n")).first()["n"]
@@ -327,7 +329,7 @@ def train_price_model(
             raise ValueError("no training rows: the window holds no usable listing")
         fit_rows, held_out = hash_split(rows, STORED_LISTING_COLUMNS, salt)
         tune_rows, validation = hash_split(fit_rows, STORED_LISTING_COLUMNS, validation_salt)
-        result = tune(tune_rows, validation, fit_rows)
+        result = tune(tune_rows, validation, fit_rows, decimals=None)
         r, i, a, _ = result.grid[result.chosen]
         prep_stages = result.model.stages[:-1]
         coded = PipelineModel(stages=prep_stages).transform(fit_rows)

@@ -16,7 +16,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from flatcast.functions.columns import utc_today
 
 BATCH_COLUMN = "load_batch"
 

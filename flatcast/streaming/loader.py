@@ -15,11 +15,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from flatcast.functions.codec import decode_messages
-from flatcast.functions.columns import date_literal, text_fits_all
+from flatcast.functions.columns import date_literal, text_fits_all, utc_today
 from flatcast.plans.loader import TEXT_COLUMNS, listing_rejects
 from flatcast.schemas import LISTING_COLUMNS, LISTING_MESSAGE, POSITION_COLUMNS
 from flatcast.sources.topics import Topic
-from flatcast.streaming.batches import BatchLog, start_for_each_batch, utc_today, write_batch, writer_id
+from flatcast.streaming.batches import BatchLog, start_for_each_batch, write_batch, writer_id
 
 
 def decoded_listing_stream(spark: SparkSession, source: Topic, max_per_trigger: int | None = None) -> DataFrame:

@@ -16,10 +16,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from flatcast.functions.codec import decode_messages
+from flatcast.functions.columns import utc_today
 from flatcast.plans.scorer import answer_messages, price_requests, stored_answers, unanswerable
 from flatcast.schemas import POSITION_COLUMNS, REQUEST_MESSAGE
 from flatcast.sources.topics import Topic
-from flatcast.streaming.batches import BatchLog, start_for_each_batch, utc_today, write_batch, writer_id
+from flatcast.streaming.batches import BatchLog, start_for_each_batch, write_batch, writer_id
 
 
 def decoded_request_stream(spark: SparkSession, source: Topic, max_per_trigger: int | None = None) -> DataFrame:
