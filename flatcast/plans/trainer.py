@@ -376,6 +376,9 @@ def weekly_as_of_dates(first: dt.date, last: dt.date, days: int = selection.WIND
 def backtest(listings: DataFrame, reg_param: float = 0.1, days: int = selection.WINDOW_DAYS) -> DataFrame:
     """Retrain ridge at every Sunday and measure it on the following week, all weeks at once.
 
+    The Sundays run from the table's first load date + 28 days to its last
+    load date - 7 days.
+
     Each usable row is tagged with the Sundays whose window holds it (about
     five) and the Sunday whose test week holds it (one).  Codes, normal-
     equation sums and test metrics are then grouped by Sunday, so the whole
@@ -384,7 +387,7 @@ def backtest(listings: DataFrame, reg_param: float = 0.1, days: int = selection.
     """
     spark = listings.sparkSession
     rows = spread(selection.usable(listings).select(*STORED_LISTING_COLUMNS))
-    bounds = rows.agg(F.min("created_at").alias("lo"), F.max("created_at").alias("hi")).first()
+    bounds = listings.agg(F.min("created_at").alias("lo"), F.max("created_at").alias("hi")).first()
     schema = "as_of date, fit_rows bigint, test_rows bigint, rmse double, mae double, r2 double"
     sundays = weekly_as_of_dates(bounds["lo"], bounds["hi"], days) if bounds["lo"] is not None else []
     if not sundays:
