@@ -15,6 +15,15 @@ def utc_today() -> dt.date:
     return dt.datetime.now(dt.timezone.utc).date()
 
 
+def batch_utc_date() -> Column:
+    """The UTC date of the current micro-batch.
+
+    In a streaming plan Spark pins `current_timestamp()` to the batch time kept
+    in the offset log, so a replayed batch gets the same date as its first run.
+    """
+    return F.date_from_unix_date(F.floor(F.unix_seconds(F.current_timestamp()) / 86400).cast("int"))
+
+
 def date_literal(day: dt.date | str | None) -> Column:
     """A date literal; None means today's UTC date, taken once so a whole write shares it."""
     if day is None:

@@ -18,6 +18,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 
 BATCH_COLUMN = "load_batch"
+# Column carrying the UTC date of a micro-batch through a stream.
+BATCH_DATE = "_batch_date"
 
 
 @dataclass

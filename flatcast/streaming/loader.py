@@ -15,17 +15,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from flatcast.functions.codec import decode_messages
-from flatcast.functions.columns import date_literal, text_fits_all, utc_today
+from flatcast.functions.columns import batch_utc_date, date_literal, text_fits_all, utc_today
 from flatcast.plans.loader import TEXT_COLUMNS, listing_rejects
 from flatcast.schemas import LISTING_COLUMNS, LISTING_MESSAGE, POSITION_COLUMNS
 from flatcast.sources.topics import Topic
-from flatcast.streaming.batches import BatchLog, start_for_each_batch, write_batch, writer_id
+from flatcast.streaming.batches import BATCH_DATE, BatchLog, start_for_each_batch, write_batch, writer_id
 
 
 def decoded_listing_stream(spark: SparkSession, source: Topic, max_per_trigger: int | None = None) -> DataFrame:
     """The listing topic as an unbounded table of positions, raw value, time and decoded fields."""
     records = source.read_stream(spark, max_per_trigger=max_per_trigger)
-    return decode_messages(records, LISTING_MESSAGE, keep=[*POSITION_COLUMNS, "timestamp", "value"])
+    decoded = decode_messages(records, LISTING_MESSAGE, keep=[*POSITION_COLUMNS, "timestamp", "value"])
+    return decoded.withColumn(BATCH_DATE, batch_utc_date())
 
 
 def store_listing_batch(
@@ -36,14 +37,23 @@ def store_listing_batch(
     load_date: dt.date | str | None = None,
     keep_positions: bool = False,
 ) -> dict:
-    """Append one decoded batch to the listings table and its rejects to the quarantine."""
-    day = load_date or utc_today()
+    """Append one decoded batch to the listings table and its rejects to the quarantine.
+
+    Without `load_date` the batch's own UTC date is used (stable on replay when
+    the batch carries it), else today's.
+    """
+    if load_date is not None:
+        day = date_literal(load_date)
+    elif BATCH_DATE in batch.columns:
+        day = F.col(BATCH_DATE)
+    else:
+        day = date_literal(utc_today())
     batch = batch.persist()
     try:
         fits = text_fits_all(TEXT_COLUMNS)
         counts = batch.agg(F.count_if(fits).alias("stored"), F.count_if(~fits).alias("rejected")).first()
         positions = POSITION_COLUMNS if keep_positions else []
-        stored = batch.where(fits).select(*positions, *LISTING_COLUMNS, date_literal(day).alias("created_at"))
+        stored = batch.where(fits).select(*positions, *LISTING_COLUMNS, day.alias("created_at"))
         if counts["stored"]:
             write_batch(stored, table_path, batch_key, ["created_at"])
         if counts["rejected"]:

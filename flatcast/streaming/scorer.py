@@ -16,16 +16,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from flatcast.functions.codec import decode_messages
-from flatcast.functions.columns import utc_today
+from flatcast.functions.columns import batch_utc_date, utc_today
 from flatcast.plans.scorer import answer_messages, price_requests, stored_answers, unanswerable
 from flatcast.schemas import POSITION_COLUMNS, REQUEST_MESSAGE
 from flatcast.sources.topics import Topic
-from flatcast.streaming.batches import BatchLog, start_for_each_batch, write_batch, writer_id
+from flatcast.streaming.batches import BATCH_DATE, BatchLog, start_for_each_batch, write_batch, writer_id
 
 
 def decoded_request_stream(spark: SparkSession, source: Topic, max_per_trigger: int | None = None) -> DataFrame:
     records = source.read_stream(spark, max_per_trigger=max_per_trigger)
-    return decode_messages(records, REQUEST_MESSAGE, keep=POSITION_COLUMNS)
+    return decode_messages(records, REQUEST_MESSAGE, keep=POSITION_COLUMNS).withColumn(BATCH_DATE, batch_utc_date())
 
 
 def score_request_batch(
@@ -40,13 +40,19 @@ def score_request_batch(
 ) -> dict:
     """Price one decoded batch and deliver it to the topic, the table and the reject folder.
 
+    Without `write_date` the batch's own UTC date is used (stable on replay
+    when the batch carries it), else today's.
+
     With `answer_log`, the answers are also kept with their request positions,
     for audits of what each run answered.
     """
-    day = write_date or utc_today()
     batch = batch.persist()
     scored = price_requests(model, batch, [*POSITION_COLUMNS, "id"]).persist()
     try:
+        day = write_date
+        if day is None:
+            first = batch.select(BATCH_DATE).first() if BATCH_DATE in batch.columns else None
+            day = first[0] if first is not None else utc_today()
         sent = answers_topic.publish(answer_messages(scored), batch_key=batch_key)
         if sent:
             write_batch(stored_answers(scored, day), answers_table, batch_key, ["created_at"])
