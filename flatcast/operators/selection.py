@@ -32,9 +32,16 @@ def resolve_as_of(listings: DataFrame, as_of: dt.date | str | None) -> dt.date |
     return as_of
 
 
-def recent_window(listings: DataFrame, as_of: dt.date | str, days: int = WINDOW_DAYS) -> DataFrame:
+def in_window(as_of: dt.date | str | None, days: int = WINDOW_DAYS):
+    """Condition `created_at >= as_of - days`; no `as_of` (an empty table) selects nothing."""
+    if as_of is None:
+        return F.lit(False)
+    return F.col("created_at") >= F.date_sub(date_literal(as_of), days)
+
+
+def recent_window(listings: DataFrame, as_of: dt.date | str | None, days: int = WINDOW_DAYS) -> DataFrame:
     """Rows loaded on or after `as_of - days`; null dates drop."""
-    return listings.where(F.col("created_at") >= F.date_sub(date_literal(as_of), days))
+    return listings.where(in_window(as_of, days))
 
 
 def known_location(listings: DataFrame) -> DataFrame:
@@ -47,12 +54,12 @@ def usable(listings: DataFrame) -> DataFrame:
     return listings.where(all_present(REQUIRED_LISTING_FIELDS))
 
 
-def training_rows(listings: DataFrame, as_of: dt.date | str, days: int = WINDOW_DAYS) -> DataFrame:
+def training_rows(listings: DataFrame, as_of: dt.date | str | None, days: int = WINDOW_DAYS) -> DataFrame:
     """The rows the trainer learns from, all six stored columns unchanged."""
     return usable(recent_window(listings, as_of, days)).select(*STORED_LISTING_COLUMNS)
 
 
-def training_rejects(listings: DataFrame, as_of: dt.date | str, days: int = WINDOW_DAYS) -> DataFrame:
+def training_rejects(listings: DataFrame, as_of: dt.date | str | None, days: int = WINDOW_DAYS) -> DataFrame:
     """Window rows set aside because a required field is null, with the first such field."""
     window = recent_window(listings, as_of, days).select(*STORED_LISTING_COLUMNS)
     return window.where(~all_present(REQUIRED_LISTING_FIELDS)).withColumn(
@@ -66,14 +73,14 @@ def select_feature_columns(rows: DataFrame) -> DataFrame:
     return rows.select("city", "street", *numeric, "price")
 
 
-def window_summary(listings: DataFrame, as_of: dt.date | str, days: int = WINDOW_DAYS) -> DataFrame:
+def window_summary(listings: DataFrame, as_of: dt.date | str | None, days: int = WINDOW_DAYS) -> DataFrame:
     """Row counts at each stage of training-row selection, in one pass over the table."""
-    in_window = F.col("created_at") >= F.date_sub(date_literal(as_of), days)
-    located = in_window & F.col("city").isNotNull() & F.col("street").isNotNull()
+    window = in_window(as_of, days)
+    located = window & F.col("city").isNotNull() & F.col("street").isNotNull()
     training = located & all_present(["floor", "rooms", "price"])
     return listings.agg(
         F.count(F.lit(1)).alias("table_rows"),
-        F.count_if(in_window).alias("window_rows"),
+        F.count_if(window).alias("window_rows"),
         F.count_if(located).alias("located_rows"),
         F.count_if(training).alias("training_rows"),
         F.count_distinct(F.when(training, F.col("city"))).alias("distinct_cities"),

@@ -80,8 +80,7 @@ def _requests(spark: SparkSession, tables: str) -> DataFrame:
 
 def training_listings(spark: SparkSession, tables: str, as_of: dt.date | str | None = None) -> DataFrame:
     listings = read_table(spark, tables, LISTINGS_TABLE).select(*STORED_LISTING_COLUMNS)
-    day = selection.resolve_as_of(listings, as_of)
-    return selection.training_rows(listings, day) if day else listings.where(F.lit(False))
+    return selection.training_rows(listings, selection.resolve_as_of(listings, as_of))
 
 
 def ridge_model(spark: SparkSession, tables: str, as_of: dt.date | str | None = None) -> PipelineModel:

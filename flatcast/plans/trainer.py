@@ -92,10 +92,7 @@ def _listings(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def _training(spark: SparkSession, tables: str, as_of: dt.date | str | None) -> DataFrame:
-    listings = _listings(spark, tables)
-    day = selection.resolve_as_of(listings, as_of)
-    if day is None:
-        return listings.where(F.lit(False))
+    listings, day = _window_input(spark, tables, as_of)
     return selection.training_rows(listings, day)
 
 
@@ -107,7 +104,7 @@ def _window_input(spark: SparkSession, tables: str, as_of: dt.date | str | None)
 def filter_recent_window(spark: SparkSession, tables: str, as_of: dt.date | str | None = None) -> DataFrame:
     """Stored listings loaded in the 28 days before the run date, or later."""
     listings, day = _window_input(spark, tables, as_of)
-    return listings.where(F.lit(False)) if day is None else selection.recent_window(listings, day)
+    return selection.recent_window(listings, day)
 
 
 def filter_known_location(spark: SparkSession, tables: str) -> DataFrame:
@@ -123,15 +120,13 @@ def training_set(spark: SparkSession, tables: str, as_of: dt.date | str | None =
 def training_rejects(spark: SparkSession, tables: str, as_of: dt.date | str | None = None) -> DataFrame:
     """Window rows set aside because a required field is null, with the first null field."""
     listings, day = _window_input(spark, tables, as_of)
-    if day is None:
-        return selection.training_rejects(listings.where(F.lit(False)), dt.date(1970, 1, 1))
     return selection.training_rejects(listings, day)
 
 
 def training_window_summary(spark: SparkSession, tables: str, as_of: dt.date | str | None = None) -> DataFrame:
     """Counts of rows at each stage of training-row selection."""
     listings, day = _window_input(spark, tables, as_of)
-    return selection.window_summary(listings, day or dt.date(9999, 12, 31))
+    return selection.window_summary(listings, day)
 
 
 def select_feature_columns(spark: SparkSession, tables: str, as_of: dt.date | str | None = None) -> DataFrame:

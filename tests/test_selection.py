@@ -54,3 +54,11 @@ def test_hash_split_depends_only_on_row_values(spark):
     assert all(len(s) == 1 for s in by_value.values())
     share = frame.where(hash_side(cols) == "train").count() / frame.count()
     assert abs(share - 0.8) <= 0.01
+
+
+def test_an_empty_table_has_an_empty_window(spark):
+    empty = spark.createDataFrame([], SCHEMA)
+    assert training_rows(empty, None).count() == 0
+    assert training_rejects(empty, None).count() == 0
+    summary = window_summary(empty, None).first()
+    assert (summary["table_rows"], summary["window_rows"], summary["training_rows"]) == (0, 0, 0)
