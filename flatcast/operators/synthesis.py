@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flatcast.operators.joins import broadcast_if_small
+from flatcast.session import shared_folder
 
 FLOOR_RANGE = (1, 20)
 ROOMS_RANGE = (1, 5)
@@ -32,12 +33,19 @@ def uniform_int(seed: int, tag: str, low: int, high: int) -> Column:
 def positioned(values: DataFrame, order: Sequence[str]) -> DataFrame:
     """Give each row a consecutive position 0..m-1 in `order`, without one-task windows.
 
+    `order` must name every column, so that rows tying on it are identical.
     The sorted frame is checkpointed so both passes see the same rows in the
     same places; per-partition sizes (one row per partition) set the offsets.
     """
     spark = values.sparkSession
+    shared_folder(spark)
+    # Rows that tie on every column are identical, so any tiebreak gives the
+    # same values at each position; the row id lets the range partitioner
+    # split a value repeated very often instead of sending it to one task.
     ordered = (
-        values.orderBy(*[F.col(c).asc_nulls_first() for c in order])
+        values.withColumn("_tie", F.monotonically_increasing_id())
+        .orderBy(*[F.col(c).asc_nulls_first() for c in order], "_tie")
+        .drop("_tie")
         .withColumn("_pid", F.spark_partition_id())
         .withColumn("_mid", F.monotonically_increasing_id())
         .checkpoint()
@@ -81,7 +89,7 @@ def synthesize(
     parts = max(spark.sparkContext.defaultParallelism, -(-n // ROWS_PER_PARTITION)) if n else 1
     rows = spark.range(id_offset, id_offset + n, 1, parts)
     rows = draw_from(rows, cities, city_column, "city", seed, [city_column, *[c for c in cities.columns if c != city_column]])
-    rows = draw_from(rows, streets, street_column, "street", seed, [street_column])
+    rows = draw_from(rows, streets, street_column, "street", seed, [street_column, *[c for c in streets.columns if c != street_column]])
     cols = [
         F.col("id"),
         F.col("city"),
