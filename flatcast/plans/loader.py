@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from flatcast import reference_sql as R
@@ -19,6 +19,7 @@ from flatcast.functions.columns import (
     too_long_reason,
     utc_today,
 )
+from flatcast.operators.joins import broadcast_if_small
 from flatcast.schemas import (
     LISTING_COLUMNS,
     LISTING_MESSAGE,
@@ -61,6 +62,12 @@ FROM flat_listings GROUP BY created_at"""
 RESENT_LISTING_MESSAGES_SQL = """SELECT value, count(*) AS copies, count(DISTINCT partition) AS partitions,
        min("offset") AS first_offset, max("offset") AS last_offset
 FROM listing_messages WHERE value IS NOT NULL GROUP BY value HAVING count(*) >= 2"""
+LATE_LISTING_MESSAGES_SQL = """SELECT partition, "offset", lag_seconds FROM (
+  SELECT partition, "offset",
+         (epoch_us(max("timestamp") OVER (PARTITION BY partition ORDER BY "offset" ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING))
+          - epoch_us("timestamp")) / 1000000.0 AS lag_seconds
+  FROM listing_messages) t
+WHERE lag_seconds > 3600"""
 LISTING_MESSAGES_SQL = f"""SELECT CAST(NULL AS BLOB) AS key,
        {R.json_object([("city", "VARCHAR"), ("street", "VARCHAR"), ("floor", "INTEGER"), ("rooms", "INTEGER"), ("price", "BIGINT")])} AS value
 FROM flat_listings"""
@@ -205,3 +212,32 @@ def resent_messages(records: DataFrame) -> DataFrame:
 def resent_listing_messages(spark: SparkSession, tables: str) -> DataFrame:
     """Listing messages whose exact bytes were sent more than once."""
     return resent_messages(_messages(spark, tables))
+
+
+def late_messages(records: DataFrame, threshold_seconds: float = 3600.0, bucket_size: int = 100_000) -> DataFrame:
+    """Messages created more than `threshold_seconds` before the newest earlier message of their partition.
+
+    lag_seconds = newest create time among earlier offsets of the partition
+    minus the message's own.  A running maximum over a whole topic partition
+    would put that partition in one task, so it is taken in two levels:
+    per-bucket maxima of `bucket_size` offsets (one small row per bucket),
+    their running maximum over earlier buckets, and a running maximum within
+    each bucket, whose window holds at most `bucket_size` rows.
+    """
+    micros = F.unix_micros(F.col("timestamp"))
+    rows = records.select("partition", "offset", micros.alias("_t"), F.floor(F.col("offset") / bucket_size).alias("_bucket"))
+    buckets = rows.groupBy("partition", "_bucket").agg(F.max("_t").alias("_bucket_max"))
+    earlier = Window.partitionBy("partition").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    carried = buckets.select("partition", "_bucket", F.max("_bucket_max").over(earlier).alias("_before_bucket"))
+    within = Window.partitionBy("partition", "_bucket").orderBy("offset").rowsBetween(Window.unboundedPreceding, -1)
+    newest = F.greatest(F.max("_t").over(within), F.col("_before_bucket"))
+    lagged = (
+        rows.join(broadcast_if_small(carried), ["partition", "_bucket"])
+        .withColumn("lag_seconds", (newest - F.col("_t")) / F.lit(1_000_000.0))
+    )
+    return lagged.where(F.col("lag_seconds") > threshold_seconds).select("partition", "offset", "lag_seconds")
+
+
+def late_listing_messages(spark: SparkSession, tables: str, threshold_seconds: float = 3600.0) -> DataFrame:
+    """Listing messages created over an hour before the newest earlier message of their partition."""
+    return late_messages(_messages(spark, tables), threshold_seconds)

@@ -62,3 +62,23 @@ def test_an_empty_table_has_an_empty_window(spark):
     assert training_rejects(empty, None).count() == 0
     summary = window_summary(empty, None).first()
     assert (summary["table_rows"], summary["window_rows"], summary["training_rows"]) == (0, 0, 0)
+
+
+def test_late_messages_agree_across_bucket_sizes(spark):
+    from flatcast.plans.loader import late_messages
+
+    # Made-up message times for the test: a steady clock with a few messages dated hours back.
+    base = dt.datetime(2025, 3, 1)
+    rows = []
+    for p in range(2):
+        for o in range(500):
+            t = base + dt.timedelta(seconds=10 * o)
+            if o % 97 == 5:
+                t -= dt.timedelta(hours=5)
+            rows.append((p, o, t))
+    frame = spark.createDataFrame(rows, "partition int, offset long, timestamp timestamp")
+    want = sorted((p, o) for p, o, _ in rows if o % 97 == 5)
+    for size in (7, 64, 100_000):
+        got = late_messages(frame, 3600, bucket_size=size).collect()
+        assert sorted((r["partition"], r["offset"]) for r in got) == want
+        assert all(abs(r["lag_seconds"] - (5 * 3600 - 10)) < 1e-6 for r in got)
