@@ -30,7 +30,7 @@ from flatcast.schemas import (
     STORED_LISTING_COLUMNS,
 )
 from flatcast.session import run_folder
-from flatcast.sources.tables import LISTINGS_TABLE, REQUEST_MESSAGES, append_parquet, read_table
+from flatcast.sources.tables import LISTINGS_TABLE, REQUEST_MESSAGES, read_table
 from flatcast.sources.topics import Topic
 from flatcast.streaming.batches import write_batch
 
@@ -207,23 +207,25 @@ def stored_answers(answers: DataFrame, write_date: dt.date | str | None = None)
     )
 
 
-def fan_out(answers: DataFrame, topic: Topic, table_path: str, write_date: dt.date | str | None = None) -> tuple[int, int]:
-    """Deliver a scored batch to the answers topic and the answers table.
+def fan_out(
+    answers: DataFrame, topic: Topic, table_path: str, write_date: dt.date | str | None = None, batch_key: str | None = None
+) -> tuple[int, int]:
+    """Deliver a scored batch to the answers topic and the answers table; returns (sent, written).
 
     The batch is computed once (persisted) for both writes and released after.
-    The two writes are not atomic: a failure between them leaves the answer
-    in the topic only, which the unanswered-request audit finds.
+    Both writes are keyed by `batch_key`, so repeating a batch replaces its
+    own output.  The two writes are not atomic: a failure between them leaves
+    the answer in the topic only, which the unanswered-request audit finds.
     """
+    key = batch_key or uuid.uuid4().hex
     answers = answers.persist()
     try:
-        sent = topic.publish(answer_messages(answers))
-        rows = stored_answers(answers, write_date)
-        written = rows.count()
-        if written:
-            append_parquet(rows, table_path)
+        sent = topic.publish(answer_messages(answers), batch_key=key)
+        if sent:
+            write_batch(stored_answers(answers, write_date), table_path, key, ["created_at"])
     finally:
         answers.unpersist()
-    return sent, written
+    return sent, sent
 
 
 def fanout_answers(spark: SparkSession, tables: str, as_of: dt.date | str | None = None, write_date: dt.date | str | None = None) -> DataFrame:

@@ -43,13 +43,6 @@ def read_parquet_table(spark: SparkSession, path: str, schema: T.StructType) ->
         raise
 
 
-def append_parquet(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
-    writer = rows.write.mode("append")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-
-
 def row_count(rows: DataFrame) -> DataFrame:
     """One row: row_count and is_empty, for write reports and empty-input checks."""
     return rows.agg(F.count(F.lit(1)).alias("row_count")).withColumn("is_empty", F.col("row_count") == 0)
