@@ -16,6 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from flatcast.functions.codec import decode_messages
 from flatcast.functions.columns import batch_utc_date, date_literal, text_fits_all, utc_today
+from flatcast.operators.joins import spread
 from flatcast.plans.loader import TEXT_COLUMNS, listing_rejects
 from flatcast.schemas import LISTING_COLUMNS, LISTING_MESSAGE, POSITION_COLUMNS
 from flatcast.sources.topics import Topic
@@ -76,15 +77,18 @@ def start_listing_ingest(
     log: BatchLog | None = None,
 ) -> StreamingQuery:
     """Start the loader stream; with no checkpoint yet it reads from the earliest message."""
-    stream = decoded_listing_stream(spark, source, max_per_trigger)
+    records = source.read_stream(spark, max_per_trigger=max_per_trigger).withColumn(BATCH_DATE, batch_utc_date())
     writer = writer_id(checkpoint)
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        report = store_listing_batch(batch, f"{writer}-{batch_id}", table_path, quarantine_path, load_date, keep_positions)
+        # Decoding happens here, after spreading a batch read from few splits
+        # (one file, or a topic with few partitions), so every core parses.
+        decoded = decode_messages(spread(batch), LISTING_MESSAGE, keep=[*POSITION_COLUMNS, "timestamp", "value", BATCH_DATE])
+        report = store_listing_batch(decoded, f"{writer}-{batch_id}", table_path, quarantine_path, load_date, keep_positions)
         if log is not None:
             log.add(batch_id=batch_id, **report)
 
-    return start_for_each_batch(stream, store, checkpoint, trigger, name=None)
+    return start_for_each_batch(records, store, checkpoint, trigger)
 
 
 def run_listing_ingest(spark: SparkSession, source: Topic, table_path: str, quarantine_path: str, checkpoint: str, **options) -> BatchLog:

@@ -17,6 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from flatcast.functions.codec import decode_messages
 from flatcast.functions.columns import batch_utc_date, utc_today
+from flatcast.operators.joins import spread
 from flatcast.plans.scorer import answer_messages, price_requests, stored_answers, unanswerable
 from flatcast.schemas import POSITION_COLUMNS, REQUEST_MESSAGE
 from flatcast.sources.topics import Topic
@@ -83,17 +84,19 @@ def start_request_scoring(
     answer_log: str | None = None,
 ) -> StreamingQuery:
     """Start the scorer stream; with no checkpoint yet it reads from the earliest request."""
-    stream = decoded_request_stream(spark, source, max_per_trigger)
+    records = source.read_stream(spark, max_per_trigger=max_per_trigger).withColumn(BATCH_DATE, batch_utc_date())
     writer = writer_id(checkpoint)
 
     def fan_out(batch: DataFrame, batch_id: int) -> None:
+        # Decoding happens here, after spreading a batch read from few splits.
+        batch = decode_messages(spread(batch), REQUEST_MESSAGE, keep=[*POSITION_COLUMNS, BATCH_DATE])
         report = score_request_batch(
             batch, f"{writer}-{batch_id}", model, answers_topic, answers_table, rejects_path, write_date, answer_log
         )
         if log is not None:
             log.add(batch_id=batch_id, **report)
 
-    return start_for_each_batch(stream, fan_out, checkpoint, trigger)
+    return start_for_each_batch(records, fan_out, checkpoint, trigger)
 
 
 def run_request_scoring(spark: SparkSession, source: Topic, model: PipelineModel, answers_topic: Topic, answers_table: str, rejects_path: str, checkpoint: str, **options) -> BatchLog:
