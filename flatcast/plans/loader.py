@@ -68,6 +68,8 @@ LATE_LISTING_MESSAGES_SQL = """SELECT partition, "offset", lag_seconds FROM (
           - epoch_us("timestamp")) / 1000000.0 AS lag_seconds
   FROM listing_messages) t
 WHERE lag_seconds > 3600"""
+DUPLICATE_STORED_LISTINGS_SQL = """SELECT city, street, floor, rooms, price, created_at, count(*) AS copies
+FROM flat_listings GROUP BY city, street, floor, rooms, price, created_at HAVING count(*) >= 2"""
 LISTING_MESSAGES_SQL = f"""SELECT CAST(NULL AS BLOB) AS key,
        {R.json_object([("city", "VARCHAR"), ("street", "VARCHAR"), ("floor", "INTEGER"), ("rooms", "INTEGER"), ("price", "BIGINT")])} AS value
 FROM flat_listings"""
@@ -241,3 +243,22 @@ def late_messages(records: DataFrame, threshold_seconds: float = 3600.0, bucket_
 def late_listing_messages(spark: SparkSession, tables: str, threshold_seconds: float = 3600.0) -> DataFrame:
     """Listing messages created over an hour before the newest earlier message of their partition."""
     return late_messages(_messages(spark, tables), threshold_seconds)
+
+
+def duplicate_rows(listings: DataFrame) -> DataFrame:
+    """Stored rows held two or more times, all six columns equal (nulls equal), with their copies.
+
+    Repeated rows weigh more in training, so this sizes that weight.  The
+    count is combined per task before the shuffle, so a hot row (an empty row
+    of one day, say) is one partial row per task.
+    """
+    return (
+        listings.groupBy(*STORED_LISTING_COLUMNS)
+        .agg(F.count(F.lit(1)).alias("copies"))
+        .where(F.col("copies") >= 2)
+    )
+
+
+def duplicate_stored_listings(spark: SparkSession, tables: str) -> DataFrame:
+    """Stored listings held more than once."""
+    return duplicate_rows(_listings(spark, tables))

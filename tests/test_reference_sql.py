@@ -23,6 +23,7 @@ PAIRS = {
     "encode_listing_messages": (loader.encode_listing_messages, loader.LISTING_MESSAGES_SQL),
     "resent_listing_messages": (loader.resent_listing_messages, loader.RESENT_LISTING_MESSAGES_SQL),
     "late_listing_messages": (loader.late_listing_messages, loader.LATE_LISTING_MESSAGES_SQL),
+    "duplicate_stored_listings": (loader.duplicate_stored_listings, loader.DUPLICATE_STORED_LISTINGS_SQL),
     "filter_recent_window": (trainer.filter_recent_window, trainer.RECENT_WINDOW_SQL),
     "filter_known_location": (trainer.filter_known_location, trainer.KNOWN_LOCATION_SQL),
     "training_set": (trainer.training_set, trainer.TRAINING_ROWS_SQL),
