@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from flatcast.functions.codec import encode_messages
@@ -10,7 +11,7 @@ from flatcast.schemas import LISTINGS_TOPIC, REQUESTS_TOPIC
 from flatcast.session import run_folder
 from flatcast.sources.dictionaries import dictionary_weights as weights
 from flatcast.sources.dictionaries import read_dictionary
-from flatcast.sources.tables import CITY_DICTIONARY, LISTINGS_TABLE, STREET_DICTIONARY, read_table, table_path
+from flatcast.sources.tables import CITY_DICTIONARY, LISTINGS_TABLE, STREET_DICTIONARY, read_table, table_path, is_missing_data
 from flatcast.sources.topics import Topic
 
 
@@ -71,8 +72,8 @@ def _publish(spark: SparkSession, rows: DataFrame, topic: Topic) -> DataFrame:
         return encode_messages(rows)
     try:
         return topic.read(spark).select("key", "value")
-    except Exception as exc:
-        if "PATH_NOT_FOUND" in str(exc):
+    except AnalysisException as exc:
+        if is_missing_data(exc):
             return encode_messages(rows.limit(0))
         raise
 

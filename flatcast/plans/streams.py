@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +17,7 @@ from flatcast import reference_sql as R
 from flatcast.plans.scorer import decode_answers, saved_model
 from flatcast.schemas import ANSWERS_TOPIC, LISTINGS_TOPIC, POSITION_COLUMNS, REQUESTS_TOPIC, STORED_LISTING
 from flatcast.session import run_folder
-from flatcast.sources.tables import LISTING_MESSAGES, REQUEST_MESSAGES, read_parquet_table, table_path
+from flatcast.sources.tables import LISTING_MESSAGES, REQUEST_MESSAGES, read_parquet_table, table_path, is_missing_data
 from flatcast.sources.topics import Topic
 from flatcast.streaming.batches import BatchLog, run_for_each_batch
 from flatcast.streaming.loader import decoded_listing_stream, run_listing_ingest
@@ -109,8 +110,8 @@ def score_requests_stream(
     )
     try:
         return decode_answers(answers.read(spark))
-    except Exception as exc:
-        if "PATH_NOT_FOUND" in str(exc):
+    except AnalysisException as exc:
+        if is_missing_data(exc):
             return spark.createDataFrame([], "id bigint, prediction double")
         raise
 

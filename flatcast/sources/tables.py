@@ -10,6 +10,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Mapping, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -33,12 +34,20 @@ def read_table(spark: SparkSession, folder: str, name: str, schema: T.StructType
     return reader.parquet(table_path(folder, name))
 
 
+MISSING_DATA = {"PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"}
+
+
+def is_missing_data(exc: AnalysisException) -> bool:
+    """True when a read failed because the folder does not exist or holds no files."""
+    return (exc.getCondition() or "") in MISSING_DATA
+
+
 def read_parquet_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read a Parquet table; an empty or missing folder gives an empty frame with `schema`."""
     try:
         return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
-    except Exception as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
+    except AnalysisException as exc:
+        if is_missing_data(exc):
             return spark.createDataFrame([], schema)
         raise
 

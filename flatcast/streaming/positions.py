@@ -8,10 +8,12 @@ position a restart resumes from.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from flatcast.sources.tables import is_missing_data
 from flatcast.sources.topics import Topic
 from flatcast.streaming.batches import start_for_each_batch, write_batch, writer_id
 
@@ -40,8 +42,8 @@ def committed_positions(spark: SparkSession, ledger_path: str) -> DataFrame:
     """Per partition: the next offset to read and the messages read so far."""
     try:
         ledger = spark.read.schema(LEDGER_SCHEMA).parquet(ledger_path)
-    except Exception as exc:
-        if "PATH_NOT_FOUND" in str(exc):
+    except AnalysisException as exc:
+        if is_missing_data(exc):
             return spark.createDataFrame([], LEDGER_SCHEMA)
         raise
     return ledger.groupBy("partition").agg(
