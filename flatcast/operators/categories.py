@@ -14,10 +14,11 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.ml.feature import StringIndexer, StringIndexerModel
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from flatcast.operators.ordering import rank_within
 from flatcast.schemas import LOCATION_COLUMNS
 
 
@@ -82,11 +83,11 @@ def label_counts(rows: DataFrame, input_columns: Sequence[str] = LOCATION_COLUMN
 def ranked_codes(counts: DataFrame, group_columns: Sequence[str] = ("column",)) -> DataFrame:
     """Code each label by falling count, ties by label, within each group.
 
-    The input holds one row per distinct label, so each window partition is as
-    large as the number of labels of one column.
+    The input holds one row per distinct label.  Codes are ranks from a
+    distributed sort, so no task holds all labels of a column, however many
+    spellings the data carries.
     """
-    order = Window.partitionBy(*group_columns).orderBy(F.col("rows").desc(), F.col("label").asc())
-    return counts.withColumn("code", (F.row_number().over(order) - 1).cast("int"))
+    return rank_within(counts, group_columns, [F.col("rows").desc(), F.col("label").asc()], "code")
 
 
 def category_codes(rows: DataFrame, input_columns: Sequence[str] = LOCATION_COLUMNS) -> DataFrame:

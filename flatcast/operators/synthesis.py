@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flatcast.operators.joins import broadcast_if_small
-from flatcast.session import shared_folder
+from flatcast.operators.ordering import with_positions
 
 FLOOR_RANGE = (1, 20)
 ROOMS_RANGE = (1, 5)
@@ -31,37 +31,15 @@ def uniform_int(seed: int, tag: str, low: int, high: int) -> Column:
 
 
 def positioned(values: DataFrame, order: Sequence[str]) -> DataFrame:
-    """Give each row a consecutive position 0..m-1 in `order`, without one-task windows.
+    """Each dictionary row with a consecutive position `_pos` in `order`.
 
-    `order` must name every column, so that rows tying on it are identical.
-    The sorted frame is checkpointed so both passes see the same rows in the
-    same places; per-partition sizes (one row per partition) set the offsets.
+    `order` must name every column, so that rows tying on it are identical
+    and any of them may take either position.  A row-id tiebreak lets the
+    range partitioner split a value repeated very often across tasks.
     """
-    spark = values.sparkSession
-    shared_folder(spark)
-    # Rows that tie on every column are identical, so any tiebreak gives the
-    # same values at each position; the row id lets the range partitioner
-    # split a value repeated very often instead of sending it to one task.
-    ordered = (
-        values.withColumn("_tie", F.monotonically_increasing_id())
-        .orderBy(*[F.col(c).asc_nulls_first() for c in order], "_tie")
-        .drop("_tie")
-        .withColumn("_pid", F.spark_partition_id())
-        .withColumn("_mid", F.monotonically_increasing_id())
-        .checkpoint()
-    )
-    sizes = sorted(
-        (r["_pid"], r["_n"], r["_first"])
-        for r in ordered.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"), F.min("_mid").alias("_first")).collect()
-    )
-    offsets, start = [], 0
-    for pid, n, first in sizes:
-        offsets.append((pid, start, first))
-        start += n
-    table = F.broadcast(spark.createDataFrame(offsets, "_pid int, _start long, _first long"))
-    return ordered.join(table, "_pid").select(
-        *values.columns, (F.col("_start") + F.col("_mid") - F.col("_first")).alias("_pos")
-    )
+    tied = values.withColumn("_tie", F.monotonically_increasing_id())
+    keys = [F.col(c).asc_nulls_first() for c in order] + [F.col("_tie")]
+    return with_positions(tied, keys).drop("_tie")
 
 
 def draw_from(rows: DataFrame, dictionary: DataFrame, column: str, output: str, seed: int, order: Sequence[str]) -> DataFrame:
