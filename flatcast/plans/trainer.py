@@ -260,7 +260,7 @@ def fit_grid(coded: DataFrame, parallelism: int = 4) -> list:
     """
     lr = linear_regression()
     maps = [{lr.regParam: r, lr.fitIntercept: i, lr.elasticNetParam: a} for r, i, a in GRID]
-    fit_one = inheritable_thread_target(lambda params: lr.fit(coded, params))
+    fit_one = inheritable_thread_target(coded.sparkSession)(lambda params: lr.fit(coded, params))
     with ThreadPool(max(1, min(parallelism, len(maps)))) as pool:
         return pool.map(fit_one, maps)
 
