@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -26,12 +27,17 @@ def with_positions(frame: DataFrame, order: Sequence[Column], name: str = "_pos"
     """
     spark = frame.sparkSession
     shared_folder(spark)
-    ordered = (
+    sorted_rows = (
         frame.orderBy(*order)
         .withColumn("_pid", F.spark_partition_id())
         .withColumn("_mid", F.monotonically_increasing_id())
-        .checkpoint()
+        .persist(StorageLevel.MEMORY_AND_DISK)
     )
+    try:
+        # Persisted first, so the sort runs once for both the count and the write.
+        ordered = sorted_rows.checkpoint()
+    finally:
+        sorted_rows.unpersist()
     sizes = sorted(
         (r["_pid"], r["_n"], r["_first"])
         for r in ordered.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"), F.min("_mid").alias("_first")).collect()
