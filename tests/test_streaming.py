@@ -113,3 +113,18 @@ def test_position_ledger_survives_a_restart(spark, scratch):
     start_position_ledger(spark, topic, f"{scratch}/ledger", f"{scratch}/checkpoint").awaitTermination()
     got = sorted(tuple(r) for r in committed_positions(spark, f"{scratch}/ledger").collect())
     assert got == [(0, 135, 35), (1, 12, 5)]
+
+
+def test_generated_listings_flow_through_the_loader(spark, scratch):
+    from flatcast.operators.synthesis import synthesize
+
+    # Made-up dictionaries for the test.
+    cities = spark.createDataFrame([("Alpha", "R1"), ("Beta", "R2"), ("Beta", "R2")], "city string, region string")
+    streets = spark.createDataFrame([("first",), ("second",)], "street_name string")
+    rows = synthesize(spark, cities, streets, 500, seed=3)
+    topic = Topic("new_data", path=f"{scratch}/topic")
+    assert topic.publish(encode_messages(rows)) == 500
+    assert topic.publish(encode_messages(rows.limit(0))) == 0
+    run_listing_ingest(spark, topic, f"{scratch}/table", f"{scratch}/quarantine", f"{scratch}/checkpoint", load_date=LOAD_DATE)
+    want = sorted((tuple(r[1:]) + (LOAD_DATE,) for r in rows.collect()), key=repr)
+    assert stored(spark, f"{scratch}/table") == want
