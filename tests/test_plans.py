@@ -38,3 +38,10 @@ def test_decoding_and_scoring_stay_in_the_jvm_without_shuffle(spark, tables):
 def test_projection_prunes_columns(spark, tables):
     text = plan(loader.count_stored_listings(spark, tables))
     assert "ReadSchema: struct<>" in text or "ReadSchema: struct<city" not in text
+
+
+def test_each_message_is_parsed_once_even_under_filters(spark, tables):
+    model = fit_price_model(training_rows(read_table(spark, tables, LISTINGS_TABLE), dt.date(2025, 6, 30)))
+    scored = scorer.price_requests(model, scorer._requests(spark, tables), ["id"])
+    assert plan(scored).count("from_json(") == 1
+    assert plan(loader.project_listings(spark, tables).where("city IS NOT NULL AND price > 0")).count("from_json(") == 1
