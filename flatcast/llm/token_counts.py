@@ -16,6 +16,7 @@ from collections.abc import Callable, Iterator
 from functools import lru_cache
 from typing import Any
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,6 +25,8 @@ from pyspark.sql import functions as F
 BATCH_CHARS = 4_000_000
 # Characters of distinct parts kept between batches.
 CACHE_CHARS = 12_000_000
+# Parts that are encoded in one row.
+ROW_PARTS = 20_000
 
 _PART = re.compile(r"\s*\S+|\s+")
 _CUT = re.compile(r"\S(?=\s)")
@@ -32,9 +35,12 @@ _DISPUTED = re.compile("[\x1c-\x1f]")
 
 
 class Encoder:
-    """Turns texts into one value per text: `measure` of each part's ids, put together by `join`."""
+    """Turns texts into one value per text: `measure` of each part's ids, put together by `join`.
 
-    def __init__(self, path: str, measure: Callable[[list[int]], Any], join: Callable[[Iterator[Any]], Any]):
+    `measure` gets the ids as bytes, four for each in the machine's order.
+    """
+
+    def __init__(self, path: str, measure: Callable[[bytes], Any], join: Callable[[Iterator[Any]], Any]):
         self._measure, self._join = measure, join
         self._known: dict[str, Any] = {}
         self._size = 0
@@ -52,47 +58,71 @@ class Encoder:
             model.no_padding()
             self._encode = lambda texts: [e.ids for e in model.encode_batch_fast(texts, add_special_tokens=False)]
             self._cuts = _cuts_at_spaces(json.loads(model.to_str()))
+            # A byte-level vocabulary spells each byte as one character.
+            self._widths = np.zeros(model.get_vocab_size(), np.int64)
+            for token, number in model.get_vocab().items():
+                self._widths[number] = len(token)
+            for number, token in model.get_added_tokens_decoder().items():
+                self._widths[number] = len(token.content.encode())
 
     def __call__(self, texts: list[str]) -> list[Any]:
         """One value per text, in batches of about equal length."""
-        out: list[Any] = []
-        batch: list[str] = []
+        values: list[list[Any]] = [[] for _ in texts]
+        batch: list[tuple[int, str]] = []
         size = 0
-        for text in texts:
-            batch.append(text)
-            size += len(text)
-            if size >= BATCH_CHARS:
-                out += self._batch(batch)
-                batch, size = [], 0
-        return out + self._batch(batch)
-
-    def _batch(self, texts: list[str]) -> list[Any]:
-        if not self._cuts:
-            return [self._join(iter([self._measure(ids)])) for ids in self._encode(texts)] if texts else []
-        return [self._join(self._values(window) for window in self._windows(text)) for text in texts]
+        for place, text in enumerate(texts):
+            for window in self._windows(text):
+                batch.append((place, window))
+                size += len(window)
+                if size >= BATCH_CHARS:
+                    self._add(batch, values)
+                    batch, size = [], 0
+        self._add(batch, values)
+        return [self._join(iter(found)) for found in values]
 
     def _windows(self, text: str) -> Iterator[str]:
         """A long text in stretches that end before white space."""
-        if _DISPUTED.search(text):
-            yield text
-            return
         start = 0
-        while len(text) - start > BATCH_CHARS and (cut := _CUT.search(text, start + BATCH_CHARS)):
-            yield text[start : cut.end()]
-            start = cut.end()
+        if self._cuts and not _DISPUTED.search(text):
+            while len(text) - start > BATCH_CHARS and (cut := _CUT.search(text, start + BATCH_CHARS)):
+                yield text[start : cut.end()]
+                start = cut.end()
         yield text[start:]
 
-    def _values(self, text: str) -> Any:
-        parts = [text] if _DISPUTED.search(text) else _PART.findall(text)
-        new = list(set(parts).difference(self._known))
-        if new:
-            self._known.update(zip(new, map(self._measure, self._encode(new)), strict=True))
-            self._size += sum(map(len, new))
-        value = self._join(map(self._known.__getitem__, parts))
+    def _add(self, batch: list[tuple[int, str]], values: list[list[Any]]) -> None:
+        """Append the value of each window to those of its text."""
+        parts = [_PART.findall(w) if self._cuts and not _DISPUTED.search(w) else None for _, w in batch]
+        new = list(set().union(*filter(None, parts)).difference(self._known))
+        self._known.update(self._new_values(new))
+        self._size += sum(map(len, new))
+        for (place, window), found in zip(batch, parts, strict=True):
+            if found is None:
+                values[place].append(self._measure(array("I", self._encode([window])[0]).tobytes()))
+            else:
+                values[place].append(self._join(map(self._known.__getitem__, found)))
         if self._size > CACHE_CHARS:
             self._known.clear()
             self._size = 0
-        return value
+
+    def _new_values(self, parts: list[str]) -> Iterator[tuple[str, Any]]:
+        """Values of distinct parts.
+
+        Parts that begin with white space and end without are encoded in long
+        rows, which costs the library far less than one by one, and told apart
+        by the bytes that each token covers.
+        """
+        single = [p for p in parts if not p[0].isspace() or p[-1].isspace()]
+        for part, ids in zip(single, self._encode(single), strict=True):
+            yield part, self._measure(array("I", ids).tobytes())
+        joined = [p for p in parts if p[0].isspace() and not p[-1].isspace()]
+        for start in range(0, len(joined), ROW_PARTS):
+            row = joined[start : start + ROW_PARTS]
+            ids = np.array(self._encode(["".join(row)])[0], np.uint32)
+            ends = np.cumsum([len(p.encode()) for p in row])
+            cuts = [0, *(4 * (np.searchsorted(np.cumsum(self._widths[ids]), ends) + 1)).tolist()]
+            data = ids.tobytes()
+            for part, a, b in zip(row, cuts, cuts[1:], strict=False):
+                yield part, self._measure(data[a:b])
 
 
 def _cuts_at_spaces(config: dict[str, Any]) -> bool:
@@ -105,13 +135,13 @@ def _cuts_at_spaces(config: dict[str, Any]) -> bool:
 
 @lru_cache(maxsize=2)
 def length_encoder(path: str) -> Encoder:
-    return Encoder(path, len, sum)
+    return Encoder(path, lambda ids: len(ids) // 4, sum)
 
 
 @lru_cache(maxsize=2)
 def id_encoder(path: str) -> Encoder:
     """Ids as bytes, four for each in the machine's order."""
-    return Encoder(path, lambda ids: array("I", ids).tobytes(), b"".join)
+    return Encoder(path, bytes, b"".join)
 
 
 def token_count(text: Column, tokenizer: str) -> Column:

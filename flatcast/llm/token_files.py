@@ -167,8 +167,8 @@ def write_token_files(
             return pa.record_batch([pa.array(c, t) for c, t in zip(columns, types, strict=True)], names)
 
         for batch in batches:
-            for at in range(0, batch.num_rows, 256):
-                some = batch.slice(at, 256).to_pydict()
+            for at in range(0, batch.num_rows, 1024):
+                some = batch.slice(at, 1024).to_pydict()
                 for doc, data in zip(some["id"], encoder(some["text"]), strict=True):
                     ids.append(doc)
                     rows.append(np.concatenate([np.frombuffer(data, np.uint32), end]))
