@@ -36,8 +36,8 @@ def codewords(languages: int) -> np.ndarray:
     random divisions, with enough bits to keep codewords far apart.
     """
     if languages <= 5:
-        halves = [w for w in itertools.product((1, -1), repeat=languages) if w[0] == 1 and -1 in w]
-        return np.array(halves, np.float64).reshape(-1, languages).T
+        halves = [w for w in itertools.product((1, -1), repeat=languages) if w[:1] == (1,) and -1 in w]
+        return np.array(halves, np.float64).reshape(len(halves), languages).T
     bits = 15 * int(np.ceil(np.log2(languages)))
     code = np.random.default_rng(7).choice([1.0, -1.0], (languages, bits))
     return code[:, np.abs(code.sum(axis=0)) < languages]
