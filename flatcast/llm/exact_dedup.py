@@ -27,7 +27,9 @@ def _named(rows: DataFrame, parts: list[str]) -> DataFrame:
     names = (
         rows.groupBy(*parts)
         .agg(F.lit(1).alias("_one"))
-        .orderBy(*parts)
+        # Ranges of a hash, as Spark gathers samples of the sort key on the driver and blocks are long.
+        .repartitionByRange(F.xxhash64(*parts))
+        .sortWithinPartitions(*parts)
         .select(*parts, F.monotonically_increasing_id().alias("name"))
         # Written once: a number must not change when a task is repeated.
         .checkpoint()
