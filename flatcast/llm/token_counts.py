@@ -2,7 +2,8 @@
 
 A byte-level tokenizer never joins a character to white space that follows it,
 so a text can be cut before every run of white space and its parts encoded on
-their own, with the same tokens.  Long texts are cut there, and because parts
+their own, with the same tokens.  Columns are worked through in stretches of
+about equal bytes that end at such cuts, however long a text is.  Because parts
 (mostly single words) repeat, a task encodes each distinct part once and looks
 the rest up.  Other tokenizers get whole texts.
 """
@@ -11,45 +12,46 @@ from __future__ import annotations
 
 import json
 import re
-from array import array
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from functools import lru_cache
 from typing import Any
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Characters of text whose parts are gathered before the new ones are encoded.
-BATCH_CHARS = 4_000_000
-# Characters of distinct parts kept between batches.
+# Bytes of text whose parts are looked up together.
+STRETCH_BYTES = 12_000_000
+# Characters of distinct parts kept between stretches.
 CACHE_CHARS = 12_000_000
 # Parts that are encoded in one row.
 ROW_PARTS = 20_000
 
-_PART = re.compile(r"\s*\S+|\s+")
-_CUT = re.compile(r"\S(?=\s)")
-# Python takes these for white space; tokenizers do not.
-_DISPUTED = re.compile("[\x1c-\x1f]")
+# Last two bytes of white space outside ASCII; where a text might have it, it is not cut.
+_WIDE_SPACE_ENDS = np.isin(np.arange(256), [*range(0x80, 0x8B), 0x9F, 0xA0, 0xA8, 0xA9, 0xAF])
+_WIDE_SPACE_BEFORE = np.isin(np.arange(256), [0xC2, 0x80, 0x81, 0x9A])
 
 
-class Encoder:
-    """Turns texts into one value per text: `measure` of each part's ids, put together by `join`.
+def _cuts(data: np.ndarray) -> np.ndarray:
+    """Places in UTF-8 bytes where white space follows a character that surely is none."""
+    space = (data == 32) | (data - np.uint8(9) < 5)
+    at = np.flatnonzero(space[1:] & ~space[:-1]) + 1
+    last, before = data[at - 1], data[np.maximum(at - 2, 0)]
+    # Some libraries take the separators 1C to 1F for white space.
+    return at[~(_WIDE_SPACE_ENDS[last] & _WIDE_SPACE_BEFORE[before]) & (last >> 2 != 7)]
 
-    `measure` gets the ids as bytes, four for each in the machine's order.
-    """
 
-    def __init__(self, path: str, measure: Callable[[bytes], Any], join: Callable[[Iterator[Any]], Any]):
-        self._measure, self._join = measure, join
-        self._known: dict[str, Any] = {}
-        self._size = 0
+class Encoder:
+    """Turns columns of texts without nulls into token ids."""
+
+    def __init__(self, path: str):
         if path.endswith(".model"):
             import sentencepiece
 
             model = sentencepiece.SentencePieceProcessor(model_file=path)
             self._encode = lambda texts: model.encode(texts, num_threads=1)
-            self._cuts = False
+            self._in_parts = False
         else:
             import tokenizers
 
@@ -57,72 +59,92 @@ class Encoder:
             model.no_truncation()
             model.no_padding()
             self._encode = lambda texts: [e.ids for e in model.encode_batch_fast(texts, add_special_tokens=False)]
-            self._cuts = _cuts_at_spaces(json.loads(model.to_str()))
+            self._in_parts = _cuts_at_spaces(json.loads(model.to_str()))
             # A byte-level vocabulary spells each byte as one character.
             self._widths = np.zeros(model.get_vocab_size(), np.int64)
             for token, number in model.get_vocab().items():
                 self._widths[number] = len(token)
             for number, token in model.get_added_tokens_decoder().items():
                 self._widths[number] = len(token.content.encode())
-
-    def __call__(self, texts: list[str]) -> list[Any]:
-        """One value per text, in batches of about equal length."""
-        values: list[list[Any]] = [[] for _ in texts]
-        batch: list[tuple[int, str]] = []
-        size = 0
-        for place, text in enumerate(texts):
-            for window in self._windows(text):
-                batch.append((place, window))
-                size += len(window)
-                if size >= BATCH_CHARS:
-                    self._add(batch, values)
-                    batch, size = [], 0
-        self._add(batch, values)
-        return [self._join(iter(found)) for found in values]
-
-    def _windows(self, text: str) -> Iterator[str]:
-        """A long text in stretches that end before white space."""
-        start = 0
-        if self._cuts and not _DISPUTED.search(text):
-            while len(text) - start > BATCH_CHARS and (cut := _CUT.search(text, start + BATCH_CHARS)):
-                yield text[start : cut.end()]
-                start = cut.end()
-        yield text[start:]
-
-    def _add(self, batch: list[tuple[int, str]], values: list[list[Any]]) -> None:
-        """Append the value of each window to those of its text."""
-        parts = [_PART.findall(w) if self._cuts and not _DISPUTED.search(w) else None for _, w in batch]
-        new = list(set().union(*filter(None, parts)).difference(self._known))
-        self._known.update(self._new_values(new))
-        self._size += sum(map(len, new))
-        for (place, window), found in zip(batch, parts, strict=True):
-            if found is None:
-                values[place].append(self._measure(array("I", self._encode([window])[0]).tobytes()))
-            else:
-                values[place].append(self._join(map(self._known.__getitem__, found)))
-        if self._size > CACHE_CHARS:
-            self._known.clear()
-            self._size = 0
-
-    def _new_values(self, parts: list[str]) -> Iterator[tuple[str, Any]]:
-        """Values of distinct parts.
-
-        Parts that begin with white space and end without are encoded in long
-        rows, which costs the library far less than one by one, and told apart
-        by the bytes that each token covers.
-        """
-        single = [p for p in parts if not p[0].isspace() or p[-1].isspace()]
-        for part, ids in zip(single, self._encode(single), strict=True):
-            yield part, self._measure(array("I", ids).tobytes())
-        joined = [p for p in parts if p[0].isspace() and not p[-1].isspace()]
+        self._forget()
+
+    def lengths(self, texts: pa.Array) -> np.ndarray:
+        """The number of tokens of each text."""
+        total = np.zeros(len(texts), np.int64)
+        for owner, part in self._parts(texts):
+            total += np.bincount(owner, self._sizes[part], len(texts)).astype(np.int64)
+        return total
+
+    def ids(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts in a row, and how many each text has."""
+        total, found = np.zeros(len(texts), np.int64), [np.zeros(0, np.uint32)]
+        for owner, part in self._parts(texts):
+            sizes = self._sizes[part]
+            total += np.bincount(owner, sizes, len(texts)).astype(np.int64)
+            ends = np.cumsum(sizes)
+            found.append(self._ids[np.arange(ends[-1]) + np.repeat(self._starts[part] - ends + sizes, sizes)])
+        return np.concatenate(found), total
+
+    def _parts(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For each stretch, which text each part belongs to and which known part it is."""
+        texts = texts.cast(pa.large_string())
+        _, offsets, data = texts.buffers()
+        if not len(texts) or data is None:
+            return
+        offsets = np.frombuffer(offsets, np.int64)[texts.offset : texts.offset + len(texts) + 1]
+        letters = np.frombuffer(data, np.uint8)
+        start, size = offsets[0], STRETCH_BYTES
+        while start < offsets[-1]:
+            stop = min(start + size, offsets[-1])
+            ends = np.zeros(stop - start + 1, bool)
+            ends[offsets[np.searchsorted(offsets, start, "right") : np.searchsorted(offsets, stop, "right")] - start] = True
+            if self._in_parts:
+                ends[_cuts(letters[start:stop])] = True
+            bounds = np.concatenate([[0], np.flatnonzero(ends)]) + start
+            if len(bounds) == 1:
+                size *= 2
+                continue
+            parts = pa.LargeStringArray.from_buffers(len(bounds) - 1, pa.py_buffer(bounds), data).dictionary_encode()
+            known = self._look_up(parts.dictionary.to_numpy(zero_copy_only=False).tolist())
+            yield np.searchsorted(offsets, bounds[:-1], "right") - 1, known[parts.indices.to_numpy()]
+            start, size = bounds[-1], STRETCH_BYTES
+
+    def _forget(self) -> None:
+        self._known: dict[str, int] = {}
+        self._chars = 0
+        self._ids, self._sizes, self._starts = np.zeros(0, np.uint32), np.zeros(0, np.int64), np.zeros(0, np.int64)
+
+    def _look_up(self, parts: list[str]) -> np.ndarray:
+        """The numbers of distinct parts, after encoding those that are new."""
+        if self._chars > CACHE_CHARS:
+            self._forget()
+        new = [p for p in parts if p not in self._known]
+        # Parts that begin with white space and end without can stand in one row.
+        joined = [p for p in new if self._in_parts and p[0].isspace() and not p[-1].isspace()]
+        single = [p for p in new if not (self._in_parts and p[0].isspace() and not p[-1].isspace())]
+        ids, sizes = [self._ids], [self._sizes]
         for start in range(0, len(joined), ROW_PARTS):
-            row = joined[start : start + ROW_PARTS]
-            ids = np.array(self._encode(["".join(row)])[0], np.uint32)
-            ends = np.cumsum([len(p.encode()) for p in row])
-            cuts = [0, *(4 * (np.searchsorted(np.cumsum(self._widths[ids]), ends) + 1)).tolist()]
-            data = ids.tobytes()
-            for part, a, b in zip(row, cuts, cuts[1:], strict=False):
-                yield part, self._measure(data[a:b])
+            row_ids, row_sizes = self._encode_row(joined[start : start + ROW_PARTS])
+            ids.append(row_ids)
+            sizes.append(row_sizes)
+        for found in self._encode(single) if single else []:
+            ids.append(np.array(found, np.uint32))
+            sizes.append(np.array([len(found)]))
+        self._known.update(zip(joined + single, range(len(self._known), len(self._known) + len(new)), strict=True))
+        self._chars += sum(map(len, new))
+        self._ids, self._sizes = np.concatenate(ids), np.concatenate(sizes)
+        self._starts = np.cumsum(self._sizes) - self._sizes
+        return np.fromiter(map(self._known.__getitem__, parts), np.int64, len(parts))
+
+    def _encode_row(self, parts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of parts in a row, and how many each has.
+
+        One long row costs the library far less than many short ones; the
+        bytes that each token covers tell the parts apart.
+        """
+        ids = np.array(self._encode(["".join(parts)])[0], np.uint32)
+        ends = np.cumsum([len(p.encode()) for p in parts])
+        return ids, np.diff(np.searchsorted(np.cumsum(self._widths[ids]), ends) + 1, prepend=0)
 
 
 def _cuts_at_spaces(config: dict[str, Any]) -> bool:
@@ -134,14 +156,8 @@ def _cuts_at_spaces(config: dict[str, Any]) -> bool:
 
 
 @lru_cache(maxsize=2)
-def length_encoder(path: str) -> Encoder:
-    return Encoder(path, lambda ids: len(ids) // 4, sum)
-
-
-@lru_cache(maxsize=2)
-def id_encoder(path: str) -> Encoder:
-    """Ids as bytes, four for each in the machine's order."""
-    return Encoder(path, bytes, b"".join)
+def text_encoder(path: str) -> Encoder:
+    return Encoder(path)
 
 
 def token_count(text: Column, tokenizer: str) -> Column:
@@ -150,11 +166,11 @@ def token_count(text: Column, tokenizer: str) -> Column:
     `tokenizer` is the path of a `.json` or `.model` file that every worker can read.
     """
 
-    @F.pandas_udf("long")
-    def count(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        encoder = length_encoder(tokenizer)
+    @F.arrow_udf("long")
+    def count(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        encoder = text_encoder(tokenizer)
         for texts in batches:
-            yield pd.Series(encoder(texts.tolist()), dtype="int64")
+            yield pa.array(encoder.lengths(texts))
 
     return count(F.coalesce(text, F.lit("")))
 

@@ -21,12 +21,14 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from flatcast.llm.token_counts import id_encoder
+from flatcast.llm.token_counts import text_encoder
 from flatcast.operators.joins import broadcast_if_small
 
 # Tokens after which a shard ends with the current document.
 SHARD_TOKENS = 1 << 20
 RANK_STEP = 512
+# Documents that are encoded together.
+SLICE_ROWS = 4096
 
 SHARD_SCHEMA = "part int, shard int, n_tokens long, doc_ids array<long>, lengths array<long>, planes binary, depth int"
 
@@ -154,7 +156,7 @@ def write_token_files(
     end = np.array([end_id], np.uint32)
 
     def shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = id_encoder(tokenizer)
+        encoder = text_encoder(tokenizer)
         part, shard, size = TaskContext.get().partitionId(), 0, 0
         ids: list[int | None] = []
         rows: list[np.ndarray] = []
@@ -167,11 +169,12 @@ def write_token_files(
             return pa.record_batch([pa.array(c, t) for c, t in zip(columns, types, strict=True)], names)
 
         for batch in batches:
-            for at in range(0, batch.num_rows, 1024):
-                some = batch.slice(at, 1024).to_pydict()
-                for doc, data in zip(some["id"], encoder(some["text"]), strict=True):
+            for at in range(0, batch.num_rows, SLICE_ROWS):
+                some = batch.slice(at, SLICE_ROWS)
+                tokens, lengths = encoder.ids(some.column(1))
+                for doc, found in zip(some.column(0).to_pylist(), np.split(tokens, np.cumsum(lengths)[:-1]), strict=True):
                     ids.append(doc)
-                    rows.append(np.concatenate([np.frombuffer(data, np.uint32), end]))
+                    rows.append(np.concatenate([found, end]))
                     size += len(rows[-1])
                     if size >= SHARD_TOKENS:
                         yield finished()
