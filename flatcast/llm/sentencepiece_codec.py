@@ -28,8 +28,8 @@ from pyspark.sql import functions as F
 
 MARK = "▁"
 # Characters of text whose new words are sorted together, and of words remembered between batches.
-BATCH_CHARS = 8_000_000
-CACHE_CHARS = 6_000_000
+BATCH_CHARS = 2_000_000
+CACHE_CHARS = 4_000_000
 # Below the rarest piece, as the library scores a character that no piece covers.
 UNKNOWN_PENALTY = 10.0
 _NO_PIECE: dict[str, bool] = {}
