@@ -22,9 +22,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Bytes of text whose parts are looked up together.
-STRETCH_BYTES = 12_000_000
+STRETCH_BYTES = 8_000_000
 # Characters of distinct parts kept between stretches.
-CACHE_CHARS = 12_000_000
+CACHE_CHARS = 9_000_000
 # Parts that are encoded in one row.
 ROW_PARTS = 20_000
 
