@@ -28,8 +28,8 @@ from pyspark.sql import functions as F
 
 MARK = "▁"
 # Characters of text whose new words are sorted together, and of words remembered between batches.
-BATCH_CHARS = 2_000_000
-CACHE_CHARS = 4_000_000
+BATCH_CHARS = 1_000_000
+CACHE_CHARS = 2_000_000
 # Below the rarest piece, as the library scores a character that no piece covers.
 UNKNOWN_PENALTY = 10.0
 _NO_PIECE: dict[str, bool] = {}
@@ -66,6 +66,7 @@ class PieceCodec:
             (p[k:] for p in self._ids for k in range(len(p))), _NO_PIECE
         )
         self._neighbours.update((p, {}) for p in self._ids)
+        self._names = {p: p for p in self._ids}  # one string for each piece, however often it is a key
         self._unknown_score = min(self._scores.values(), default=0.0) - UNKNOWN_PENALTY
         self._words = _word_pattern(self._ids)
         self._known: dict[str, bytes] = {}
@@ -140,7 +141,8 @@ class PieceCodec:
                     left = last[start]
                     fits = apart.get(left)
                     if fits is None:
-                        fits = apart[left] = not left or self._merge(left + piece) == [left, piece]
+                        fits = not left or self._merge(left + piece) == [left, piece]
+                        apart[self._names.get(left, left)] = fits
                     if fits:
                         break
                 start -= 1
