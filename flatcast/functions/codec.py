@@ -19,17 +19,22 @@ from pyspark.sql import types as T
 _CORRUPT = "_corrupt_record"
 
 
-def _with_corrupt_field(schema: T.StructType) -> T.StructType:
-    return T.StructType(list(schema.fields) + [T.StructField(_CORRUPT, T.StringType())])
+def _parsed(text: Column, schema: T.StructType) -> Column:
+    """`values`, the JSON values a text holds, and a corrupt-record field.
 
-
-def decoded_struct(value: Column, schema: T.StructType) -> Column:
-    """Parse a binary or string JSON column into a struct with a corrupt-record field."""
-    text = value.cast("string")
+    The text is read as the items of a list, since the reader stops after the
+    first object and would pass over whatever follows it.
+    """
+    listed = T.StructType([T.StructField("values", T.ArrayType(schema)), T.StructField(_CORRUPT, T.StringType())])
     return F.from_json(
-        text,
-        _with_corrupt_field(schema),
-        {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT},
+        F.concat(F.lit('{"values":['), text, F.lit("]}")),
+        listed,
+        {
+            "mode": "PERMISSIVE",
+            "columnNameOfCorruptRecord": _CORRUPT,
+            "allowSingleQuotes": "false",
+            "allowNonNumericNumbers": "false",
+        },
     )
 
 
@@ -48,12 +53,15 @@ def decode_messages(
     object, or a field holds a value that does not fit its type.  Null, empty
     and `{}` values are not malformed.
     """
-    parsed = decoded_struct(F.col(value_column), schema)
-    extra = [F.col(_CORRUPT).isNotNull().alias(malformed_column)] if malformed_column else []
+    text = F.col(value_column).cast("string")
     # The parsed struct comes out of a generator so that later filters on its
     # fields cannot be pushed beneath the parse and repeat it per condition:
     # each value is parsed exactly once.
-    return records.select(*keep, F.inline(F.array(parsed))).select(*keep, *schema.fieldNames(), *extra)
+    rows = records.select(*keep, (F.length(text) > 0).alias("_filled"), F.inline(F.array(_parsed(text, schema))))
+    one = F.when(F.size("values") == 1, F.get("values", F.lit(0)))
+    fields = [one[name].alias(name) for name in schema.fieldNames()]
+    malformed = F.coalesce(F.col("_filled") & (F.col(_CORRUPT).isNotNull() | one.isNull()), F.lit(False))
+    return rows.select(*keep, *fields, *([malformed.alias(malformed_column)] if malformed_column else []))
 
 
 def json_value(columns: Sequence[str]) -> Column:

@@ -71,25 +71,24 @@ def read_jdbc_table(
     Without `bounds`, the column's min and max are fetched by a one-row query
     that runs in the database.  An empty table gives an empty frame.
     """
-    base = spark.read.format("jdbc").option("url", url).options(**properties)
+
+    def load(**options: str) -> DataFrame:
+        # A reader keeps every option it was given, so each load has its own.
+        return spark.read.format("jdbc").option("url", url).options(**properties).options(**options).load()
+
     if partition_column is None:
-        return base.option("dbtable", table).load()
+        return load(dbtable=table)
     if bounds is None:
-        stats = (
-            base.option("query", f"SELECT MIN({partition_column}) AS lo, MAX({partition_column}) AS hi FROM {table}")
-            .load()
-            .first()
-        )
-        if stats is None or stats["lo"] is None:
-            return base.option("dbtable", table).load()
-        bounds = (stats["lo"], stats["hi"])
-    return (
-        base.option("dbtable", table)
-        .option("partitionColumn", partition_column)
-        .option("lowerBound", str(bounds[0]))
-        .option("upperBound", str(bounds[1]))
-        .option("numPartitions", str(num_partitions))
-        .load()
+        ends = load(query=f"SELECT MIN({partition_column}) AS lo, MAX({partition_column}) AS hi FROM {table}").first()
+        if ends is None or ends["lo"] is None:
+            return load(dbtable=table)
+        bounds = (ends["lo"], ends["hi"])
+    return load(
+        dbtable=table,
+        partitionColumn=partition_column,
+        lowerBound=str(bounds[0]),
+        upperBound=str(bounds[1]),
+        numPartitions=str(num_partitions),
     )
 
 

@@ -14,10 +14,12 @@ import uuid
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flatcast.schemas import TOPIC_RECORD
+from flatcast.sources.tables import is_missing_data
 
 
 @dataclass(frozen=True)
@@ -35,7 +37,7 @@ class Topic:
         return {"kafka.bootstrap.servers": self.servers, **dict(self.options)}
 
     def read(self, spark: SparkSession) -> DataFrame:
-        """All records currently in the topic, as a batch."""
+        """All records currently in the topic, as a batch; none if nothing was ever sent."""
         if self.is_kafka:
             return (
                 spark.read.format("kafka")
@@ -45,7 +47,12 @@ class Topic:
                 .option("endingOffsets", "latest")
                 .load()
             )
-        return spark.read.schema(TOPIC_RECORD).option("recursiveFileLookup", "true").parquet(self.path)
+        try:
+            return spark.read.schema(TOPIC_RECORD).option("recursiveFileLookup", "true").parquet(self.path)
+        except AnalysisException as exc:
+            if is_missing_data(exc):
+                return spark.createDataFrame([], TOPIC_RECORD)
+            raise
 
     def read_stream(
         self,

@@ -67,3 +67,15 @@ def test_encoding_leaves_out_nulls_and_round_trips(spark):
     assert all(r["key"] is None for r in encoded.collect())
     back = decode_messages(encoded.withColumn("partition", F.lit(0)).withColumn("offset", F.lit(0)), LISTING_MESSAGE, keep=[])
     assert sorted(back.collect(), key=repr) == sorted(rows.collect(), key=repr)
+
+
+def test_values_that_are_not_one_object_are_malformed(spark):
+    # Made-up messages for the test.
+    bad = ["{'id':1}", '{"id":1} trailing', '{"id":1}{"id":2}', '{"id":1},{"id":2}', '{"city":NaN}', "  ", "null", "[1]", "7"]
+    good = [None, "", "{}", '{"id":1}', ' {"id":1} ']
+    rows = spark.createDataFrame([(k, v) for k, v in enumerate(bad + good)], "offset int, value string")
+    found = decode_messages(rows, LISTING_MESSAGE, keep=["offset"], malformed_column="malformed").collect()
+    for row in found:
+        assert row["malformed"] == (row["offset"] < len(bad)), (bad + good)[row["offset"]]
+        if row["malformed"]:
+            assert all(row[name] is None for name in LISTING_MESSAGE.fieldNames())
