@@ -19,8 +19,8 @@ from flatcast import reference_sql as R
 from flatcast.functions.codec import decode_messages, encode_messages
 from flatcast.functions.columns import all_present, conform_answers, date_literal, first_null_reason, utc_today
 from flatcast.operators import selection
-from flatcast.operators.categories import with_handling
-from flatcast.plans.model import answerable, fit_price_model, indexer_of, load_model, predict, save_model
+from flatcast.operators.categories import fit_location_codes, with_handling
+from flatcast.plans.model import answerable, fit_price_model, load_model, predict, save_model
 from flatcast.schemas import (
     ANSWER_MESSAGE,
     ANSWERS_TOPIC,
@@ -129,7 +129,7 @@ def unanswered_requests(spark: SparkSession, tables: str) -> DataFrame:
 
 def index_categories_keep(spark: SparkSession, tables: str, as_of: dt.date | str | None = None) -> DataFrame:
     """City and street codes of every request; null and unseen values get the extra code."""
-    codes = indexer_of(ridge_model(spark, tables, as_of))
+    codes = fit_location_codes(training_listings(spark, tables, as_of))
     return with_handling(codes, "keep").transform(_requests(spark, tables)).select(
         *POSITION_COLUMNS, "city", "street", "city_index", "street_index"
     )
@@ -137,7 +137,7 @@ def index_categories_keep(spark: SparkSession, tables: str, as_of: dt.date | str
 
 def index_categories_skip(spark: SparkSession, tables: str, as_of: dt.date | str | None = None) -> DataFrame:
     """City and street codes of requests whose city and street are both known labels."""
-    codes = indexer_of(ridge_model(spark, tables, as_of))
+    codes = fit_location_codes(training_listings(spark, tables, as_of))
     return with_handling(codes, "skip").transform(_requests(spark, tables)).select(
         *POSITION_COLUMNS, "city_index", "street_index"
     )
@@ -149,7 +149,7 @@ def unseen_location_requests(spark: SparkSession, tables: str, as_of: dt.date |
     The fitted codes decide: a value is unseen exactly when it gets the extra
     code, so no join against the training rows is needed.
     """
-    codes = indexer_of(ridge_model(spark, tables, as_of))
+    codes = fit_location_codes(training_listings(spark, tables, as_of))
     n_city, n_street = (len(labels) for labels in codes.labelsArray)
     coded = with_handling(codes, "keep").transform(answerable(_requests(spark, tables)))
     city_unseen = F.col("city_index") == float(n_city)
