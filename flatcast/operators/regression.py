@@ -33,6 +33,10 @@ GRID = [(r, i, a) for r in REG_PARAMS for i in FIT_INTERCEPTS for a in ELASTIC_N
 WINNER_REG_PARAM = 0.1
 WINNER_ELASTIC_NET_PARAM = 0.3
 
+# The iterative solver, used with an absolute penalty, works on aggregated sums,
+# so more steps cost no further pass over the rows.
+SOLVER_TOLERANCE = 1e-10
+
 TERM_NAMES = ["intercept"] + FEATURE_COLUMNS
 
 
@@ -45,6 +49,7 @@ def linear_regression(reg_param: float = 0.1, elastic_net_param: float = 0.0, fi
         elasticNetParam=elastic_net_param,
         fitIntercept=fit_intercept,
         standardization=True,
+        tol=SOLVER_TOLERANCE,
     )
 
 
@@ -69,11 +74,11 @@ def coefficient_rows(spark: SparkSession, model: LinearRegressionModel, features
     return spark.createDataFrame(list(zip(names, values)), schema)
 
 
-def linear_prediction(intercept: float, weights: Sequence[float], features: Column) -> Column:
-    """b + sum_j w_j x_j over an array-of-doubles feature column."""
+def linear_prediction(intercept: float, weights: Sequence[float], features: Sequence[str] = FEATURE_COLUMNS) -> Column:
+    """b + sum_j w_j x_j over the named feature columns."""
     expr = F.lit(float(intercept))
-    for j, w in enumerate(weights):
-        expr = expr + F.lit(float(w)) * features.getItem(j)
+    for name, w in zip(features, weights, strict=True):
+        expr = expr + F.lit(float(w)) * F.col(name).cast("double")
     return expr
 
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flatcast.functions.columns import all_present, date_literal, first_null_reason
@@ -74,15 +74,28 @@ def select_feature_columns(rows: DataFrame) -> DataFrame:
 
 
 def window_summary(listings: DataFrame, as_of: dt.date | str | None, days: int = WINDOW_DAYS) -> DataFrame:
-    """Row counts at each stage of training-row selection, in one pass over the table."""
-    window = in_window(as_of, days)
-    located = window & F.col("city").isNotNull() & F.col("street").isNotNull()
-    training = located & all_present(["floor", "rooms", "price"])
-    return listings.agg(
-        F.count(F.lit(1)).alias("table_rows"),
-        F.count_if(window).alias("window_rows"),
-        F.count_if(located).alias("located_rows"),
-        F.count_if(training).alias("training_rows"),
-        F.count_distinct(F.when(training, F.col("city"))).alias("distinct_cities"),
-        F.count_distinct(F.when(training, F.col("street"))).alias("distinct_streets"),
+    """Row counts at each stage of training-row selection.
+
+    The whole table is only counted, which reads no column.  The window is
+    first reduced to its (city, street) pairs, so that distinct values are
+    counted over pairs instead of over copies of every row.
+    """
+    training = all_present(REQUIRED_LISTING_FIELDS)
+    pairs = (
+        recent_window(listings, as_of, days)
+        .groupBy("city", "street")
+        .agg(F.count(F.lit(1)).alias("rows"), F.count_if(training).alias("usable"))
+    )
+    located = F.col("city").isNotNull() & F.col("street").isNotNull()
+
+    def total(rows) -> Column:
+        return F.coalesce(F.sum(rows), F.lit(0).cast("bigint"))
+
+    return pairs.agg(
+        F.lit(listings.count()).cast("bigint").alias("table_rows"),
+        total(F.col("rows")).alias("window_rows"),
+        total(F.when(located, F.col("rows"))).alias("located_rows"),
+        total(F.col("usable")).alias("training_rows"),
+        F.count_distinct(F.when(F.col("usable") > 0, F.col("city"))).alias("distinct_cities"),
+        F.count_distinct(F.when(F.col("usable") > 0, F.col("street"))).alias("distinct_streets"),
     )

@@ -29,7 +29,7 @@ from flatcast.schemas import (
     STORED_LISTING_COLUMNS,
 )
 from flatcast.session import run_folder
-from flatcast.sources.tables import LISTING_MESSAGES, LISTINGS_TABLE, read_parquet_table, read_table, row_count, table_path
+from flatcast.sources.tables import LISTING_MESSAGES, LISTINGS_TABLE, read_in_date_ranges, read_parquet_table, read_table, row_count, table_path
 from flatcast.streaming.batches import write_batch
 
 TEXT_COLUMNS = ["city", "street"]
@@ -152,9 +152,9 @@ def count_stored_listings(spark: SparkSession, tables: str) -> DataFrame:
     return row_count(_listings(spark, tables))
 
 
-def read_listings_table(spark: SparkSession, tables: str) -> DataFrame:
-    """Every stored listing, all six columns; an empty table gives an empty frame."""
-    return read_parquet_table(spark, table_path(tables, LISTINGS_TABLE), STORED_LISTING)
+def read_listings_table(spark: SparkSession, tables: str, ranges: int = 8) -> DataFrame:
+    """Every stored listing, all six columns, read in ranges of load dates; an empty table gives an empty frame."""
+    return read_in_date_ranges(read_parquet_table(spark, table_path(tables, LISTINGS_TABLE), STORED_LISTING), ranges=ranges)
 
 
 def daily_load_counts(spark: SparkSession, tables: str) -> DataFrame:

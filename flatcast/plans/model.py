@@ -16,7 +16,6 @@ from pyspark.sql import DataFrame, SparkSession
 from flatcast.functions.columns import all_present
 from flatcast.operators.categories import location_indexer
 from flatcast.operators.features import feature_assembler
-from flatcast.operators.joins import spread
 from flatcast.operators.regression import coefficient_rows, linear_regression
 from flatcast.schemas import FEATURE_COLUMNS, REQUIRED_REQUEST_FIELDS
 
@@ -30,10 +29,9 @@ def price_pipeline(reg_param: float = 0.1, elastic_net_param: float = 0.0, fit_i
 def fit_price_model(rows: DataFrame, reg_param: float = 0.1, elastic_net_param: float = 0.0, fit_intercept: bool = True) -> PipelineModel:
     """Fit codes and regressor on `rows`; raises on an empty input.
 
-    The rows are read once into memory (spilling to disk), spread over the
-    cluster if they came from too few splits, and released after the fit.
+    The rows are read once into memory (spilling to disk) and released after the fit.
     """
-    rows = spread(rows).persist(StorageLevel.MEMORY_AND_DISK)
+    rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         if rows.isEmpty():
             raise ValueError("no training rows: the window holds no usable listing")

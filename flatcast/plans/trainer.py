@@ -11,13 +11,10 @@ from __future__ import annotations
 import datetime as dt
 import logging
 from dataclasses import dataclass
-from multiprocessing.pool import ThreadPool
 
 from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.util import inheritable_thread_target
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -27,8 +24,8 @@ from flatcast.operators import selection
 from flatcast.operators.categories import category_codes as count_codes
 from flatcast.operators.categories import location_indexer, ranked_codes
 from flatcast.operators.features import feature_assembler, features_as_array
-from flatcast.operators.joins import BROADCAST_ROW_LIMIT, spread
-from flatcast.operators.moments import grouped_moments, solve_ridge
+from flatcast.operators.joins import BROADCAST_ROW_LIMIT
+from flatcast.operators.moments import merged_moments, moment_columns, solve_elastic_net
 from flatcast.operators.regression import (
     GRID,
     WINNER_ELASTIC_NET_PARAM,
@@ -211,7 +208,7 @@ def fit_random_forest(spark: SparkSession, tables: str, as_of: dt.date | str | N
     categories; `maxBins` is raised to cover every code, unseen included.
     """
     fit_rows, held_out = hash_split(_training(spark, tables, as_of), STORED_LISTING_COLUMNS, salt)
-    fit_rows = spread(fit_rows).persist(StorageLevel.MEMORY_AND_DISK)
+    fit_rows = fit_rows.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         prep = Pipeline(stages=[location_indexer(), feature_assembler()]).fit(fit_rows)
         bins = max([32] + [len(labels) + 1 for labels in indexer_of(prep).labelsArray])
@@ -238,58 +235,42 @@ class TuningResult:
     model: PipelineModel
 
 
-def _grid_rmse(models: list, validation: DataFrame) -> list[float | None]:
+def fit_grid(coded: DataFrame) -> list[tuple[float, list[float]]]:
+    """Intercept and coefficients of every grid setting, all solved from one pass over the coded rows."""
+    sums = coded.agg(*moment_columns(FEATURE_COLUMNS, "price")).first().asDict()
+    if not sums["n"]:
+        raise ValueError("no training rows: the window holds no usable listing")
+    return [solve_elastic_net(sums, len(FEATURE_COLUMNS), r, a, i) for r, i, a in GRID]
+
+
+def _grid_rmse(fits: list[tuple[float, list[float]]], validation: DataFrame) -> list[float | None]:
     """Validation RMSE of every fitted setting, in a single aggregation."""
-    x = vector_to_array(F.col("features"))
-    y = F.col("price").cast("double")
-    aggs = []
-    for i, m in enumerate(models):
-        err = linear_prediction(m.intercept, m.coefficients.toArray(), x) - y
-        aggs.append(F.sqrt(F.avg(err * err)).alias(f"r{i}"))
-    row = validation.agg(*aggs).first()
-    return [row[f"r{i}"] for i in range(len(models))]
-
-
-def fit_grid(coded: DataFrame, parallelism: int = 4) -> list:
-    """Fit every grid setting on the same cached rows, `parallelism` fits at a time.
-
-    Each fit is one aggregated pass (Spark ML's normal-equation solver, with
-    OWL-QN on the aggregated statistics for L1 settings), so running them
-    side by side keeps the cluster busy instead of waiting on one small job
-    after another.  Results come back in grid order.
-    """
-    lr = linear_regression()
-    maps = [{lr.regParam: r, lr.fitIntercept: i, lr.elasticNetParam: a} for r, i, a in GRID]
-    fit_one = inheritable_thread_target(coded.sparkSession)(lambda params: lr.fit(coded, params))
-    with ThreadPool(max(1, min(parallelism, len(maps)))) as pool:
-        return pool.map(fit_one, maps)
+    errors = [linear_prediction(b, beta) - F.col("price").cast("double") for b, beta in fits]
+    return list(validation.agg(*[F.sqrt(F.avg(e * e)).alias(f"r{i}") for i, e in enumerate(errors)]).first())
 
 
 def tune(
-    fit_rows: DataFrame, validation_rows: DataFrame, coding_rows: DataFrame, parallelism: int = 4, decimals: int | None = 2
+    fit_rows: DataFrame, validation_rows: DataFrame, all_fit_rows: DataFrame, coding_rows: DataFrame, decimals: int | None = 2
 ) -> TuningResult:
-    """Fit the twelve grid settings on `fit_rows`, score them on `validation_rows`, and pick
-    the lowest RMSE (rounded to `decimals` unless None, ties in grid order); codes come
-    from `coding_rows`."""
+    """Fit the twelve grid settings on `fit_rows`, score them on `validation_rows`, and refit
+    the one with the lowest RMSE (rounded to `decimals` unless None, ties in grid order) on
+    `all_fit_rows`; codes come from `coding_rows`."""
     prep = Pipeline(stages=[location_indexer(), feature_assembler()]).fit(coding_rows)
-    coded_fit = spread(prep.transform(fit_rows).select("features", "price")).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        models = fit_grid(coded_fit, parallelism)
-        rmses = _grid_rmse(models, prep.transform(validation_rows))
-        chosen = best_setting(rmses, decimals)
-        winner = models[chosen]
-        model = PipelineModel(stages=prep.stages + [winner])
-    finally:
-        coded_fit.unpersist()
-    grid = [(r, i, a, rmses[k]) for k, (r, i, a) in enumerate(GRID)]
-    return TuningResult(grid, chosen, model)
+    rmses = _grid_rmse(fit_grid(prep.transform(fit_rows)), prep.transform(validation_rows))
+    chosen = best_setting(rmses, decimals)
+    if chosen < 0:
+        raise ValueError("no validation rows: too few listings to choose a setting")
+    r, i, a = GRID[chosen]
+    winner = linear_regression(r, a, i).fit(prep.transform(all_fit_rows))
+    grid = [(*setting, rmse) for setting, rmse in zip(GRID, rmses)]
+    return TuningResult(grid, chosen, PipelineModel(stages=prep.stages + [winner]))
 
 
 def tune_regression_grid(spark: SparkSession, tables: str, as_of: dt.date | str | None = None, salt: int = SPLIT_SALT) -> DataFrame:
     """Validation RMSE of the twelve settings, with the one to refit marked."""
     rows = _training(spark, tables, as_of)
     fit_rows, validation = hash_split(rows, STORED_LISTING_COLUMNS, salt)
-    result = tune(fit_rows, validation, rows)
+    result = tune(fit_rows, validation, fit_rows, rows)
     schema = T.StructType(
         [
             T.StructField("reg_param", T.DoubleType()),
@@ -317,22 +298,18 @@ def train_price_model(
     80/20 again for validation.  Codes are fitted on the fit rows.  The winner
     is saved with its codes and feature order as one model.
     """
-    rows = spread(_training(spark, tables, as_of)).persist(StorageLevel.MEMORY_AND_DISK)
+    rows = _training(spark, tables, as_of).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         counts = rows.agg(F.count(F.lit(1)).alias("n")).first()["n"]
         if counts == 0:
             raise ValueError("no training rows: the window holds no usable listing")
         fit_rows, held_out = hash_split(rows, STORED_LISTING_COLUMNS, salt)
         tune_rows, validation = hash_split(fit_rows, STORED_LISTING_COLUMNS, validation_salt)
-        result = tune(tune_rows, validation, fit_rows, decimals=None)
+        result = tune(tune_rows, validation, fit_rows, fit_rows, decimals=None)
         r, i, a, _ = result.grid[result.chosen]
-        prep_stages = result.model.stages[:-1]
-        coded = PipelineModel(stages=prep_stages).transform(fit_rows)
-        refit = linear_regression(r, a, i).fit(coded)
-        model = PipelineModel(stages=prep_stages + [refit])
         target = model_path or run_folder(spark, "price-model")
-        write_model(model, target)
-        scored = predict(model, held_out, ["price"])
+        write_model(result.model, target)
+        scored = predict(result.model, held_out, ["price"])
         metrics = error_metrics(scored, count_name="holdout_rows").first()
         fit_count = counts - metrics["holdout_rows"]
     finally:
@@ -374,14 +351,15 @@ def backtest(listings: DataFrame, reg_param: float = 0.1, days: int = selection.
     The Sundays run from the table's first load date + 28 days to its last
     load date - 7 days.
 
-    Each usable row is tagged with the Sundays whose window holds it (about
-    five) and the Sunday whose test week holds it (one).  Codes, normal-
-    equation sums and test metrics are then grouped by Sunday, so the whole
-    backtest is four passes over the table however many weeks there are.
-    Only one row of sums per week reaches the driver.
+    Usable rows are first summed up by load date, city and street.  Those sums,
+    not the rows, are copied to each Sunday whose window holds them (about
+    five), and give that Sunday's codes and regression.  A second pass codes
+    and prices each row in the one test week that holds it.  So the table is
+    read as often for many weeks as for one, and only one row of sums per week
+    reaches the driver.
     """
     spark = listings.sparkSession
-    rows = spread(selection.usable(listings).select(*STORED_LISTING_COLUMNS))
+    rows = selection.usable(listings).select(*STORED_LISTING_COLUMNS)
     bounds = listings.agg(F.min("created_at").alias("lo"), F.max("created_at").alias("hi")).first()
     schema = "as_of date, fit_rows bigint, test_rows bigint, rmse double, mae double, r2 double"
     sundays = weekly_as_of_dates(bounds["lo"], bounds["hi"], days) if bounds["lo"] is not None else []
@@ -393,7 +371,15 @@ def backtest(listings: DataFrame, reg_param: float = 0.1, days: int = selection.
         F.sequence(F.next_day(F.date_sub(d, 1), "Sun"), F.date_add(d, days), F.expr("INTERVAL 7 DAYS")),
         lambda s: (s >= first) & (s <= last),
     )
-    fit = rows.withColumn("as_of", F.explode(fit_weeks))
+    counted = [c for c in FEATURE_COLUMNS if c in rows.columns]
+    fit = (
+        rows.groupBy("created_at", *LOCATION_COLUMNS)
+        .agg(*moment_columns(counted, "price"))
+        .withColumn("as_of", F.explode(fit_weeks))
+        .groupBy("as_of", *LOCATION_COLUMNS)
+        .agg(*merged_moments(len(counted)))
+        .persist(StorageLevel.MEMORY_AND_DISK)
+    )
     test = rows.withColumn("as_of", F.next_day(F.date_sub(d, 8), "Sun")).where(F.col("as_of").between(first, last))
 
     # One code table for all weeks: (as_of, column, label, code); its size is
@@ -408,7 +394,9 @@ def backtest(listings: DataFrame, reg_param: float = 0.1, days: int = selection.
         label_totals = codes.groupBy("column", "as_of").agg(F.count(F.lit(1)).alias("labels")).collect()
         small = sum(r["labels"] for r in label_totals) <= BROADCAST_ROW_LIMIT
         unseen = {
-            c: F.create_map(*[x for r in label_totals if r["column"] == c for x in (F.lit(r["as_of"]), F.lit(r["labels"]))])
+            c: F.create_map(*[x for r in label_totals if r["column"] == c for x in (F.lit(r["as_of"]), F.lit(r["labels"]))]).cast(
+                "map<date,bigint>"
+            )
             for c in LOCATION_COLUMNS
         }
 
@@ -423,29 +411,30 @@ def backtest(listings: DataFrame, reg_param: float = 0.1, days: int = selection.
                 )
             return out
 
-        sums = grouped_moments(coded(fit, "inner"), "as_of", FEATURE_COLUMNS, "price").collect()
+        codes_of_features = FEATURE_COLUMNS[len(counted) :]
+        sums = coded(fit, "inner").groupBy("as_of").agg(*merged_moments(len(counted), codes_of_features)).collect()
         k = len(FEATURE_COLUMNS)
         coef_rows = []
         for m in sums:
-            b, beta = solve_ridge(m.asDict(), k, reg_param)
+            b, beta = solve_elastic_net(m.asDict(), k, reg_param)
             coef_rows.append((m["as_of"], m["n"], b, *beta))
         coef_schema = "as_of date, fit_rows bigint, b double, " + ", ".join(f"w{j} double" for j in range(k))
         coefs = F.broadcast(spark.createDataFrame(coef_rows, coef_schema))
         pred = F.col("b")
         for j, c in enumerate(FEATURE_COLUMNS):
             pred = pred + F.col(f"w{j}") * F.col(c).cast("double")
-        scored = coded(test, "left").join(coefs, ["as_of"]).withColumn("prediction", pred)
+        scored = coded(test, "left").join(coefs, ["as_of"], "left").withColumn("prediction", pred)
         metrics = error_metrics_by(scored, "as_of").collect()
     finally:
         codes.unpersist()
+        fit.unpersist()
     by_week = {m["as_of"]: m for m in metrics}
+    fitted = {as_of: n for as_of, n, *_ in coef_rows}
     out = []
-    for as_of, n, *_ in sorted(coef_rows, key=lambda r: r[0]):
-        m = by_week.get(as_of)
-        out.append((as_of, n, m["test_rows"] if m else 0, m["rmse"] if m else None, m["mae"] if m else None, m["r2"] if m else None))
-    fitted = {r[0] for r in out}
-    out += [(s, 0, 0, None, None, None) for s in sundays if s not in fitted]
-    return spark.createDataFrame(sorted(out, key=lambda r: r[0]), schema)
+    for sunday in sundays:
+        m = by_week.get(sunday)
+        out.append((sunday, fitted.get(sunday, 0), *((m["test_rows"], m["rmse"], m["mae"], m["r2"]) if m else (0, None, None, None))))
+    return spark.createDataFrame(out, schema)
 
 
 def error_metrics_by(scored: DataFrame, group: str) -> DataFrame:
@@ -461,12 +450,13 @@ def error_metrics_by(scored: DataFrame, group: str) -> DataFrame:
 
 
 def label_counts_by(rows: DataFrame, group: str) -> DataFrame:
-    """(group, column, label, rows) counts of the location columns within each group."""
+    """(group, column, label, rows) within each group, from rows that stand for `n` listings each."""
     stacked = rows.select(
         group,
+        "n",
         F.explode(F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).alias("label")) for c in LOCATION_COLUMNS])).alias("s"),
-    ).select(group, "s.column", "s.label")
-    return stacked.where(F.col("label").isNotNull()).groupBy(group, "column", "label").agg(F.count(F.lit(1)).alias("rows"))
+    ).select(group, "n", "s.column", "s.label")
+    return stacked.where(F.col("label").isNotNull()).groupBy(group, "column", "label").agg(F.sum("n").alias("rows"))
 
 
 def backtest_weekly_models(spark: SparkSession, tables: str) -> DataFrame:

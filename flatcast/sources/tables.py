@@ -8,7 +8,8 @@ read in parallel ranges of a column and append with one transaction per task.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
+from functools import reduce
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -52,6 +53,26 @@ def read_parquet_table(spark: SparkSession, path: str, schema: T.StructType) ->
         raise
 
 
+def read_in_date_ranges(rows: DataFrame, column: str = "created_at", ranges: int = 8) -> DataFrame:
+    """The same rows, read as up to `ranges` spans of `column` side by side.
+
+    Each span is a filter that reaches the scan, so a table stored by date
+    reads every folder once.  Rows without a date come with the first span.
+    """
+    ends = rows.agg(F.min(column).alias("lo"), F.max(column).alias("hi")).first()
+    if ends["lo"] is None:
+        return rows
+    days = (ends["hi"] - ends["lo"]).days + 1
+    starts = sorted({ends["lo"] + dt.timedelta(days=days * i // ranges) for i in range(1, ranges)} - {ends["lo"]})
+    date = F.col(column)
+    if not starts:
+        return rows
+    spans = [date.isNull() | (date < F.lit(starts[0]))]
+    spans += [(date >= F.lit(a)) & (date < F.lit(b)) for a, b in zip(starts, starts[1:])]
+    spans += [date >= F.lit(starts[-1])]
+    return reduce(DataFrame.unionAll, [rows.where(span) for span in spans])
+
+
 def row_count(rows: DataFrame) -> DataFrame:
     """One row: row_count and is_empty, for write reports and empty-input checks."""
     return rows.agg(F.count(F.lit(1)).alias("row_count")).withColumn("is_empty", F.col("row_count") == 0)

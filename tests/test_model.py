@@ -1,8 +1,11 @@
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from flatcast.operators.moments import grouped_moments, solve_ridge
+from flatcast.operators.moments import moment_columns, solve_elastic_net
+from flatcast.plans import trainer
 from flatcast.plans.model import answerable, fit_price_model, load_model, predict, regressor_of, save_model
+from flatcast.schemas import FEATURE_COLUMNS
 
 # A hand-checkable market: price = 1,000,000 + 50,000 floor + 1,000,000 rooms
 # + 200,000 city code + 10,000 street code, with codes A=0, B=1, C=2 and x=0, y=1.
@@ -83,17 +86,22 @@ def objective(x, y, b, beta, reg, alpha):
     return resid @ resid / (2 * n) + reg * (alpha * np.sum(sx * np.abs(beta)) + (1 - alpha) / (2 * sy) * np.sum(sx**2 * beta**2))
 
 
-def coordinate_descent(x, y, reg, alpha, steps=20000):
+def coordinate_descent(x, y, reg, alpha, fit_intercept=True, steps=20000):
     mx, my, sx, sy = x.mean(0), y.mean(), x.std(0), y.std()
+    if not fit_intercept:
+        mx, my = np.zeros_like(mx), 0.0
     z, t = (x - mx) / sx, (y - my) / sy
     n, k = z.shape
     g, r = z.T @ z / n, z.T @ t / n
     lam = reg / sy
     w = np.zeros(k)
     for _ in range(steps):
+        before = w.copy()
         for j in range(k):
             rho = r[j] - g[j] @ w + g[j, j] * w[j]
             w[j] = np.sign(rho) * max(abs(rho) - lam * alpha, 0.0) / (g[j, j] + lam * (1 - alpha))
+        if np.array_equal(before, w):
+            break
     beta = w * sy / sx
     return my - mx @ beta, beta
 
@@ -121,16 +129,15 @@ def test_elastic_net_reaches_the_objective_minimum(spark, alpha):
     b, beta = coordinate_descent(x, y, reg, alpha)
     best = objective(x, y, b, beta, reg, alpha)
     assert spark_obj <= best * (1 + 1e-6)
-    assert list(lr.coefficients) == pytest.approx(list(beta), rel=1e-3, abs=1.0)
+    assert list(lr.coefficients) == pytest.approx(list(beta), rel=1e-5, abs=1e-2)
 
 
 def test_moments_ridge_matches_spark(spark):
     rows = synthetic_market(seed=3)
     frame = spark.createDataFrame(rows, SCHEMA)
     model = fit_price_model(frame, reg_param=0.1)
-    coded = model.stages[0].transform(frame).selectExpr("1 AS g", "floor", "rooms", "city_index", "street_index", "price")
-    m = grouped_moments(coded, "g", ["floor", "rooms", "city_index", "street_index"], "price").first().asDict()
-    b, beta = solve_ridge(m, 4, 0.1)
+    m = model.stages[0].transform(frame).agg(*moment_columns(FEATURE_COLUMNS, "price")).first().asDict()
+    b, beta = solve_elastic_net(m, 4, 0.1)
     lr = regressor_of(model)
     assert beta == pytest.approx(list(lr.coefficients), rel=1e-7)
     assert b == pytest.approx(lr.intercept, rel=1e-7)
@@ -141,11 +148,39 @@ def test_constant_feature_gets_zero(spark):
     model = fit_price_model(spark.createDataFrame(rows, SCHEMA), reg_param=0.1)
     assert regressor_of(model).coefficients[3] == 0.0
     frame = spark.createDataFrame(rows, SCHEMA)
-    coded = model.stages[0].transform(frame).selectExpr("1 AS g", "floor", "rooms", "city_index", "street_index", "price")
-    m = grouped_moments(coded, "g", ["floor", "rooms", "city_index", "street_index"], "price").first().asDict()
-    assert solve_ridge(m, 4, 0.1)[1][3] == 0.0
+    m = model.stages[0].transform(frame).agg(*moment_columns(FEATURE_COLUMNS, "price")).first().asDict()
+    assert solve_elastic_net(m, 4, 0.1)[1][3] == 0.0
 
 
 def test_no_training_rows_is_an_error(spark):
     with pytest.raises(ValueError):
         fit_price_model(spark.createDataFrame([], SCHEMA))
+
+
+@pytest.mark.parametrize("fit_intercept", [True, False])
+@pytest.mark.parametrize("reg, alpha", [(0.1, 0.0), (0.1, 0.3), (200_000.0, 0.3), (200_000.0, 1.0)])
+def test_settings_solved_from_sums_reach_the_minimum(spark, fit_intercept, reg, alpha):
+    rows = synthetic_market(seed=13, n=800)
+    frame = spark.createDataFrame(rows, SCHEMA)
+    model = fit_price_model(frame)
+    m = model.stages[0].transform(frame).agg(*moment_columns(FEATURE_COLUMNS, "price")).first().asDict()
+    b, beta = solve_elastic_net(m, 4, reg, alpha, fit_intercept)
+    want_b, want = coordinate_descent(*coded_arrays(rows, model), reg, alpha, fit_intercept)
+    assert beta == pytest.approx(list(want), rel=1e-7, abs=1e-5)
+    assert b == pytest.approx(want_b, rel=1e-7, abs=1e-5)
+
+
+def test_tuning_picks_what_independent_fits_pick(spark, tables):
+    codes = {(r["column"], r["label"]): r["code"] for r in trainer.category_codes(spark, tables).collect()}
+    sides = {"train": [], "test": []}
+    for r in trainer.hash_train_test_split(spark, tables).where(F.col("price").isNotNull()).collect():
+        sides[r["side"]].append([r["floor"], r["rooms"], codes["city", r["city"]], codes["street", r["street"]], r["price"]])
+    fit, held = (np.array(sides[s], dtype=float) for s in ("train", "test"))
+    grid = trainer.tune_regression_grid(spark, tables).collect()
+    want = []
+    for r in grid:
+        b, beta = coordinate_descent(fit[:, :4], fit[:, 4], r["reg_param"], r["elastic_net_param"], r["fit_intercept"])
+        want.append(float(np.sqrt(np.mean((held[:, 4] - b - held[:, :4] @ beta) ** 2))))
+    assert [r["validation_rmse"] for r in grid] == pytest.approx(want, abs=1e-4)
+    rounded = [round(v, 2) for v in want]
+    assert [r["chosen"] for r in grid].index(True) == rounded.index(min(rounded))

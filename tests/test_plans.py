@@ -3,7 +3,7 @@
 import datetime as dt
 
 from flatcast.operators.selection import training_rows
-from flatcast.plans import loader, scorer
+from flatcast.plans import loader, scorer, trainer
 from flatcast.plans.model import fit_price_model, predict
 from flatcast.sources.tables import LISTINGS_TABLE, read_table
 
@@ -35,9 +35,21 @@ def test_decoding_and_scoring_stay_in_the_jvm_without_shuffle(spark, tables):
     assert "Exchange" not in decoded and "Python" not in decoded
 
 
-def test_projection_prunes_columns(spark, tables):
-    text = plan(loader.count_stored_listings(spark, tables))
-    assert "ReadSchema: struct<>" in text or "ReadSchema: struct<city" not in text
+def test_counting_reads_no_column(spark, tables):
+    assert "ReadSchema: struct<>" in plan(loader.count_stored_listings(spark, tables))
+
+
+def test_window_summary_reads_only_the_window(spark, tables):
+    assert "GreaterThanOrEqual(created_at" in plan(trainer.training_window_summary(spark, tables))
+
+
+def test_a_table_read_in_ranges_is_whole(spark, tables):
+    whole = read_table(spark, tables, LISTINGS_TABLE)
+    for ranges in (1, 3, 8):
+        read = loader.read_listings_table(spark, tables, ranges)
+        assert read.count() == whole.count()
+        assert read.exceptAll(whole.select(*read.columns)).isEmpty()
+    assert plan(loader.read_listings_table(spark, tables, 3)).count("Scan parquet") == 3
 
 
 def test_each_message_is_parsed_once_even_under_filters(spark, tables):

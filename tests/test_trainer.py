@@ -76,3 +76,16 @@ def test_stream_and_batch_scoring_agree(spark, tables):
     assert batch == direct
     fanned = sorted((tuple(r) for r in streams.score_requests_stream(spark, tables).collect()), key=repr)
     assert fanned == sorted(((r[2], r[3]) for r in batch), key=repr)
+
+
+def test_a_week_without_fit_rows_still_counts_its_test_rows(spark):
+    day = dt.date(2024, 3, 1)
+    late = [("A", "x", 1, r, 100 * r, day + dt.timedelta(days=30)) for r in range(1, 6)]
+    bounds = [(None, None, 1, 1, 1, day - dt.timedelta(days=60)), (None, None, 1, 1, 1, day + dt.timedelta(days=40))]
+    frame = spark.createDataFrame(late + bounds, "city string, street string, floor int, rooms int, price long, created_at date")
+    got = {r["as_of"]: r for r in trainer.backtest(frame).collect()}
+    only_tested = got[dt.date(2024, 3, 24)]
+    assert (only_tested["fit_rows"], only_tested["test_rows"], only_tested["rmse"]) == (0, 5, None)
+    assert sum(r["test_rows"] for r in got.values()) == 5
+    nothing = trainer.backtest(frame.where("city IS NULL")).collect()
+    assert nothing and all((r["fit_rows"], r["test_rows"]) == (0, 0) for r in nothing)
