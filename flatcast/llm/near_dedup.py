@@ -11,8 +11,9 @@ distance 15 meet under an equal key.  At the default similarity a pair
 beyond that distance still misses every key less than once in 100,000 times.
 
 Equal word sequences are reduced to one before, and documents that share a key
-are only linked to the key's smallest member, so a group of n copies costs n
-links and not n squared.  These links gather families, whose members are then
+are linked to the key's smallest member, so a group of n copies costs n links
+and not n squared.  Members far from the smallest, which may only quote the same
+passage, are compared with the others of their key.  These links gather families, whose members are then
 compared by their whole shingle sets, in blocks of bounded size; only links that
 join two components leave a block.
 """
@@ -38,6 +39,8 @@ VALUES = CHUNKS * CHUNK_VALUES
 FAMILY_DISTANCE = VALUES // 2
 # Documents and bytes of text that one block of a family holds, about.
 BLOCK_DOCUMENTS, BLOCK_BYTES = 500, 2_000_000
+# Members of one key that meet in one task, about.
+KEY_MEMBERS = 2_000
 
 _RANDOM = np.random.default_rng(20)
 _MULTIPLIERS = _RANDOM.integers(0, 2**63, VALUES, np.uint64) * np.uint64(2) + np.uint64(1)
@@ -145,15 +148,53 @@ def _distance(left: Column, right: Column) -> Column:
     return sum(differ[1:], differ[0])
 
 
+def _links_of_others(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Links from the rows that ask to all rows of their group with a near signature, directly or through others."""
+    rows = [row for batch in batches for row in zip(*(batch.column(c).to_pylist() for c in ("id", "signature", "asks")), strict=True)]
+    ids = [row[0] for row in rows]
+    # One row for each place of the signature.
+    places = np.frombuffer(b"".join(row[1] for row in rows), "<u2").reshape(-1, VALUES).T.copy()
+    group, found = np.arange(len(rows)), []
+    for k in np.flatnonzero([row[2] for row in rows]):
+        near = np.flatnonzero((places != places[:, k : k + 1]).sum(axis=0) <= FAMILY_DISTANCE)
+        met, at = np.unique(group[near], return_index=True)
+        if len(met) > 1:
+            found += [(ids[k], ids[other]) for other in near[at] if group[other] != group[k]]
+            group[np.isin(group, met)] = met[0]
+    yield pa.record_batch([pa.array([x[k] for x in found], pa.int64()) for k in (0, 1)], ["a", "b"])
+
+
 def candidate_links(signed: DataFrame) -> DataFrame:
-    """Links `a`, `b` from each key's smallest member to its others; `signed` has `id` and `signature`."""
+    """Links `a`, `b` that connect all documents with a common key and near signatures; `signed` has `id` and `signature`.
+
+    A key's smallest member is linked to those near it, which settles most keys.  Where it has others, such as documents
+    that only quote the same passage, these are compared with all members of the key but the smallest.
+    """
     entries = signed.select("id", F.explode(_keys(F.col("signature"))).alias("key"))
     firsts = entries.groupBy("key").agg(F.min("id").alias("a"), F.max("id").alias("_last")).where("a < _last").drop("_last")
-    links = entries.join(firsts, "key").where("a < id").select("a", F.col("id").alias("b")).distinct()
+    met = entries.join(firsts, "key").where("a < id").groupBy("a", F.col("id").alias("b")).agg(F.collect_set("key").alias("keys"))
     left = signed.select(F.col("id").alias("a"), F.col("signature").alias("_left"))
-    right = signed.select(F.col("id").alias("b"), F.col("signature").alias("_right"))
-    near = _distance(F.col("_left"), F.col("_right")) <= FAMILY_DISTANCE
-    return links.join(left, "a").join(right, "b").where(near).select("a", "b")
+    right = signed.select(F.col("id").alias("b"), "signature")
+    near = _distance(F.col("_left"), F.col("signature")) <= FAMILY_DISTANCE
+    met = met.join(left, "a").join(right, "b").select("a", "b", "keys", "signature", near.alias("near")).checkpoint()
+
+    members = met.select(F.explode("keys").alias("key"), F.col("b").alias("id"), "signature", (~F.col("near")).alias("asks"))
+    blocks = lambda count: F.ceil(count / KEY_MEMBERS)
+    sizes = (
+        members.groupBy("key")
+        .agg(F.count_if("asks").alias("_asking"), F.count("*").alias("_all"))
+        .where("_asking > 0 and _all > 1")
+        .select("key", blocks(F.col("_asking")).alias("_asking"), blocks(F.col("_all")).alias("_all"))
+        .checkpoint()
+    )
+    open_rows = members.join(broadcast_if_small(sizes), "key")
+    # Every block of those that ask meets every block of all.
+    block = lambda count: F.pmod(F.xxhash64("id"), F.col(count))
+    each = lambda count: F.explode(F.sequence(F.lit(0).cast("long"), F.col(count) - 1))
+    asking = open_rows.where("asks").select("key", block("_asking").alias("_a"), each("_all").alias("_b"), "id", "signature", "asks")
+    asked = open_rows.select("key", each("_asking").alias("_a"), block("_all").alias("_b"), "id", "signature", F.lit(False).alias("asks"))
+    others = asking.unionByName(asked).groupBy("key", "_a", "_b").applyInArrow(_links_of_others, "a long, b long")
+    return met.where("near").select("a", "b").unionByName(others.where("a <> b"))
 
 
 def _joining_links(batches: Iterator[pa.RecordBatch], width: int, percent: int) -> Iterator[tuple[int, int]]:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from flatcast.llm import queries
 from flatcast.llm.components import connected_components
-from flatcast.llm.near_dedup import near_duplicates, shingle_set
+from flatcast.llm.near_dedup import CHUNK_VALUES, CHUNKS, candidate_links, near_duplicates, shingle_set
 from flatcast.llm.pseudonyms import permute, with_pseudonyms
 from flatcast.llm.sentencepiece_codec import PieceCodec
 from flatcast.llm.token_files import WaveletMatrix
@@ -96,6 +96,24 @@ def test_large_family_is_compared_across_blocks(spark, monkeypatch):
     assert {k: (v["n_shingles"], v["component_id"]) for k, v in got.items()} == linked_groups(texts, 3, 85)
 
 
+def test_near_signatures_are_linked_whatever_else_shares_their_key(spark, monkeypatch):
+    monkeypatch.setattr("flatcast.llm.near_dedup.KEY_MEMBERS", 2)
+
+    def signature(*values):
+        """Equal to all others in the first chunk; every other chunk begins with `values` and goes on with zeros."""
+        rows = np.zeros((CHUNKS, CHUNK_VALUES), "<u2")
+        rows[1:, : len(values)] = values
+        return bytearray(rows.tobytes())
+
+    # 10 and 11 are near each other, and 20 to 22 are a chain whose ends are far apart; only the first chunk gives common keys.
+    rows = [(k, signature(*[100 + k] * CHUNK_VALUES)) for k in (1, 2, 3, 4)]
+    pair = [(10, signature(10, *[50] * (CHUNK_VALUES - 1))), (11, signature(50, 11, *[50] * (CHUNK_VALUES - 2)))]
+    chain = [(20, signature()), (21, signature(7, 7)), (22, signature(7, 7, 7, 7))]
+    for found, near in ((rows + pair + chain, {(10, 11), (20, 21), (21, 22)}), (chain, {(20, 21), (21, 22)})):
+        links = candidate_links(spark.createDataFrame(found, "id long, signature binary")).collect()
+        assert {tuple(sorted(link)) for link in links} == near
+
+
 def test_components_of_a_path_and_a_star(spark):
     links = [(k, k + 1) for k in range(40)] + [(100, k) for k in range(101, 130)] + [(200, 200)]
     found = {r["node"]: r["component"] for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
