@@ -1,14 +1,14 @@
 """Find near copies among documents: MinHash signatures joined by Hamming distance.
 
-A document is its set of word shingles, and its signature is 48 MinHash values
+A document is its set of word shingles, and its signature is 50 MinHash values
 of 16 bits.  Two signatures differ in about as many places as their sets differ
 in share, so near copies are pairs within a Hamming distance.  Such pairs are
-found through several indexes at once: a signature is cut into 8 chunks of 6
-values, and of two signatures that differ in at most 15 places, some chunk
+found through several indexes at once: a signature is cut into 10 chunks of 5
+values, and of two signatures that differ in at most 19 places, some chunk
 differs in at most one (the pigeonhole principle).  Every chunk is therefore
 entered with each of its values left out in turn, and all pairs within
-distance 15 meet under an equal key.  At the default similarity a pair
-beyond that distance still misses every key less than once in 100,000 times.
+distance 19 meet under an equal key.  A pair whose sets share 80 % misses every
+key, for being beyond that distance, less than once in 100,000 times.
 
 Equal word sequences are reduced to one before, and documents that share a key
 are linked to the key's smallest member, so a group of n copies costs n links
@@ -33,7 +33,7 @@ from flatcast.llm.text import without_ids
 from flatcast.operators.joins import broadcast_if_small
 from flatcast.session import shared_folder
 
-CHUNKS, CHUNK_VALUES = 8, 6
+CHUNKS, CHUNK_VALUES = 10, 5
 VALUES = CHUNKS * CHUNK_VALUES
 # Links between families need signatures that agree in half their places, far below any near copy.
 FAMILY_DISTANCE = VALUES // 2

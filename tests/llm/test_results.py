@@ -114,6 +114,12 @@ def test_near_signatures_are_linked_whatever_else_shares_their_key(spark, monkey
         assert {tuple(sorted(link)) for link in links} == near
 
 
+def test_pairs_at_the_default_similarity_rarely_miss_every_key():
+    same = 0.8
+    met = same**CHUNK_VALUES + CHUNK_VALUES * (1 - same) * same ** (CHUNK_VALUES - 1)
+    assert (1 - met) ** CHUNKS < 1e-5
+
+
 def test_components_of_a_path_and_a_star(spark):
     links = [(k, k + 1) for k in range(40)] + [(100, k) for k in range(101, 130)] + [(200, 200)]
     found = {r["node"]: r["component"] for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
