@@ -27,9 +27,13 @@ _EDGE, _END = r"(?<![\p{L}\p{N}_@+]|\p{N}[.-])", r"(?![\p{L}\p{N}_@]|[.-]\p{N})"
 EMAIL = r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+"
 DATE = r"(?:\d{4}-\d{2}-\d{2}|\d{2}[./]\d{2}[./]\d{4})"
 ADDRESS = r"\d{1,3}(?:\.\d{1,3}){3}"
-PHONE = r"(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[ .-]\d{4}|\+\d{1,3}(?:[ .-]?\d{2,4}){2,5}|\d{3}-\d{2}-\d{4}"
+# Groups of one digit count in numbers of seven digits or more, but not at the end, where another number may follow.
+INTERNATIONAL = r"\+(?=\d(?:[ .-]?\d){6})\d{1,3}(?:[ .-]?\d{1,4}){1,4}[ .-]?\d{2,4}|\+\d{1,3}(?:[ .-]?\d{2,4}){2,5}"
+PHONE = rf"(?:\+\d{{1,3}}[ .-]?)?(?:\(\d{{3}}\) ?|\d{{3}}[.-])\d{{3}}[ .-]\d{{4}}|{INTERNATIONAL}|\d{{3}}-\d{{2}}-\d{{4}}"
 CARD = r"\d(?:[ -]?\d){12,18}"
 ANY_VALUE = f"{EMAIL}|{_EDGE}(?:{DATE}|{ADDRESS}|{PHONE}|{CARD}){_END}"
+# Every text with a value has one of these, which are quicker to look for.
+SUSPECT = r"@|\d{3}|\d\.\d|\+\d|\d(?:[ -]?\d){12}"
 
 
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -170,9 +174,7 @@ def with_pseudonyms(docs: DataFrame, key: str, id_col: str = "doc_id", text_col:
     the pseudonyms, so it belongs in a secret store.
     """
     text = F.col(text_col)
-    # Few texts hold any value, and a plain look for one of these characters is quick.
-    suspect = text.rlike(r"@|\d{3}|\d\.\d")
-    found = F.when(suspect, F.regexp_extract_all(text, F.lit(ANY_VALUE), F.lit(0)))
+    found = F.when(text.rlike(SUSPECT), F.regexp_extract_all(text, F.lit(ANY_VALUE), F.lit(0)))
     spoken = docs.select(F.col(id_col), text.alias("text"), found.alias("_found"))
     spoken = spoken.withColumn(
         "_new", F.transform("_found", lambda v: _let(pseudonym(v, key), lambda p: F.struct(v.alias("old"), p.alias("new"))))

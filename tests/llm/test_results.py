@@ -227,6 +227,16 @@ def test_pseudonyms_keep_format_and_links(spark):
     assert by_id(with_pseudonyms(frame, "other"))[1]["text"] != new
 
 
+def test_phone_numbers_in_short_groups(spark):
+    # Made-up phone numbers for the test.
+    numbers = ["+45 12 34 56 78", "+47 22 12 34 56", "+33 6 12 34 56 78"]
+    rows = [(k, f"call {n} now") for k, n in enumerate(numbers)] + [(k + 10, f"call {n} now, room 123") for k, n in enumerate(numbers)]
+    got = by_id(with_pseudonyms(spark.createDataFrame(rows, "doc_id long, text string"), "key"))
+    for k, number in enumerate(numbers):
+        assert got[k]["n_replaced"] == 1 and number not in got[k]["text"]
+        assert got[k + 10]["text"] == got[k]["text"] + ", room 123"
+
+
 def test_permutation_is_one_to_one(spark):
     values = F.array((F.col("id") % 17).cast("int"), (F.col("id") / 17).cast("int"))
     moved = spark.range(17 * 43).select(permute(values, F.array(F.lit(17), F.lit(43)), "key", "test").alias("v"))
