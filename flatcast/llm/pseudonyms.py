@@ -125,6 +125,31 @@ def _card(value: Column, key: str) -> Column:
     return F.when(valid, _let(permute_characters(body, key, "card"), lambda b: F.concat(b, _check_digit(b))))
 
 
+def _card_among_numbers(value: Column, key: str) -> Column:
+    """`value` with its longest valid card number replaced, which may have other numbers before or after it."""
+
+    def runs(parts: Column) -> Column:
+        joined = lambda first, count: F.array_join(F.slice(parts, first, count), "")
+        size = F.size(parts)
+        run = lambda first, last: F.struct(
+            joined(F.lit(1), first - 1).alias("before"),
+            joined(first, last - first + 1).alias("card"),
+            joined(last + 1, size).alias("after"),
+        )
+        return F.flatten(
+            F.transform(F.sequence(F.lit(1), size), lambda first: F.transform(F.sequence(first, size), lambda last: run(first, last)))
+        )
+
+    digits = lambda run: F.regexp_replace(run["card"], r"\D", "")
+    valid = lambda run: (F.length(digits(run)) >= 13) & F.call_function("luhn_check", digits(run))
+    longest = lambda found: F.aggregate(
+        found, F.get(found, F.lit(0)), lambda best, run: F.when(F.length(digits(run)) > F.length(digits(best)), run).otherwise(best)
+    )
+    # Separators stay with the number after them.
+    found = F.filter(_let(F.split(value, "(?=[ -])"), runs), valid)
+    return _let(_let(found, longest), lambda run: F.concat(run["before"], _card(run["card"], key), run["after"]))
+
+
 def _address(value: Column, key: str) -> Column:
     octets = F.transform(F.split(value, r"\."), lambda o: o.cast("int"))
     halves = F.flatten(F.transform(octets, lambda o: F.array(F.floor(o / 16).cast("int"), o % 16)))
@@ -162,7 +187,7 @@ def pseudonym(value: Column, key: str) -> Column:
         .when(value.rlike(r"^\d{2}\.\d{2}\.\d{4}$"), _date(value, "dd.MM.yyyy", key))
         .when(value.rlike(f"^{ADDRESS}$"), _address(value, key))
         .when(value.rlike(f"^(?:{PHONE})$"), F.concat(country, permute_characters(number, key, "phone")))
-        .otherwise(_card(value, key))
+        .otherwise(_card_among_numbers(value, key))
     )
 
 

@@ -237,6 +237,16 @@ def test_phone_numbers_in_short_groups(spark):
         assert got[k + 10]["text"] == got[k]["text"] + ", room 123"
 
 
+def test_cards_beside_other_numbers(spark):
+    # Made-up texts around a card number for tests.
+    texts = ["4111 1111 1111 1111", "4111 1111 1111 1111 12/27", "4111111111111111 123", "2 4111111111111111"]
+    got = by_id(with_pseudonyms(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), "key"))
+    card = got[0]["text"]
+    plain = card.replace(" ", "")
+    assert plain != "4111111111111111"
+    assert [got[k]["text"] for k in (1, 2, 3)] == [f"{card} 12/27", f"{plain} 123", f"2 {plain}"]
+
+
 def test_permutation_is_one_to_one(spark):
     values = F.array((F.col("id") % 17).cast("int"), (F.col("id") / 17).cast("int"))
     moved = spark.range(17 * 43).select(permute(values, F.array(F.lit(17), F.lit(43)), "key", "test").alias("v"))
