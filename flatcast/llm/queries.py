@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 
 from flatcast.llm.exact_dedup import text_copies
 from flatcast.llm.language_id import identify_languages
+from flatcast.llm.lexical_search import search_documents
+from flatcast.llm.merge_codec import encode_and_decode
 from flatcast.llm.mixing import mix_sizes
 from flatcast.llm.near_dedup import near_duplicates
 from flatcast.llm.pseudonyms import with_pseudonyms
@@ -22,6 +24,7 @@ from flatcast.llm.sentencepiece_codec import encode_documents
 from flatcast.llm.token_counts import token_counts
 from flatcast.llm.token_files import read_token_files, write_token_files
 from flatcast.llm.url_filter import HostRule, judge_urls
+from flatcast.llm.whitening import whiten
 from flatcast.session import run_folder
 
 HOST_RULES = (
@@ -96,3 +99,24 @@ def identify_document_languages(spark: SparkSession, tables: str) -> DataFrame:
 def hide_personal_values(spark: SparkSession, tables: str, key: str = EXAMPLE_KEY) -> DataFrame:
     """All documents with mail addresses, phone and card numbers, IP addresses and dates under pseudonyms."""
     return with_pseudonyms(_documents(spark, tables), key)
+
+
+def whiten_embeddings(spark: SparkSession, tables: str) -> DataFrame:
+    """All embeddings along their four main components, each with variance 1."""
+    return whiten(spark.read.parquet(f"{tables}/embeddings.parquet"), components=4)
+
+
+def encode_merged_tokens(spark: SparkSession, tables: str, tokenizers: str | None = None) -> DataFrame:
+    """Digests of each document's token ids and of the bytes they decode to."""
+    encoded = encode_and_decode(_documents(spark, tables), tokenizer_path("byte_bpe_50k.tiktoken", tokenizers))
+    return encoded.select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def search_benchmark_items(spark: SparkSession, tables: str) -> DataFrame:
+    """The 50 documents that share most with each benchmark item."""
+    return search_documents(_documents(spark, tables), spark.read.parquet(f"{tables}/benchmark.parquet"), top=50)
