@@ -26,33 +26,39 @@ from flatcast.llm.token_counts import Encoder
 
 # Letters, digits and other signs each with a space before them, English endings, and white space.
 WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-# Characters of distinct words remembered between stretches, and tokens decoded by one query.
-WORD_CACHE_CHARS = 4_000_000
+# Characters of distinct words, and of the longer parts made of them, remembered between stretches.
+WORD_CACHE_CHARS = 7_000_000
+PART_CACHE_CHARS = 2_000_000
+# Rows of a batch worked on at once, and tokens decoded by one query.
+SLICE_ROWS = 1_000
 DECODED_TOKENS = 1_000_000
 
 # One round contracts every place where a word's lowest pair occurs, but for the
 # second of two that overlap.  That equals one place at a time, unless the new token
 # can merge again at a lower rank (`alone`); then only the leftmost place is taken.
+# Windows without an order go by the order of rows, which DuckDB keeps in one thread.
 MERGE_SQL = """
 WITH RECURSIVE rounds(word, pos, token, round) AS (
     SELECT word, pos, token, 0 FROM symbols
     UNION ALL (
         WITH neighbours AS (
-            SELECT *, CASE WHEN lead(word) OVER following = word THEN lead(token) OVER following END AS next_token
-            FROM rounds WINDOW following AS (ORDER BY pos)
+            SELECT *, CASE WHEN lead(word) OVER () = word THEN lead(token) OVER () END AS next_token FROM rounds
         ), pairs AS (
             SELECT n.*, m.merged, m.alone
             FROM neighbours n LEFT JOIN merges m ON m.first = n.token AND m.second = n.next_token
         ), lowest AS (
             SELECT word, min(merged * 4294967296 + pos) AS least FROM pairs WHERE merged IS NOT NULL GROUP BY word
         ), marked AS (
-            SELECT word, pos, token, round, least >> 32 AS merged, row_number() OVER (ORDER BY pos) AS place,
+            SELECT word, pos, token, round, least >> 32 AS merged,
                    coalesce(merged = least >> 32 AND (NOT alone OR pos = least & 4294967295), false) AS joins
             FROM pairs JOIN lowest USING (word)
+            ORDER BY pos
+        ), placed AS (
+            SELECT *, row_number() OVER () AS place FROM marked
+        ), bounded AS (
+            SELECT *, max(CASE WHEN NOT joins THEN place ELSE 0 END) OVER (ROWS UNBOUNDED PRECEDING) AS apart FROM placed
         ), turns AS (
-            SELECT *, place - coalesce(last_value(CASE WHEN NOT joins THEN place END IGNORE NULLS)
-                OVER (ORDER BY pos ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS turn
-            FROM marked
+            SELECT *, place - coalesce(lag(apart) OVER (), 0) AS turn FROM bounded
         )
         SELECT word, pos, CASE WHEN joins THEN merged ELSE token END::INTEGER, round + 1 FROM turns WHERE turn % 2 = 1
     )
@@ -61,7 +67,11 @@ SELECT pos, token
 FROM rounds JOIN (SELECT word, max(round) AS round FROM rounds GROUP BY word) USING (word, round)
 ORDER BY pos
 """
-DECODE_SQL = "SELECT text, string_agg(piece, '' ORDER BY pos) AS piece FROM ids JOIN pieces USING (token) GROUP BY text"
+DECODE_SQL = """
+SELECT text, string_agg(piece, '') AS piece
+FROM (SELECT text, piece FROM ids JOIN pieces USING (token) ORDER BY pos)
+GROUP BY text
+"""
 
 
 class MergeCodec(Encoder):
@@ -84,7 +94,7 @@ class MergeCodec(Encoder):
         for token in ranks:
             letters = np.frombuffer(token, np.uint8)
             self._touch[letters[:-1], letters[1:]] = True
-        self._db = duckdb.connect(config={"threads": 1, "memory_limit": "500MB"})
+        self._db = duckdb.connect(config={"threads": 1, "memory_limit": "300MB"})
         self._store("merges", _merge_table(ranks))
         # Bytes are spelled as the characters of the same number, as DuckDB joins only text.
         pieces = pa.array([token.decode("latin-1") for token in ranks])
@@ -98,6 +108,11 @@ class MergeCodec(Encoder):
         self._db.execute(f"CREATE TABLE {name} AS FROM given")
         self._db.unregister("given")
 
+    def _look_up(self, parts: list[str]) -> np.ndarray:
+        if self._chars > PART_CACHE_CHARS:
+            self._forget()
+        return super()._look_up(parts)
+
     def _encode_texts(self, texts: list[str]) -> list[np.ndarray]:
         if self._word_chars > WORD_CACHE_CHARS:
             self._words.clear()
@@ -161,6 +176,12 @@ def merge_codec(path: str) -> MergeCodec:
     return MergeCodec(path)
 
 
+def _slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    for rows in batches:
+        for start in range(0, max(1, len(rows)), SLICE_ROWS):
+            yield rows.slice(start, SLICE_ROWS)
+
+
 def merged_ids(text: Column, ranks: str) -> Column:
     """The token ids of a text, special strings as ordinary text; none for a null or empty text.
 
@@ -170,9 +191,9 @@ def merged_ids(text: Column, ranks: str) -> Column:
     @F.arrow_udf("array<int>")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         codec = merge_codec(ranks)
-        for texts in batches:
+        for texts in _slices(batches):
             ids, sizes = codec.ids(texts)
-            yield pa.ListArray.from_arrays(pa.array(np.cumsum([0, *sizes]), pa.int32()), pa.array(ids.astype(np.int32)))
+            yield pa.ListArray.from_arrays(pa.array(np.cumsum([0, *sizes]), pa.int32()), pa.array(ids.view(np.int32)))
 
     return encode(F.coalesce(text, F.lit("")))
 
@@ -183,7 +204,7 @@ def bytes_of_ids(ids: Column, ranks: str) -> Column:
     @F.arrow_udf("binary")
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         codec = merge_codec(ranks)
-        for rows in batches:
+        for rows in _slices(batches):
             yield pa.array(codec.decode(rows.values.to_numpy(), rows.offsets.to_numpy()), pa.binary())
 
     return decode(F.coalesce(ids, F.array().cast("array<int>")))
