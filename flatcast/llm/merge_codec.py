@@ -27,7 +27,7 @@ from flatcast.llm.token_counts import Encoder
 # Letters, digits and other signs each with a space before them, English endings, and white space.
 WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # Characters of distinct words, and of the longer parts made of them, remembered between stretches.
-WORD_CACHE_CHARS = 7_000_000
+WORD_CACHE_CHARS = 5_000_000
 PART_CACHE_CHARS = 2_000_000
 # Rows of a batch worked on at once, and tokens decoded by one query.
 SLICE_ROWS = 1_000
@@ -182,6 +182,15 @@ def _slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             yield rows.slice(start, SLICE_ROWS)
 
 
+def _ids(codec: MergeCodec, texts: pa.Array) -> pa.Array:
+    ids, sizes = codec.ids(texts)
+    return pa.ListArray.from_arrays(pa.array(np.cumsum([0, *sizes]), pa.int32()), pa.array(ids.view(np.int32)))
+
+
+def _bytes(codec: MergeCodec, ids: pa.Array) -> pa.Array:
+    return pa.array(codec.decode(ids.values.to_numpy(), ids.offsets.to_numpy()), pa.binary())
+
+
 def merged_ids(text: Column, ranks: str) -> Column:
     """The token ids of a text, special strings as ordinary text; none for a null or empty text.
 
@@ -190,10 +199,8 @@ def merged_ids(text: Column, ranks: str) -> Column:
 
     @F.arrow_udf("array<int>")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        codec = merge_codec(ranks)
         for texts in _slices(batches):
-            ids, sizes = codec.ids(texts)
-            yield pa.ListArray.from_arrays(pa.array(np.cumsum([0, *sizes]), pa.int32()), pa.array(ids.view(np.int32)))
+            yield _ids(merge_codec(ranks), texts)
 
     return encode(F.coalesce(text, F.lit("")))
 
@@ -203,9 +210,8 @@ def bytes_of_ids(ids: Column, ranks: str) -> Column:
 
     @F.arrow_udf("binary")
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        codec = merge_codec(ranks)
         for rows in _slices(batches):
-            yield pa.array(codec.decode(rows.values.to_numpy(), rows.offsets.to_numpy()), pa.binary())
+            yield _bytes(merge_codec(ranks), rows)
 
     return decode(F.coalesce(ids, F.array().cast("array<int>")))
 
@@ -218,5 +224,13 @@ def encode_and_decode(docs: DataFrame, ranks: str, id_col: str = "doc_id", text_
     text is, it is worked through in stretches; only a run of one kind of
     character (digits, say) without any break takes time with the square of its length.
     """
-    encoded = docs.select(F.col(id_col), merged_ids(F.col(text_col), ranks).alias("ids"))
-    return encoded.select(id_col, "ids", bytes_of_ids(F.col("ids"), ranks).alias("decoded"))
+
+    # Both ways in one function, as each function of a task has a Python worker with its own codec.
+    @F.arrow_udf("struct<ids: array<int>, decoded: binary>")
+    def both(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        codec = merge_codec(ranks)
+        for texts in _slices(batches):
+            ids = _ids(codec, texts)
+            yield pa.StructArray.from_arrays([ids, _bytes(codec, ids)], ["ids", "decoded"])
+
+    return docs.select(F.col(id_col), both(F.coalesce(F.col(text_col), F.lit(""))).alias("_found")).select(id_col, "_found.*")
