@@ -23,6 +23,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -30,6 +31,8 @@ MARK = "▁"
 # Characters of text whose new words are sorted together, and of words remembered between batches.
 BATCH_CHARS = 1_000_000
 CACHE_CHARS = 2_000_000
+# Rows of a batch worked on at once.
+SLICE_ROWS = 1_000
 # Below the rarest piece, as the library scores a character that no piece covers.
 UNKNOWN_PENALTY = 10.0
 _NO_PIECE: dict[str, bool] = {}
@@ -200,6 +203,17 @@ def piece_codec(path: str) -> PieceCodec:
     return PieceCodec(path)
 
 
+def _ids(codec: PieceCodec, texts: pa.Array) -> pa.Array:
+    data = list(codec.encode(t.as_py() for t in texts))
+    ends = np.cumsum([0, *(len(d) // 4 for d in data)])
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(data), np.int32)))
+
+
+def _texts(codec: PieceCodec, ids: pa.Array) -> pa.Array:
+    numbers, ends = ids.values.to_numpy(), ids.offsets.to_numpy()
+    return pa.array((codec.decode(numbers[a:b].tolist()) for a, b in zip(ends, ends[1:], strict=False)), pa.string())
+
+
 def piece_ids(text: Column, model: str) -> Column:
     """The piece ids of a text, without begin or end; none for a null or empty text.
 
@@ -208,11 +222,8 @@ def piece_ids(text: Column, model: str) -> Column:
 
     @F.arrow_udf("array<int>")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        codec = piece_codec(model)
         for texts in batches:
-            data = list(codec.encode(t.as_py() for t in texts))
-            ends = np.cumsum([0, *(len(d) // 4 for d in data)])
-            yield pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(data), np.int32)))
+            yield _ids(piece_codec(model), texts)
 
     return encode(F.coalesce(text, F.lit("")))
 
@@ -222,10 +233,8 @@ def text_of_pieces(ids: Column, model: str) -> Column:
 
     @F.arrow_udf("string")
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        codec = piece_codec(model)
         for rows in batches:
-            numbers, ends = rows.values.to_numpy(), rows.offsets.to_numpy()
-            yield pa.array((codec.decode(numbers[a:b].tolist()) for a, b in zip(ends, ends[1:], strict=False)), pa.string())
+            yield _texts(piece_codec(model), rows)
 
     return decode(ids)
 
@@ -236,11 +245,18 @@ def encode_documents(docs: DataFrame, model: str, id_col: str = "doc_id", text_c
     A null text counts as empty.  Texts that the model normalises (other
     spaces, compatibility characters) decode to their normal form.
     """
-    text = F.coalesce(F.col(text_col), F.lit(""))
-    encoded = docs.select(F.col(id_col), text.alias("_text"), piece_ids(text, model).alias("ids"))
+
+    # Both ways in one function, as each function of a task has a Python worker with its own codec.
+    @F.arrow_udf("struct<ids: array<int>, decodes_back: boolean>")
+    def both(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        codec = piece_codec(model)
+        for batch in batches:
+            for start in range(0, len(batch), SLICE_ROWS):
+                texts = batch.slice(start, SLICE_ROWS)
+                ids = _ids(codec, texts)
+                yield pa.StructArray.from_arrays([ids, pc.equal(_texts(codec, ids), texts)], ["ids", "decodes_back"])
+
+    encoded = docs.select(F.col(id_col), both(F.coalesce(F.col(text_col), F.lit(""))).alias("_found"))
     return encoded.select(
-        id_col,
-        "ids",
-        F.size("ids").cast("long").alias("n_pieces"),
-        (text_of_pieces(F.col("ids"), model) == F.col("_text")).alias("decodes_back"),
+        id_col, "_found.ids", F.size("_found.ids").cast("long").alias("n_pieces"), "_found.decodes_back"
     )
