@@ -82,3 +82,28 @@ def location_codes(training: str) -> str:
 FROM (SELECT 'city' AS "column", city AS label, count(*) AS "rows" FROM ({training}) t GROUP BY city
       UNION ALL
       SELECT 'street' AS "column", street AS label, count(*) AS "rows" FROM ({training}) t GROUP BY street) c"""
+
+
+def clean_name(name: str) -> str:
+    """A name in composed Unicode form, without outer white space."""
+    space = r"[\s\v\p{Z}\x{85}]"
+    return f"regexp_replace(nfc_normalize({name}), '^{space}+|{space}+$', '', 'g')"
+
+
+def name_key(name: str, kind: str) -> str:
+    """Equal for names that match: case does not count, nor does a city's leading mark."""
+    key = f"lower({clean_name(name)})"
+    return f"regexp_replace({key}, '^г\\. ', '')" if kind == "city" else key
+
+
+def spellings(kind: str) -> str:
+    """`<kind>_spellings`: (key, spelling, region) of a name dictionary, the most frequent ones, ties by code point."""
+    table, column, region = ("city_names", "city", "region") if kind == "city" else ("street_names", "street_name", "CAST(NULL AS VARCHAR)")
+
+    def best(value: str) -> str:
+        return f"""(SELECT key, {value}, row_number() OVER (PARTITION BY key ORDER BY count(*) DESC, {value}) AS place
+      FROM {kind}_forms WHERE {value} IS NOT NULL GROUP BY key, {value})"""
+
+    return f"""{kind}_forms AS (SELECT {name_key(column, kind)} AS key, {clean_name(column)} AS spelling, {region} AS region FROM {table}),
+     {kind}_spellings AS (SELECT n.key, n.spelling, r.region FROM {best("spelling")} n
+      LEFT JOIN {best("region")} r ON r.key = n.key AND r.place = 1 WHERE n.place = 1)"""
