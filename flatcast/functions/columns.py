@@ -15,13 +15,18 @@ def utc_today() -> dt.date:
     return dt.datetime.now(dt.timezone.utc).date()
 
 
+def utc_date(moment: Column) -> Column:
+    """The UTC date of a timestamp, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(moment) / 86400).cast("int"))
+
+
 def batch_utc_date() -> Column:
     """The UTC date of the current micro-batch.
 
     In a streaming plan Spark pins `current_timestamp()` to the batch time kept
     in the offset log, so a replayed batch gets the same date as its first run.
     """
-    return F.date_from_unix_date(F.floor(F.unix_seconds(F.current_timestamp()) / 86400).cast("int"))
+    return utc_date(F.current_timestamp())
 
 
 def date_literal(day: dt.date | str | None) -> Column:

@@ -1,13 +1,19 @@
-"""Audits of the stored answers against the request messages."""
+"""Audits of the request messages, against the stored answers and against what the price model learned from."""
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flatcast import reference_sql as R
-from flatcast.plans.scorer import decoded_requests
-from flatcast.schemas import POSITION_COLUMNS, STORED_ANSWER
+from flatcast.functions.codec import decode_messages
+from flatcast.functions.columns import utc_date
+from flatcast.operators.joins import broadcast_if_small
+from flatcast.plans.model import answerable
+from flatcast.plans.scorer import decoded_requests, training_listings
+from flatcast.schemas import POSITION_COLUMNS, REQUEST_MESSAGE, REQUIRED_REQUEST_FIELDS, STORED_ANSWER
 from flatcast.sources.tables import ANSWERS_TABLE, REQUEST_MESSAGES, read_parquet_table, read_table, table_path
 
 
@@ -19,6 +25,20 @@ FROM stored_answers GROUP BY id HAVING count(*) >= 2"""
 REQUESTS_WITHOUT_ANSWER_SQL = f"""SELECT partition, "offset", id FROM ({R.decoded_requests()}) d
 WHERE id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM stored_answers a WHERE a.id = CAST(d.id AS VARCHAR))"""
 
+REQUEST_DRIFT_SQL = f"""WITH asked AS (
+       SELECT CAST(date_trunc('week', CAST(m."timestamp" AS DATE)) AS DATE) AS week, d.*
+       FROM ({R.decoded_requests()}) d JOIN request_messages m ON m.partition = d.partition AND m."offset" = d."offset"
+       WHERE city IS NOT NULL AND street IS NOT NULL AND floor IS NOT NULL AND rooms IS NOT NULL),
+     learned AS ({R.training_rows()}),
+     weeks AS (SELECT week, count(*) AS requests FROM asked GROUP BY week),
+     r AS ({" UNION ALL ".join(f"SELECT week, '{c}' AS feature, CAST({c} AS VARCHAR) AS value, count(*) AS n FROM asked GROUP BY ALL" for c in ("city", "street", "floor", "rooms"))}),
+     t AS ({" UNION ALL ".join(f"SELECT '{c}' AS feature, CAST({c} AS VARCHAR) AS value, count(*) / (SELECT count(*) FROM learned) AS share FROM learned GROUP BY ALL" for c in ("city", "street", "floor", "rooms"))}),
+     every AS (SELECT w.week, w.requests, t.feature, t.value, t.share, 0 AS asked_share FROM weeks w CROSS JOIN t
+               UNION ALL SELECT week, requests, feature, value, 0, n / requests FROM r JOIN weeks USING (week))
+SELECT week, feature, requests, CASE WHEN (SELECT count(*) FROM learned) > 0 THEN sum(abs(share - asked_share)) / 2 END AS distance
+FROM (SELECT week, requests, feature, value, sum(share) AS share, sum(asked_share) AS asked_share FROM every GROUP BY ALL) s
+GROUP BY ALL"""
+
 
 def read_answers_table(spark: SparkSession, tables: str) -> DataFrame:
     """Every stored answer, repeats kept; an empty table gives an empty frame."""
@@ -64,3 +84,38 @@ def requests_without_stored_answer(spark: SparkSession, tables: str) -> DataFram
     """Request messages for which the answers table holds no row."""
     decoded = decoded_requests(read_table(spark, tables, REQUEST_MESSAGES))
     return without_answer(decoded, read_table(spark, tables, ANSWERS_TABLE))
+
+
+def _value_counts(rows: DataFrame, groups: list[str]) -> DataFrame:
+    """How often each value of each request field occurs, by `groups`; all values as text."""
+    fields = [F.struct(F.lit(c).alias("feature"), F.col(c).cast("string").alias("value")) for c in REQUIRED_REQUEST_FIELDS]
+    stacked = rows.select(*groups, F.explode(F.array(*fields)).alias("f")).select(*groups, "f.*")
+    return stacked.groupBy(*groups, "feature", "value").agg(F.count(F.lit(1)).alias("n"))
+
+
+def drift(requests: DataFrame, training: DataFrame) -> DataFrame:
+    """How far each week's requests are from the training rows: 0 for equal shares of all values, 1 for no common value.
+
+    `requests` has `week` and the request fields.  Half the sum of all
+    differences between two distributions is 1 less the sum of the smaller
+    shares, so only values that both sides have are joined.
+    """
+    learned = training.count()
+    asked = _value_counts(requests, ["week"])
+    weeks = asked.groupBy("week", "feature").agg(F.sum("n").alias("requests"))
+    known = _value_counts(training, []).select("feature", "value", (F.col("n") / learned).alias("share"))
+    common = (
+        asked.join(broadcast_if_small(known), ["feature", "value"])
+        .join(broadcast_if_small(weeks), ["week", "feature"])
+        .groupBy("week", "feature")
+        .agg(F.sum(F.least(F.col("share"), F.col("n") / F.col("requests"))).alias("common"))
+    )
+    distance = F.when(F.lit(learned > 0), 1 - F.coalesce("common", F.lit(0.0)))
+    return weeks.join(common, ["week", "feature"], "left").select("week", "feature", "requests", distance.alias("distance"))
+
+
+def request_drift(spark: SparkSession, tables: str, as_of: dt.date | str | None = None) -> DataFrame:
+    """Week by week, how far the requests have moved from the rows the price model learned from."""
+    records = decode_messages(read_table(spark, tables, REQUEST_MESSAGES), REQUEST_MESSAGE, keep=["timestamp"])
+    requests = answerable(records).withColumn("week", F.trunc(utc_date(F.col("timestamp")), "week").cast("date"))
+    return drift(requests, training_listings(spark, tables, as_of))

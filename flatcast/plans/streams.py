@@ -21,6 +21,7 @@ from flatcast.sources.topics import Topic
 from flatcast.streaming.batches import BatchLog, run_for_each_batch
 from flatcast.streaming.loader import decoded_listing_stream, run_listing_ingest
 from flatcast.streaming.positions import committed_positions, start_position_ledger
+from flatcast.streaming.prices import current_city_prices, start_city_prices
 from flatcast.streaming.scorer import run_request_scoring, start_direct_scoring
 
 
@@ -31,6 +32,11 @@ JOIN listing_messages m ON m.partition = d.partition AND m."offset" = d."offset"
 """
 INGESTED_LISTINGS_TODAY_SQL = f"""SELECT city, street, floor, rooms, price, CAST(timezone('UTC', now()) AS DATE) AS created_at FROM ({R.decoded_listings()}) d
 WHERE COALESCE(length(city) <= 100, TRUE) AND COALESCE(length(street) <= 100, TRUE)"""
+CITY_PRICES_SQL = f"""SELECT CAST(m."timestamp" AS DATE) AS day, d.city, count(*) AS listings, avg(d.price) AS average_price
+FROM ({R.decoded_listings()}) d
+JOIN listing_messages m ON m.partition = d.partition AND m."offset" = d."offset"
+WHERE d.city IS NOT NULL AND d.price IS NOT NULL
+GROUP BY 1, 2"""
 COMMITTED_OFFSETS_SQL = 'SELECT partition, max("offset") + 1 AS next_offset, count(*) AS messages FROM listing_messages GROUP BY partition'
 
 
@@ -117,3 +123,13 @@ def stream_score_direct(spark: SparkSession, tables: str, as_of: dt.date | str |
     query = start_direct_scoring(spark, request_topic(tables), model, f"{folder}/sink", f"{folder}/checkpoint")
     query.awaitTermination()
     return spark.read.parquet(f"{folder}/sink").select(*POSITION_COLUMNS, "id", "prediction")
+
+
+def live_city_prices(spark: SparkSession, tables: str, max_per_trigger: int | None = None) -> DataFrame:
+    """Each city's daily number of new listings and average price, kept by a stream over the listing topic."""
+    folder = run_folder(spark, "city-prices")
+    query = start_city_prices(
+        spark, listing_topic(tables), f"{folder}/totals", f"{folder}/checkpoint", max_per_trigger=max_per_trigger
+    )
+    query.awaitTermination()
+    return current_city_prices(spark, f"{folder}/totals")

@@ -36,6 +36,7 @@ from flatcast.operators.regression import (
     linear_regression,
     random_forest,
 )
+from flatcast.plans.market import with_price_slips
 from flatcast.plans.model import (
     fit_price_model,
     indexer_of,
@@ -46,9 +47,11 @@ from flatcast.plans.model import (
 )
 from flatcast.schemas import FEATURE_COLUMNS, LOCATION_COLUMNS, STORED_LISTING_COLUMNS
 from flatcast.session import run_folder
-from flatcast.sources.tables import LISTINGS_TABLE, read_table
+from flatcast.sources.tables import CITY_DICTIONARY, LISTINGS_TABLE, read_table
 
 SPLIT_SALT = 42
+# Days of listings that a model is tested on unless a date is given.
+TEST_DAYS = 7
 VALIDATION_SALT = 4242
 
 # Reference SQL (DuckDB) for the queries below, compared with them in tests.
@@ -178,12 +181,51 @@ def holdout_predictions(spark: SparkSession, tables: str, as_of: dt.date | str |
     return predict(model, held_out, STORED_LISTING_COLUMNS)
 
 
+def evaluation_date(listings: DataFrame, as_of: dt.date | str | None) -> dt.date | None:
+    """`as_of`, or else a week before the latest load date, so that there are later listings to test on."""
+    day = selection.resolve_as_of(listings, as_of)
+    return day - dt.timedelta(days=TEST_DAYS) if day is not None and as_of is None else day
+
+
+def before_and_after(listings: DataFrame, day: dt.date | None) -> tuple[DataFrame, DataFrame]:
+    """Usable listings of the four weeks up to `day`, to fit on, and all later ones, to test on."""
+    recent = selection.usable(selection.recent_window(listings, day))
+    return recent.where(F.col("created_at") <= F.lit(day)), recent.where(F.col("created_at") > F.lit(day))
+
+
+def measured(fit_rows: DataFrame, test_rows: DataFrame) -> DataFrame:
+    """test_rows, rmse, mae and r2 of the ridge model fitted on `fit_rows`; the metrics are null without any."""
+    if fit_rows.isEmpty():
+        return error_metrics(test_rows.withColumn("prediction", F.lit(None).cast("double")), count_name="test_rows")
+    return error_metrics(predict(fit_price_model(fit_rows), test_rows, ["price"]), count_name="test_rows")
+
+
 def evaluate_model_on_new_listings(spark: SparkSession, tables: str, as_of: dt.date | str | None = None) -> DataFrame:
-    """The ridge model as of `as_of`, measured on usable listings loaded after `as_of`."""
-    listings, day = _window_input(spark, tables, as_of)
-    model = fit_price_model(selection.training_rows(listings, day))
-    later = selection.usable(listings.where(F.col("created_at") > F.lit(day)))
-    return error_metrics(predict(model, later, ["price"]), count_name="test_rows")
+    """The ridge model as of `as_of` (default: a week before the latest load date), measured on listings loaded later."""
+    listings = _listings(spark, tables)
+    return measured(*before_and_after(listings, evaluation_date(listings, as_of)))
+
+
+def compare_slip_free_training(spark: SparkSession, tables: str, as_of: dt.date | str | None = None) -> DataFrame:
+    """Whether the price model gets better when price slips are set aside before training.
+
+    One row for the model fitted on all rows and one for that fitted without
+    slips.  Both are measured on the same later listings, those without slips.
+    """
+    listings = _listings(spark, tables)
+    day = evaluation_date(listings, as_of)
+    marked = with_price_slips(listings, read_table(spark, tables, CITY_DICTIONARY))
+    recent = selection.recent_window(marked.withColumn("slip", F.col("reason").isNotNull()), day).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        fit_rows, test_rows = before_and_after(recent, day)
+        ordinary = ~F.col("slip")
+        rows = []
+        for name, fitted_on in (("all", fit_rows), ("without_slips", fit_rows.where(ordinary))):
+            found = measured(fitted_on, test_rows.where(ordinary)).first()
+            rows.append((name, fitted_on.count(), *found))
+    finally:
+        recent.unpersist()
+    return spark.createDataFrame(rows, "model string, fit_rows bigint, test_rows bigint, rmse double, mae double, r2 double")
 
 
 def save_model(spark: SparkSession, tables: str, as_of: dt.date | str | None = None, path: str | None = None) -> DataFrame:

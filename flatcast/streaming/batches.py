@@ -1,6 +1,6 @@
 """Running a caller's function on each micro-batch of a stream.
 
-Streams are stateless appends.  Each job keeps its read positions in its
+Each job keeps its read positions, and its state if it has any, in its
 checkpoint folder, so a restart resumes after the last committed batch; a
 batch that failed midway is replayed, and the writers below make a replay
 replace its own earlier output instead of adding a copy.
@@ -43,14 +43,18 @@ def start_for_each_batch(
     checkpoint: str,
     trigger: dict | None = None,
     name: str | None = None,
+    output_mode: str = "append",
 ) -> StreamingQuery:
-    """Start `function(batch, batch_id)` on each micro-batch, in append mode.
+    """Start `function(batch, batch_id)` on each micro-batch.
+
+    A stream without state needs `output_mode` append; one with running totals
+    takes update, and then a batch holds the totals that changed.
 
     `trigger` is passed to `DataStreamWriter.trigger`, for example
     `{"processingTime": "60 seconds"}` for a service or `{"availableNow": True}`
     to read what is there and stop.
     """
-    writer = stream.writeStream.outputMode("append").option("checkpointLocation", checkpoint).foreachBatch(function)
+    writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint).foreachBatch(function)
     if name:
         writer = writer.queryName(name)
     writer = writer.trigger(**(trigger or {"availableNow": True}))
