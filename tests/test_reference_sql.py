@@ -6,7 +6,7 @@ import os
 import duckdb
 import pytest
 
-from flatcast.plans import audit, generator, loader, scorer, streams, trainer
+from flatcast.plans import audit, generator, loader, market, scorer, streams, trainer
 from tests.conftest import data_dir
 
 PAIRS = {
@@ -47,6 +47,12 @@ PAIRS = {
     "dictionary_weights": (generator.dictionary_weights, generator.DICTIONARY_WEIGHTS_SQL),
     "listing_stream_source": (streams.listing_stream_source, streams.LISTING_STREAM_SQL),
     "ingest_listings_stream": (streams.ingest_listings_stream, streams.INGESTED_LISTINGS_TODAY_SQL),
+    "refine_listings": (market.refine_listings, market.REFINED_LISTINGS_SQL),
+    "price_slip_listings": (market.price_slip_listings, market.PRICE_SLIPS_SQL),
+    "monthly_price_mart": (market.monthly_price_mart, market.MONTHLY_PRICES_SQL),
+    "comparable_listings": (market.comparable_listings, market.COMPARABLE_LISTINGS_SQL),
+    "live_city_prices": (streams.live_city_prices, streams.CITY_PRICES_SQL),
+    "request_drift": (audit.request_drift, audit.REQUEST_DRIFT_SQL),
     "committed_offsets": (streams.committed_offsets, streams.COMMITTED_OFFSETS_SQL),
 }
 
