@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 _CORRUPT = "_corrupt_record"
+# The list that a text is read in, and a field behind it.
+_BEFORE, _AFTER = '{"values":[', '],"_end":0}'
 
 
 def _parsed(text: Column, schema: T.StructType) -> Column:
@@ -27,7 +29,7 @@ def _parsed(text: Column, schema: T.StructType) -> Column:
     """
     listed = T.StructType([T.StructField("values", T.ArrayType(schema)), T.StructField(_CORRUPT, T.StringType())])
     return F.from_json(
-        F.concat(F.lit('{"values":['), text, F.lit("]}")),
+        F.concat(F.lit(_BEFORE), text, F.lit(_AFTER)),
         listed,
         {
             "mode": "PERMISSIVE",
@@ -38,6 +40,15 @@ def _parsed(text: Column, schema: T.StructType) -> Column:
     )
 
 
+def _stays_inside(text: Column) -> Column:
+    """Whether a text leaves the list that it is read in as it is, neither closing it nor opening another.
+
+    Then the object around has its two fields.  Only a text with a closing bracket is read again for this.
+    """
+    fields = F.size(F.json_object_keys(F.concat(F.lit(_BEFORE), text, F.lit(_AFTER))))
+    return F.when(F.contains(text, F.lit("]")), F.coalesce(fields == 2, F.lit(False))).otherwise(True)
+
+
 def decode_messages(
     records: DataFrame,
     schema: T.StructType,
@@ -57,8 +68,8 @@ def decode_messages(
     # The parsed struct comes out of a generator so that later filters on its
     # fields cannot be pushed beneath the parse and repeat it per condition:
     # each value is parsed exactly once.
-    rows = records.select(*keep, (F.length(text) > 0).alias("_filled"), F.inline(F.array(_parsed(text, schema))))
-    one = F.when(F.size("values") == 1, F.get("values", F.lit(0)))
+    rows = records.select(*keep, (F.length(text) > 0).alias("_filled"), _stays_inside(text).alias("_inside"), F.inline(F.array(_parsed(text, schema))))
+    one = F.when(F.col("_inside") & (F.size("values") == 1), F.get("values", F.lit(0)))
     fields = [one[name].alias(name) for name in schema.fieldNames()]
     malformed = F.coalesce(F.col("_filled") & (F.col(_CORRUPT).isNotNull() | one.isNull()), F.lit(False))
     return rows.select(*keep, *fields, *([malformed.alias(malformed_column)] if malformed_column else []))

@@ -72,7 +72,8 @@ def test_encoding_leaves_out_nulls_and_round_trips(spark):
 def test_values_that_are_not_one_object_are_malformed(spark):
     # Made-up messages for the test.
     bad = ["{'id':1}", '{"id":1} trailing', '{"id":1}{"id":2}', '{"id":1},{"id":2}', '{"city":NaN}', "  ", "null", "[1]", "7"]
-    good = [None, "", "{}", '{"id":1}', ' {"id":1} ']
+    bad += ['{"id":1}]}', '{"id":1}],"values":[{"id":2}']
+    good = [None, "", "{}", '{"id":1}', ' {"id":1} ', '{"id":1,"city":"]","tags":["x"]}']
     rows = spark.createDataFrame([(k, v) for k, v in enumerate(bad + good)], "offset int, value string")
     found = decode_messages(rows, LISTING_MESSAGE, keep=["offset"], malformed_column="malformed").collect()
     for row in found:

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from flatcast.functions.codec import decode_messages
-from flatcast.plans import generator, scorer, streams, trainer
+from flatcast.plans import generator, market, scorer, streams, trainer
 from flatcast.schemas import LISTING_MESSAGE, REQUEST_MESSAGE
 
 FEATURES = ["floor", "rooms", "city_index", "street_index"]
@@ -95,13 +95,54 @@ def test_random_split_keeps_every_row_once(spark, tables):
     assert {r["side"] for r in split} == {"train", "test"}
 
 
-def test_evaluation_on_later_listings(spark, tables, brute_force):
-    as_of = dt.date(2025, 5, 31)
-    m = trainer.evaluate_model_on_new_listings(spark, tables, as_of=as_of).first()
-    later = trainer.filter_recent_window(spark, tables, as_of=as_of).where(F.col("created_at") > F.lit(as_of))
-    usable = later.dropna(subset=["city", "street", "floor", "rooms", "price"])
-    assert m["test_rows"] == usable.count() > 0
-    assert m["rmse"] > 0 and m["mae"] > 0 and m["r2"] is not None
+def metrics_by_hand(fit, test):
+    """RMSE, MAE and R² of the ridge model solved with numpy."""
+
+    def labels(column):
+        counts = fit[column].value_counts()
+        return {label: k for k, label in enumerate(sorted(counts.index, key=lambda v: (-counts[v], v)))}
+
+    codes = {c: labels(c) for c in ("city", "street")}
+    coded = [rows.assign(**{f"{c}_index": rows[c].map(codes[c]).fillna(len(codes[c])) for c in codes})[FEATURES].to_numpy(float) for rows in (fit, test)]
+    x, y, price = coded[0], fit.price.to_numpy(float), test.price.to_numpy(float)
+    beta = np.linalg.solve(np.cov(x.T, bias=True) + np.diag(0.1 / y.std() * x.var(0)), (x - x.mean(0)).T @ (y - y.mean()) / len(y))
+    err = y.mean() + (coded[1] - x.mean(0)) @ beta - price
+    return [np.sqrt(np.mean(err**2)), np.mean(np.abs(err)), 1 - np.sum(err**2) / np.sum((price - price.mean()) ** 2)]
+
+
+@pytest.fixture(scope="module")
+def usable_listings(spark, tables):
+    rows = spark.read.parquet(f"{tables}/flat_listings.parquet").toPandas()
+    return rows.dropna(subset=["city", "street", "floor", "rooms", "price"])
+
+
+@pytest.mark.parametrize("as_of", [None, dt.date(2025, 5, 31)])
+def test_evaluation_on_later_listings(spark, tables, usable_listings, as_of):
+    day = as_of or spark.read.parquet(f"{tables}/flat_listings.parquet").agg(F.max("created_at")).first()[0] - dt.timedelta(days=7)
+    fit = usable_listings[(usable_listings.created_at <= day) & (usable_listings.created_at >= day - dt.timedelta(days=28))]
+    test = usable_listings[usable_listings.created_at > day]
+    rows, *metrics = trainer.evaluate_model_on_new_listings(spark, tables, as_of=as_of).first()
+    assert rows == len(test) > 0
+    assert metrics == pytest.approx(metrics_by_hand(fit, test), rel=1e-6)
+
+
+def test_evaluation_without_rows_to_fit_or_test(spark, tables, usable_listings):
+    last = usable_listings.created_at.max()
+    assert trainer.evaluate_model_on_new_listings(spark, tables, as_of=last + dt.timedelta(days=1)).first()[:] == (0, None, None, None)
+    assert trainer.evaluate_model_on_new_listings(spark, tables, as_of="2020-01-01").first()[:] == (len(usable_listings), None, None, None)
+
+
+def test_training_without_slips(spark, tables, usable_listings):
+    slips = {tuple(r[:6]) for r in market.price_slip_listings(spark, tables).collect()}
+    ordinary = usable_listings[[tuple(r) not in slips for r in usable_listings.itertuples(index=False, name=None)]]
+    day = spark.read.parquet(f"{tables}/flat_listings.parquet").agg(F.max("created_at")).first()[0] - dt.timedelta(days=7)
+    window = lambda rows: rows[(rows.created_at <= day) & (rows.created_at >= day - dt.timedelta(days=28))]
+    test = ordinary[ordinary.created_at > day]
+    found = {r["model"]: r[1:] for r in trainer.compare_slip_free_training(spark, tables).collect()}
+    assert found.keys() == {"all", "without_slips"}
+    for model, rows in (("all", usable_listings), ("without_slips", ordinary)):
+        assert found[model][:2] == (len(window(rows)), len(test))
+        assert found[model][2:] == pytest.approx(metrics_by_hand(window(rows), test), rel=1e-6)
 
 
 def test_forest_bins_cover_every_code(spark, tables):

@@ -10,6 +10,7 @@ from flatcast.sources.topics import Topic
 from flatcast.streaming.batches import write_batch
 from flatcast.streaming.loader import run_listing_ingest, store_listing_batch
 from flatcast.streaming.positions import committed_positions, start_position_ledger
+from flatcast.streaming.prices import current_city_prices, start_city_prices
 from flatcast.streaming.scorer import run_request_scoring, start_direct_scoring
 
 LOAD_DATE = dt.date(2025, 2, 1)
@@ -128,3 +129,23 @@ def test_generated_listings_flow_through_the_loader(spark, scratch):
     run_listing_ingest(spark, topic, f"{scratch}/table", f"{scratch}/quarantine", f"{scratch}/checkpoint", load_date=LOAD_DATE)
     want = sorted((tuple(r[1:]) + (LOAD_DATE,) for r in rows.collect()), key=repr)
     assert stored(spark, f"{scratch}/table") == want
+
+
+def test_city_prices_do_not_depend_on_batches_or_restarts(spark, scratch):
+    topic = Topic("new_data", path=f"{scratch}/topic")
+    rows = listing_rows(0, 90)
+
+    def run(name, **options):
+        start_city_prices(spark, topic, f"{scratch}/{name}", f"{scratch}/{name}-checkpoint", **options).awaitTermination()
+        return sorted(tuple(r)[1:] for r in current_city_prices(spark, f"{scratch}/{name}").collect())
+
+    for part in range(2):
+        write_messages(spark, topic.path, part, rows[part * 30 : part * 30 + 30], first_offset=part * 30)
+    run("restarted", max_per_trigger=1)
+    assert run("restarted") == run("restarted")
+    write_messages(spark, topic.path, 2, rows[60:], first_offset=60)
+    prices = {}
+    for _, city, _, _, _, price in rows:
+        prices.setdefault(city, []).append(price)
+    want = sorted((city, len(p), sum(p) / len(p)) for city, p in prices.items() if city is not None)
+    assert run("restarted", max_per_trigger=1) == want == run("at-once")
