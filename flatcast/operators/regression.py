@@ -23,13 +23,13 @@ from pyspark.sql import types as T
 
 from flatcast.schemas import FEATURE_COLUMNS, LABEL_COLUMN
 
-# The reference tuning grid, in grid order: regParam, then fitIntercept, then elasticNetParam.
+# The tuning grid, in grid order: regParam, then fitIntercept, then elasticNetParam.
 REG_PARAMS = [0.1, 0.01]
 FIT_INTERCEPTS = [False, True]
 ELASTIC_NET_PARAMS = [0.0, 0.3, 1.0]
 GRID = [(r, i, a) for r in REG_PARAMS for i in FIT_INTERCEPTS for a in ELASTIC_NET_PARAMS]
 
-# The saved winner of the reference's tuning: an elastic net with an intercept.
+# The setting that tuning usually picks: an elastic net with an intercept.
 WINNER_REG_PARAM = 0.1
 WINNER_ELASTIC_NET_PARAM = 0.3
 

@@ -183,10 +183,10 @@ def monthly_prices(listings: DataFrame, cities: DataFrame) -> DataFrame:
 
 
 def monthly_price_mart(spark: SparkSession, tables: str, path: str | None = None) -> DataFrame:
-    """Write the price mart (one row per city, rooms and month) and return it; a run replaces what is at `path`."""
+    """Write the price mart (one row per city, rooms and month) to a folder that does not exist yet, and return it."""
     target = path or run_folder(spark, "monthly-prices")
     mart = monthly_prices(_listings(spark, tables), read_table(spark, tables, CITY_DICTIONARY))
-    mart.write.mode("overwrite").parquet(target)
+    mart.write.parquet(target)
     return spark.read.parquet(target)
 
 

@@ -333,14 +333,18 @@ def train_price_model(
     model_path: str | None = None,
     salt: int = SPLIT_SALT,
     validation_salt: int = VALIDATION_SALT,
+    rejects_path: str | None = None,
 ) -> DataFrame:
     """The whole trainer job: window, hold-out split, tuned grid, refit, hold-out metrics, save.
 
     Rows split 80/20 into fit and hold-out by their own values; fit rows split
     80/20 again for validation.  Codes are fitted on the fit rows.  The winner
-    is saved with its codes and feature order as one model.
+    is saved with its codes and feature order as one model.  Window rows that
+    lack a field are written to `rejects_path`, with the first one missing.
     """
-    rows = _training(spark, tables, as_of).persist(StorageLevel.MEMORY_AND_DISK)
+    listings, day = _window_input(spark, tables, as_of)
+    selection.training_rejects(listings, day).write.parquet(rejects_path or run_folder(spark, "training-rejects"))
+    rows = selection.training_rows(listings, day).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         counts = rows.agg(F.count(F.lit(1)).alias("n")).first()["n"]
         if counts == 0:

@@ -89,3 +89,10 @@ def test_a_week_without_fit_rows_still_counts_its_test_rows(spark):
     assert sum(r["test_rows"] for r in got.values()) == 5
     nothing = trainer.backtest(frame.where("city IS NULL")).collect()
     assert nothing and all((r["fit_rows"], r["test_rows"]) == (0, 0) for r in nothing)
+
+
+def test_training_sets_unusable_rows_aside(spark, tables, scratch):
+    report = trainer.train_price_model(spark, tables, model_path=f"{scratch}/model", rejects_path=f"{scratch}/rejects").first()
+    aside = sorted(map(tuple, spark.read.parquet(f"{scratch}/rejects").collect()), key=repr)
+    assert aside == sorted(map(tuple, trainer.training_rejects(spark, tables).collect()), key=repr) and aside
+    assert report["fit_rows"] + report["holdout_rows"] == trainer.training_set(spark, tables).count()
