@@ -9,6 +9,9 @@ equal values get equal pseudonyms in all documents.
 
 Only valid values are replaced: card numbers by their check digit, IP addresses
 by their octets, dates by the calendar.  A pseudonym is valid too.
+
+The key reaches the tasks as the result of a subquery, so that query plans, and
+logs that hold them, do not show it.
 """
 
 from __future__ import annotations
@@ -24,24 +27,40 @@ FIRST_DAY, DAY_RANGES = "1900-01-01", (17, 4297)
 
 # A value stands alone: no letter, digit or joined number on either side.
 _EDGE, _END = r"(?<![\p{L}\p{N}_@+]|\p{N}[.-])", r"(?![\p{L}\p{N}_@]|[.-]\p{N})"
-EMAIL = r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+"
+# Mail addresses may have letters of all alphabets whose texts put spaces between words.
+_LETTER = r"A-Za-z0-9\p{IsLatin}\p{IsGreek}\p{IsCyrillic}\p{M}"
+EMAIL = rf"(?<![{_LETTER}._%+-])[{_LETTER}._%+-]++@[{_LETTER}-]++(?:\.[{_LETTER}-]++)+"
 DATE = r"(?:\d{4}-\d{2}-\d{2}|\d{2}[./]\d{2}[./]\d{4})"
 ADDRESS = r"\d{1,3}(?:\.\d{1,3}){3}"
 # Groups of one digit count in numbers of seven digits or more, but not at the end, where another number may follow.
 INTERNATIONAL = r"\+(?=\d(?:[ .-]?\d){6})\d{1,3}(?:[ .-]?\d{1,4}){1,4}[ .-]?\d{2,4}|\+\d{1,3}(?:[ .-]?\d{2,4}){2,5}"
-PHONE = rf"(?:\+\d{{1,3}}[ .-]?)?(?:\(\d{{3}}\) ?|\d{{3}}[.-])\d{{3}}[ .-]\d{{4}}|{INTERNATIONAL}|\d{{3}}-\d{{2}}-\d{{4}}"
-CARD = r"\d(?:[ -]?\d){12,18}"
-ANY_VALUE = f"{EMAIL}|{_EDGE}(?:{DATE}|{ADDRESS}|{PHONE}|{CARD}){_END}"
+# With 00 for the plus, only if the country stands apart: 7 to 15 digits follow.
+DIALLED = r"00(?=[1-9]\d{0,2}[ .-])\d(?:[ .-]?\d){6,14}(?![ .-]?\d)"
+SPACED = r"[2-9]\d{2} [2-9]\d{2} \d{4}"
+PHONE = (
+    rf"(?:\+\d{{1,3}}[ .-]?)?(?:\(\d{{3}}\) ?|\d{{3}}[.-])\d{{3}}[ .-]\d{{4}}"
+    rf"|{INTERNATIONAL}|{DIALLED}|{SPACED}|\d{{3}}-\d{{2}}-\d{{4}}"
+)
+# Numbers joined by spaces or hyphens, 13 digits or more in all, up to the next date or phone number.
+_NUMBER = r"\d++(?![\p{L}_@]|\.\p{N})"
+NUMBERS = rf"(?=\d(?:[ -]?\d){{12}}){_NUMBER}(?:(?:-| (?!(?:{DATE}|{PHONE}){_END})){_NUMBER})*+"
+ANY_VALUE = f"{EMAIL}|{_EDGE}(?:{DATE}|{ADDRESS}|{PHONE}|{NUMBERS}){_END}"
 # Every text with a value has one of these, which are quicker to look for.
 SUSPECT = r"@|\d{3}|\d\.\d|\+\d|\d(?:[ -]?\d){12}"
 
+# First code point and length of ranges that hold nothing but digits or letters:
+# digits, A-Z, a-z, other Latin, Greek and Cyrillic letters.
+SYMBOLS = (
+    (48, 10), (65, 26), (97, 26), (192, 23), (216, 31), (248, 344), (913, 17), (945, 25), (1024, 16), (1040, 64), (1104, 16),
+)
+
 
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:
     """`body` of a value that is worked out once, however often `body` uses it."""
     return F.get(F.transform(F.array(value), body), F.lit(0))
 
 
-def permute(values: Column, ranges: Column, key: str, domain: str) -> Column:
+def permute(values: Column, ranges: Column, key: Column, domain: str) -> Column:
     """A keyed permutation of `values`, an array of numbers each below its entry in `ranges`."""
     half = F.floor(F.size(values) / 2).cast("int")
     head = lambda array: F.slice(array, F.lit(1), half)
@@ -51,7 +70,7 @@ def permute(values: Column, ranges: Column, key: str, domain: str) -> Column:
     def shifted(state: Column, turn: Column) -> Column:
         """The left half moved by what the keyed hash makes of the right half."""
         message = F.concat_ws("|", F.lit(domain), turn.cast("string"), joined(state["ranges"]), joined(state["right"]))
-        digest = F.sha2(F.concat(F.lit(f"{key}|outer|"), F.sha2(F.concat(F.lit(f"{key}|inner|"), message), 512)), 512)
+        digest = F.sha2(F.concat(key, F.lit("|outer|"), F.sha2(F.concat(key, F.lit("|inner|"), message), 512)), 512)
         # Four hex digits for each symbol; 32 symbols before they repeat.
         amount = lambda hexes, at: F.conv(F.substr(hexes, at % 32 * 4 + 1, F.lit(4)), 16, 10).cast("int")
         return _let(
@@ -79,34 +98,47 @@ def _characters(value: Column) -> Column:
     return F.filter(F.split(value, ""), lambda c: c != "")
 
 
-def permute_characters(value: Column, key: str, domain: str) -> Column:
+def permute_characters(value: Column, key: Column, domain: str) -> Column:
     """`value` with digits and letters permuted; their kinds, places and all other characters stay.
 
     Separators take no part, so a number written in two ways keeps one pseudonym.
     """
-    first = lambda c: F.when(c <= "9", 48).when(c <= "Z", 65).otherwise(97)
-    size = lambda c: F.when(c <= "9", 10).otherwise(26)
 
-    def refilled(characters: Column, symbols: Column) -> Column:
+    def symbol(character: Column) -> Column:
+        """The character's place in its range of `SYMBOLS`; null for other characters."""
+        code = F.ascii(character)
+        return F.coalesce(
+            *[
+                F.when(
+                    code.between(first, first + size - 1),
+                    F.struct((code - first).alias("value"), F.lit(first).alias("first"), F.lit(size).alias("size")),
+                )
+                for first, size in SYMBOLS
+            ]
+        )
+
+    character = lambda code: F.decode(F.unhex(F.lpad(F.hex(code), 4, "0")), "UTF-16BE")
+
+    def refilled(characters: Column, moved: Column) -> Column:
         return F.aggregate(
             characters,
             F.struct(F.lit("").alias("text"), F.lit(0).alias("used")),
             lambda done, c: F.when(
-                c.rlike("[A-Za-z0-9]"),
+                c["symbol"].isNotNull(),
                 F.struct(
-                    F.concat(done["text"], F.char(first(c) + F.get(symbols, done["used"]))).alias("text"),
+                    F.concat(done["text"], character(c["symbol"]["first"] + F.get(moved, done["used"]))).alias("text"),
                     (done["used"] + 1).alias("used"),
                 ),
-            ).otherwise(F.struct(F.concat(done["text"], c).alias("text"), done["used"].alias("used"))),
+            ).otherwise(F.struct(F.concat(done["text"], c["text"]).alias("text"), done["used"].alias("used"))),
             lambda done: done["text"],
         )
 
     def permuted(characters: Column) -> Column:
-        plain = F.filter(characters, lambda c: c.rlike("[A-Za-z0-9]"))
-        symbols = permute(F.transform(plain, lambda c: F.ascii(c) - first(c)), F.transform(plain, size), key, domain)
-        return _let(symbols, lambda s: refilled(characters, s))
+        symbols = F.filter(characters["symbol"], lambda s: s.isNotNull())
+        moved = permute(F.transform(symbols, lambda s: s["value"]), F.transform(symbols, lambda s: s["size"]), key, domain)
+        return _let(moved, lambda m: refilled(characters, m))
 
-    return _let(_characters(value), permuted)
+    return _let(F.transform(_characters(value), lambda c: F.struct(c.alias("text"), symbol(c).alias("symbol"))), permuted)
 
 
 def _check_digit(number: Column) -> Column:
@@ -119,38 +151,67 @@ def _check_digit(number: Column) -> Column:
     return ((10 - F.aggregate(weighed, F.lit(0), lambda total, d: total + d) % 10) % 10).cast("string")
 
 
-def _card(value: Column, key: str) -> Column:
+def _card(value: Column, key: Column) -> Column:
     body = F.substr(value, F.lit(1), F.length(value) - 1)
-    valid = F.call_function("luhn_check", F.regexp_replace(value, r"\D", ""))
-    return F.when(valid, _let(permute_characters(body, key, "card"), lambda b: F.concat(b, _check_digit(b))))
+    return _let(permute_characters(body, key, "card"), lambda b: F.concat(b, _check_digit(b)))
 
 
-def _card_among_numbers(value: Column, key: str) -> Column:
-    """`value` with its longest valid card number replaced, which may have other numbers before or after it."""
+def _cards_among_numbers(value: Column, key: Column) -> Column:
+    """`value`, a run of joined numbers, with every valid card number in it replaced, and how many there were.
 
-    def runs(parts: Column) -> Column:
-        joined = lambda first, count: F.array_join(F.slice(parts, first, count), "")
-        size = F.size(parts)
-        run = lambda first, last: F.struct(
-            joined(F.lit(1), first - 1).alias("before"),
-            joined(first, last - first + 1).alias("card"),
-            joined(last + 1, size).alias("after"),
-        )
-        return F.flatten(
-            F.transform(F.sequence(F.lit(1), size), lambda first: F.transform(F.sequence(first, size), lambda last: run(first, last)))
+    A card number is one or more whole numbers of the run.  Where valid ones
+    overlap, the first to begin is taken, with as near to 16 digits as it can have.
+    """
+    joined = lambda numbers, first, count: F.array_join(F.slice(numbers, first, count), "")
+
+    def valid_from(numbers: Column, first: Column) -> Column:
+        """How many numbers the card number that begins at `first` takes; null if there is none."""
+
+        def judged(count: Column) -> Column:
+            valid = lambda d: F.length(d).between(13, 19) & F.call_function("luhn_check", d)
+            found = lambda d: F.when(valid(d), F.struct(F.abs(F.length(d) - 16).alias("off"), count.alias("count")))
+            return _let(F.regexp_replace(joined(numbers, first, count), r"\D", ""), found)
+
+        longest = F.least(F.lit(19), F.size(numbers) - first + 1)
+        return F.array_min(F.transform(F.sequence(F.lit(1), longest), judged))["count"]
+
+    def chosen(counts: Column) -> Column:
+        """The card numbers to replace, and the place behind the last."""
+        start = F.struct(F.lit(1).alias("next"), F.array().cast("array<struct<first:int,count:int>>").alias("cards"))
+        return F.aggregate(
+            F.sequence(F.lit(1), F.size(counts)),
+            start,
+            lambda state, at: _let(
+                F.get(counts, at - 1),
+                lambda count: F.when(
+                    (at >= state["next"]) & count.isNotNull(),
+                    F.struct(
+                        (at + count).alias("next"),
+                        F.array_append(state["cards"], F.struct(at.alias("first"), count.alias("count"))).alias("cards"),
+                    ),
+                ).otherwise(state),
+            ),
         )
 
-    digits = lambda run: F.regexp_replace(run["card"], r"\D", "")
-    valid = lambda run: (F.length(digits(run)) >= 13) & F.call_function("luhn_check", digits(run))
-    longest = lambda found: F.aggregate(
-        found, F.get(found, F.lit(0)), lambda best, run: F.when(F.length(digits(run)) > F.length(digits(best)), run).otherwise(best)
-    )
+    def replaced(numbers: Column, found: Column) -> Column:
+        def with_text_before(card: Column, at: Column) -> Column:
+            last = F.get(found["cards"], at - 1)
+            begin = F.coalesce(last["first"] + last["count"], F.lit(1))
+            return F.concat(joined(numbers, begin, card["first"] - begin), _card(joined(numbers, card["first"], card["count"]), key))
+
+        rest = joined(numbers, found["next"], F.size(numbers))
+        text = F.concat(F.array_join(F.transform(found["cards"], with_text_before), ""), rest)
+        return F.struct(F.when(F.size(found["cards"]) > 0, text).alias("text"), F.size(found["cards"]).alias("n"))
+
+    def searched(numbers: Column) -> Column:
+        counts = F.transform(F.sequence(F.lit(1), F.size(numbers)), lambda first: valid_from(numbers, first))
+        return _let(_let(counts, chosen), lambda found: replaced(numbers, found))
+
     # Separators stay with the number after them.
-    found = F.filter(_let(F.split(value, "(?=[ -])"), runs), valid)
-    return _let(_let(found, longest), lambda run: F.concat(run["before"], _card(run["card"], key), run["after"]))
+    return _let(F.split(value, "(?=[ -])"), searched)
 
 
-def _address(value: Column, key: str) -> Column:
+def _address(value: Column, key: Column) -> Column:
     octets = F.transform(F.split(value, r"\."), lambda o: o.cast("int"))
     halves = F.flatten(F.transform(octets, lambda o: F.array(F.floor(o / 16).cast("int"), o % 16)))
     mixed = permute(halves, F.array(*[F.lit(16)] * 8), key, "address")
@@ -158,7 +219,7 @@ def _address(value: Column, key: str) -> Column:
     return F.when(F.forall(octets, lambda o: o <= 255), _let(mixed, joined))
 
 
-def _date(value: Column, pattern: str, key: str) -> Column:
+def _date(value: Column, pattern: str, key: Column) -> Column:
     day = F.datediff(F.try_to_timestamp(value, F.lit(pattern)).cast("date"), F.lit(FIRST_DAY).cast("date"))
     low, high = DAY_RANGES
     mixed = permute(F.array(day % low, F.floor(day / low).cast("int")), F.array(F.lit(low), F.lit(high)), key, "date")
@@ -166,15 +227,15 @@ def _date(value: Column, pattern: str, key: str) -> Column:
     return F.when(day.between(0, low * high - 1), F.date_format(_let(mixed, moved), pattern))
 
 
-def pseudonym(value: Column, key: str) -> Column:
-    """The pseudonym of one value found by `ANY_VALUE`; null if the value is not valid.
+def pseudonym(value: Column, key: Column) -> Column:
+    """The text that replaces a value found by `ANY_VALUE`, null if nothing in it is valid, and `n`, how many values it held.
 
     Dates with a slash or dot read day first, or month first where only that is a date.
     """
     local = F.substring_index(value, "@", 1)
-    country = F.regexp_extract(value, r"^\+\d{1,3}(?!\d)|^\+\d{2}", 0)
+    country = F.regexp_extract(value, r"^(?:\+|00)\d{1,3}(?!\d)|^\+\d{2}", 0)
     number = F.substr(value, F.length(country) + 1)
-    return (
+    single = (
         F.when(
             value.contains("@"),
             F.concat(permute_characters(local, key, "mail"), F.substr(value, F.length(local) + 1)),
@@ -187,8 +248,10 @@ def pseudonym(value: Column, key: str) -> Column:
         .when(value.rlike(r"^\d{2}\.\d{2}\.\d{4}$"), _date(value, "dd.MM.yyyy", key))
         .when(value.rlike(f"^{ADDRESS}$"), _address(value, key))
         .when(value.rlike(f"^(?:{PHONE})$"), F.concat(country, permute_characters(number, key, "phone")))
-        .otherwise(_card_among_numbers(value, key))
     )
+    counted = lambda text: F.struct(text.alias("text"), text.isNotNull().cast("int").alias("n"))
+    numbers = ~value.contains("@") & ~value.rlike(f"^(?:{DATE}|{ADDRESS}|{PHONE})$")
+    return F.when(numbers, _cards_among_numbers(value, key)).otherwise(_let(single, counted))
 
 
 def with_pseudonyms(docs: DataFrame, key: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -198,12 +261,12 @@ def with_pseudonyms(docs: DataFrame, key: str, id_col: str = "doc_id", text_col:
     with 0 replaced; repeated rows get equal rows.  Whoever has `key` can undo
     the pseudonyms, so it belongs in a secret store.
     """
+    secret = docs.sparkSession.createDataFrame([(key,)], "secret string")
     text = F.col(text_col)
     found = F.when(text.rlike(SUSPECT), F.regexp_extract_all(text, F.lit(ANY_VALUE), F.lit(0)))
-    spoken = docs.select(F.col(id_col), text.alias("text"), found.alias("_found"))
-    spoken = spoken.withColumn(
-        "_new", F.transform("_found", lambda v: _let(pseudonym(v, key), lambda p: F.struct(v.alias("old"), p.alias("new"))))
-    )
+    spoken = docs.select(F.col(id_col), text.alias("text"), found.alias("_found"), secret.scalar().alias("_key"))
+    replaced = lambda v: _let(pseudonym(v, F.col("_key")), lambda p: F.struct(v.alias("old"), p["text"].alias("new"), p["n"].alias("n")))
+    spoken = spoken.withColumn("_new", F.transform("_found", replaced))
     between = F.split("text", ANY_VALUE, -1)
     rebuilt = F.concat(
         F.array_join(
@@ -218,5 +281,5 @@ def with_pseudonyms(docs: DataFrame, key: str, id_col: str = "doc_id", text_col:
     return spoken.select(
         id_col,
         F.when(F.size("_new") > 0, rebuilt).otherwise(F.col("text")).alias("text"),
-        F.coalesce(F.size(F.filter("_new", lambda v: v["new"].isNotNull())), F.lit(0)).alias("n_replaced"),
+        F.coalesce(F.aggregate("_new", F.lit(0), lambda total, v: total + v["n"]), F.lit(0)).alias("n_replaced"),
     )

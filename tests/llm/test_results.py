@@ -1,6 +1,7 @@
 """Text operators against brute force, the tokenizer libraries, exact round trips and held-out accuracy."""
 
 import hashlib
+import random
 import re
 from collections import Counter, defaultdict
 from zlib import crc32
@@ -247,9 +248,61 @@ def test_cards_beside_other_numbers(spark):
     assert [got[k]["text"] for k in (1, 2, 3)] == [f"{card} 12/27", f"{plain} 123", f"2 {plain}"]
 
 
+def test_values_in_other_usual_forms(spark):
+    # Made-up personal values for the test.
+    texts = [
+        "Order 2024 4111 1111 1111 1111", "ref 12345 4111 1111 1111 1111", "4111 1111 1111 1111 5500 0000 0000 0004",
+        "743 555 3824", "0043 1 5880 1234", "+43 1 5880 1234", "ünï@example.com", "4111 1111 1111 1111 2024-02-29",
+    ]
+    got = by_id(with_pseudonyms(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), "key"))
+    new = [got[k]["text"] for k in range(len(texts))]
+    card = new[0][-19:]
+    assert card != texts[0][-19:] and new[0] == f"Order 2024 {card}" and new[1] == f"ref 12345 {card}"
+    assert new[2].startswith(card) and not new[2].endswith("5500 0000 0000 0004")
+    assert new[7].startswith(card) and not new[7].endswith("2024-02-29")
+    assert new[3] != texts[3] and new[4] != texts[4] and new[4][4:] == new[5][3:]
+    assert re.fullmatch(r"\w{3}@example\.com", new[6]) and new[6] != texts[6]
+    assert [got[k]["n_replaced"] for k in range(len(texts))] == [1, 1, 2, 1, 1, 1, 1, 2]
+
+
+def test_no_valid_card_number_is_left(spark):
+    """Every number that passes the check digit is replaced, in made-up texts of random numbers."""
+    rng = random.Random(5)
+    number = lambda: "".join(rng.choice("0123456789") for _ in range(rng.choice((1, 2, 3, 4, 4, 4, 5, 6, 13, 16, 21))))
+    texts = [" ".join(rng.choice((number, number, number, lambda: "and"))() for _ in range(rng.randrange(1, 40))) for _ in range(300)]
+    texts.append(" ".join(["7"] * 20_000))
+    got = by_id(with_pseudonyms(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), "key"))
+
+    def valid(digits: str) -> bool:
+        doubled = (int(d) if k % 2 == 0 else sum(divmod(2 * int(d), 10)) for k, d in enumerate(reversed(digits)))
+        return 13 <= len(digits) <= 19 and sum(doubled) % 10 == 0
+
+    n_cards = 0
+    for doc, text in enumerate(texts):
+        words, cards = [(m.start(), m.end()) for m in re.finditer(r"\S+", text)], []
+        for first, (begin, _) in enumerate(words):
+            spans = [(begin, end) for _, end in words[first : first + 19]]
+            digits = {(b, e): text[b:e].replace(" ", "") for b, e in spans}
+            cards += [span for span in spans if digits[span].isdigit() and valid(digits[span])]
+        changed = [(b, e) for b, e in cards if got[doc]["text"][b:e] != text[b:e]]
+        # A number can keep its digits only where one that begins before it was replaced and shares a part with it.
+        assert all(any(b <= begin < e for b, e in changed) for begin, _ in cards)
+        n_cards += len(cards)
+    assert n_cards > 300
+
+
+def test_plans_do_not_show_the_key(spark, capsys):
+    hidden = with_pseudonyms(spark.createDataFrame([(1, "call 743 555 3824")], "doc_id long, text string"), "made-up secret")
+    hidden.collect()
+    hidden.explain("extended")
+    hidden.explain("formatted")
+    shown = capsys.readouterr().out
+    assert "Physical Plan" in shown and "made-up secret" not in shown
+
+
 def test_permutation_is_one_to_one(spark):
     values = F.array((F.col("id") % 17).cast("int"), (F.col("id") / 17).cast("int"))
-    moved = spark.range(17 * 43).select(permute(values, F.array(F.lit(17), F.lit(43)), "key", "test").alias("v"))
+    moved = spark.range(17 * 43).select(permute(values, F.array(F.lit(17), F.lit(43)), F.lit("key"), "test").alias("v"))
     assert moved.distinct().count() == 17 * 43
     assert moved.where("v[0] between 0 and 16 and v[1] between 0 and 42").count() == 17 * 43
 
