@@ -269,7 +269,7 @@ def test_no_valid_card_number_is_left(spark):
     """Every number that passes the check digit is replaced, in made-up texts of random numbers."""
     rng = random.Random(5)
     number = lambda: "".join(rng.choice("0123456789") for _ in range(rng.choice((1, 2, 3, 4, 4, 4, 5, 6, 13, 16, 21))))
-    texts = [" ".join(rng.choice((number, number, number, lambda: "and"))() for _ in range(rng.randrange(1, 40))) for _ in range(300)]
+    texts = [" ".join(rng.choice((number, number, number, lambda: "and"))() for _ in range(rng.randrange(1, 40))) for _ in range(600)]
     texts.append(" ".join(["7"] * 20_000))
     got = by_id(with_pseudonyms(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), "key"))
 
