@@ -3,18 +3,25 @@
 Saving the whole pipeline keeps the fitted codes and the feature order with
 the coefficients, so a request is always coded as the training rows were and
 its price never depends on which other requests arrived with it.
+
+A model folder holds every model saved to it: `pipelines/<version>` and, for
+people and other jobs, the same codes as a table in `location_codes`.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+import uuid
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import StringIndexerModel
 from pyspark.ml.regression import LinearRegressionModel
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from flatcast.functions.columns import all_present
-from flatcast.operators.categories import location_indexer
+from flatcast.operators.categories import code_table, location_indexer
 from flatcast.operators.features import feature_assembler
 from flatcast.operators.regression import coefficient_rows, linear_regression
 from flatcast.schemas import FEATURE_COLUMNS, REQUIRED_REQUEST_FIELDS
@@ -63,10 +70,32 @@ def predict(model: PipelineModel, rows: DataFrame, keep: list[str] | None = None
     return model.transform(rows).select(*cols, "prediction")
 
 
-def save_model(model: PipelineModel, path: str) -> None:
-    """Write the model folder, replacing an earlier model at `path`."""
-    model.write().overwrite().save(path)
+def save_model(model: PipelineModel, path: str) -> str:
+    """Write the model to the folder `path`, where it replaces earlier ones for all who load it from now on.
+
+    Returns its version.  Nothing is deleted, so jobs that still read an earlier
+    version go on, and a bad model can be taken back by loading the one before.
+    The codes are written last: a version without them was cut short and is
+    never loaded.
+    """
+    version = f"v{dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
+    model.save(f"{path}/pipelines/{version}")
+    codes = code_table(SparkSession.active(), indexer_of(model)).withColumn("version", F.lit(version))
+    codes.write.mode("append").partitionBy("version").parquet(f"{path}/location_codes")
+    return version
+
+
+def latest_version(path: str) -> str:
+    """The version saved last; version names sort by time."""
+    return SparkSession.active().read.parquet(f"{path}/location_codes").agg(F.max("version")).first()[0]
+
+
+def load_model(path: str, version: str | None = None) -> PipelineModel:
+    """The given version of the model in `path`, or else the latest."""
+    return PipelineModel.load(f"{path}/pipelines/{version or latest_version(path)}")
 
 
-def load_model(path: str) -> PipelineModel:
-    return PipelineModel.load(path)
+def saved_codes(path: str, version: str | None = None) -> DataFrame:
+    """(column, label, code) of every city and street that a saved model knows."""
+    codes = SparkSession.active().read.parquet(f"{path}/location_codes")
+    return codes.where(F.col("version") == (version or latest_version(path))).select("column", "label", "code")

@@ -21,8 +21,7 @@ from pyspark.sql import types as T
 from flatcast import reference_sql as R
 from flatcast.functions.splits import hash_split, with_hash_side, with_random_side
 from flatcast.operators import selection
-from flatcast.operators.categories import category_codes as count_codes
-from flatcast.operators.categories import location_indexer, ranked_codes
+from flatcast.operators.categories import label_counts, location_indexer, ranked_codes
 from flatcast.operators.features import feature_assembler, features_as_array
 from flatcast.operators.joins import BROADCAST_ROW_LIMIT
 from flatcast.operators.moments import merged_moments, moment_columns, solve_elastic_net
@@ -44,6 +43,7 @@ from flatcast.plans.model import (
     model_coefficients,
     predict,
     save_model as write_model,
+    saved_codes,
 )
 from flatcast.schemas import FEATURE_COLUMNS, LOCATION_COLUMNS, STORED_LISTING_COLUMNS
 from flatcast.session import run_folder
@@ -134,9 +134,21 @@ def select_feature_columns(spark: SparkSession, tables: str, as_of: dt.date | st
     return selection.select_feature_columns(_training(spark, tables, as_of))
 
 
-def category_codes(spark: SparkSession, tables: str, as_of: dt.date | str | None = None) -> DataFrame:
-    """The city and street code tables of the training rows: column, label, code, rows."""
-    return count_codes(_training(spark, tables, as_of))
+def category_codes(spark: SparkSession, tables: str, as_of: dt.date | str | None = None, model_path: str | None = None) -> DataFrame:
+    """The city and street codes stored with a price model, and how many training rows have each: column, label, code, rows.
+
+    Without `model_path`, a model is fitted on the training rows and saved
+    first.  There are no codes if there is nothing to fit.
+    """
+    rows = _training(spark, tables, as_of)
+    counts = label_counts(rows)
+    if model_path is None:
+        if rows.isEmpty():
+            return ranked_codes(counts).select("column", "label", "code", "rows")
+        model_path = run_folder(spark, "price-model")
+        write_model(fit_price_model(rows), model_path)
+    codes = saved_codes(model_path).join(counts, ["column", "label"], "left")
+    return codes.select("column", "label", "code", F.coalesce("rows", F.lit(0)).alias("rows"))
 
 
 def assemble_features(spark: SparkSession, tables: str, as_of: dt.date | str | None = None) -> DataFrame:
@@ -229,7 +241,7 @@ def compare_slip_free_training(spark: SparkSession, tables: str, as_of: dt.date
 
 
 def save_model(spark: SparkSession, tables: str, as_of: dt.date | str | None = None, path: str | None = None) -> DataFrame:
-    """Fit the ridge model, write it (replacing what is at `path`), and report the coefficients read back."""
+    """Fit the ridge model, save it as the latest in the folder `path`, and report the coefficients read back."""
     target = path or run_folder(spark, "price-model")
     write_model(fit_price_model(_training(spark, tables, as_of)), target)
     return model_coefficients(spark, read_model(target))

@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 
 from flatcast.operators.moments import moment_columns, solve_elastic_net
 from flatcast.plans import trainer
-from flatcast.plans.model import answerable, fit_price_model, load_model, predict, regressor_of, save_model
+from flatcast.plans.model import answerable, fit_price_model, indexer_of, load_model, predict, regressor_of, save_model, saved_codes
 from flatcast.schemas import FEATURE_COLUMNS
 
 # A hand-checkable market: price = 1,000,000 + 50,000 floor + 1,000,000 rooms
@@ -61,6 +61,25 @@ def test_reloaded_model_predicts_identically(spark, exact_model, scratch):
     assert before == after
 
 
+def test_the_latest_saved_model_is_loaded_and_earlier_ones_stay(spark, exact_model, scratch):
+    other = fit_price_model(spark.createDataFrame(LISTINGS[:3], SCHEMA))
+    first, second = save_model(exact_model, scratch), save_model(other, scratch)
+    assert regressor_of(load_model(scratch)).coefficients == regressor_of(other).coefficients
+    assert regressor_of(load_model(scratch, first)).coefficients == regressor_of(exact_model).coefficients
+    # A save that was cut short leaves a pipeline without codes.
+    other.save(f"{scratch}/pipelines/v9")
+    for version, model in ((first, exact_model), (second, other), (None, other)):
+        known = {(column, label): code for column, label, code in saved_codes(scratch, version).collect()}
+        labels = zip(("city", "street"), indexer_of(model).labelsArray)
+        assert known == {(column, label): code for column, names in labels for code, label in enumerate(names)}
+
+
+def test_saving_keeps_other_files_in_the_folder(spark, exact_model, scratch):
+    spark.range(3).write.parquet(f"{scratch}/notes")
+    save_model(exact_model, scratch)
+    assert spark.read.parquet(f"{scratch}/notes").count() == 3
+
+
 def synthetic_market(seed=7, n=3000):
     rng = np.random.default_rng(seed)
     cities = rng.choice(["Север", "Юг", "Запад", "Восток", "Центр"], n, p=[0.4, 0.25, 0.15, 0.12, 0.08])

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from flatcast.operators.regression import error_metrics
 from flatcast.operators.selection import training_rows, usable
 from flatcast.plans import scorer, trainer
-from flatcast.plans.model import fit_price_model, predict
+from flatcast.plans.model import answerable, fit_price_model, indexer_of, load_model, predict, regressor_of
+from flatcast.plans.scorer import decoded_requests
 from flatcast.sources.tables import LISTINGS_TABLE, read_table
 
 
@@ -57,6 +58,18 @@ def test_training_job_saves_a_model_that_scores_like_the_report(spark, tables, s
     assert report["fit_rows"] + report["holdout_rows"] == training_rows(listings(spark, tables), dt.date(2025, 6, 30)).count()
     saved = scorer.score_requests_batch(spark, tables, model_path=scratch)
     assert saved.count() > 0
+    codes = trainer.category_codes(spark, tables, model_path=scratch)
+    model = load_model(scratch)
+    assert codes.count() == sum(map(len, indexer_of(model).labelsArray))
+    stored = {(r["column"], r["label"]): r["code"] for r in codes.collect()}
+    requests = answerable(decoded_requests(read_table(spark, tables, "request_messages")))
+    unseen = {"city": len(indexer_of(model).labelsArray[0]), "street": len(indexer_of(model).labelsArray[1])}
+    b, weights = regressor_of(model).intercept, regressor_of(model).coefficients
+    prices = {(r["partition"], r["offset"]): r["prediction"] for r in saved.collect()}
+    for r in requests.collect():
+        coded = [r["floor"], r["rooms"], *(stored.get((c, r[c]), unseen[c]) for c in ("city", "street"))]
+        assert prices.pop((r["partition"], r["offset"])) == pytest.approx(b + sum(w * x for w, x in zip(weights, coded)), rel=1e-9)
+    assert not prices
     with pytest.raises(ValueError):
         trainer.train_price_model(spark, tables, as_of="2030-01-01")
 
