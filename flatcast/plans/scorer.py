@@ -9,6 +9,7 @@ still answered.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 import uuid
 
 from pyspark.ml import PipelineModel
@@ -32,7 +33,9 @@ from flatcast.schemas import (
 from flatcast.session import run_folder
 from flatcast.sources.tables import LISTINGS_TABLE, REQUEST_MESSAGES, read_table
 from flatcast.sources.topics import Topic
-from flatcast.streaming.batches import write_batch
+from flatcast.streaming.batches import rows_of_batch, write_batch
+
+LOG = logging.getLogger(__name__)
 
 
 # Reference SQL (DuckDB) for the queries below, compared with them in tests.
@@ -210,22 +213,24 @@ def stored_answers(answers: DataFrame, write_date: dt.date | str | None = None)
 def fan_out(
     answers: DataFrame, topic: Topic, table_path: str, write_date: dt.date | str | None = None, batch_key: str | None = None
 ) -> tuple[int, int]:
-    """Deliver a scored batch to the answers topic and the answers table; returns (sent, written).
+    """Deliver a scored batch to the answers topic and the answers table; returns and logs (sent, written).
 
     The batch is computed once (persisted) for both writes and released after.
     Both writes are keyed by `batch_key`, so repeating a batch replaces its
     own output.  The two writes are not atomic: a failure between them leaves
     the answer in the topic only, which the unanswered-request audit finds.
     """
-    key = batch_key or uuid.uuid4().hex
+    key, written = batch_key or f"fanout-{uuid.uuid4().hex[:12]}", 0
     answers = answers.persist()
     try:
         sent = topic.publish(answer_messages(answers), batch_key=key)
         if sent:
             write_batch(stored_answers(answers, write_date), table_path, key, ["created_at"])
+            written = rows_of_batch(answers.sparkSession, table_path, key)
     finally:
         answers.unpersist()
-    return sent, sent
+    LOG.info("batch %s: %d answers sent to %s, %d rows written to %s", key, sent, topic.name, written, table_path)
+    return sent, written
 
 
 def fanout_answers(spark: SparkSession, tables: str, as_of: dt.date | str | None = None, write_date: dt.date | str | None = None) -> DataFrame:
@@ -245,7 +250,7 @@ def fanout_answers(spark: SparkSession, tables: str, as_of: dt.date | str | None
 def append_answers(answers: DataFrame, table_path: str, write_date: dt.date | str | None = None, batch_key: str | None = None) -> int:
     """Append answers, conformed and stamped with the write date, to the answers table.
 
-    Returns the rows written; earlier rows are never touched.
+    Returns and logs the rows written; earlier rows are never touched.
     """
     rows = stored_answers(answers, write_date or utc_today()).persist()
     try:
@@ -254,4 +259,5 @@ def append_answers(answers: DataFrame, table_path: str, write_date: dt.date | st
             write_batch(rows, table_path, batch_key or f"append-{uuid.uuid4().hex[:12]}", ["created_at"])
     finally:
         rows.unpersist()
+    LOG.info("%d answers written to %s", written, table_path)
     return written

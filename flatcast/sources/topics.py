@@ -10,6 +10,7 @@ reads as an unbounded table; new files are new messages.
 
 from __future__ import annotations
 
+import logging
 import uuid
 from collections.abc import Mapping
 from dataclasses import dataclass, field
@@ -83,7 +84,7 @@ class Topic:
         return reader.parquet(self.path)
 
     def publish(self, messages: DataFrame, batch_key: str | None = None) -> int:
-        """Send each row's `key` and `value` as one message; returns the rows sent.
+        """Send each row's `key` and `value` as one message; returns and logs the rows sent.
 
         An empty input sends nothing.  Errors propagate to the caller.  On a
         folder topic each publish is one subfolder; giving the same
@@ -92,9 +93,11 @@ class Topic:
         """
         messages = messages.persist()
         try:
-            return self._send(messages, batch_key or uuid.uuid4().hex)
+            sent = self._send(messages, batch_key or uuid.uuid4().hex)
         finally:
             messages.unpersist()
+        logging.getLogger(__name__).info("%d messages sent to %s", sent, self.name)
+        return sent
 
     def _send(self, messages: DataFrame, batch_key: str) -> int:
         sent = messages.count()

@@ -12,7 +12,7 @@ import hashlib
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -81,3 +81,8 @@ def write_batch(rows: DataFrame, path: str, batch_key: str, partition_by: Sequen
         .partitionBy(*partition_by, BATCH_COLUMN)
         .parquet(path)
     )
+
+
+def rows_of_batch(spark: SparkSession, path: str, batch_key: str) -> int:
+    """How many rows of one batch a table holds, counted from its own partitions alone."""
+    return spark.read.parquet(path).where(F.col(BATCH_COLUMN) == batch_key).count()

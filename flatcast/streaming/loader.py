@@ -9,6 +9,7 @@ deduplicated: re-sent and all-null messages are stored as they decode.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -61,6 +62,9 @@ def store_listing_batch(
             write_batch(listing_rejects(batch), quarantine_path, batch_key)
     finally:
         batch.unpersist()
+    logging.getLogger(__name__).info(
+        "batch %s: %d listings written to %s, %d rejected", batch_key, counts["stored"], table_path, counts["rejected"]
+    )
     return {"batch": batch_key, "rows_written": counts["stored"], "rejected": counts["rejected"]}
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from flatcast.functions.codec import decode_messages
 from flatcast.plans import generator, market, scorer, streams, trainer
 from flatcast.schemas import LISTING_MESSAGE, REQUEST_MESSAGE
+from flatcast.sources.topics import Topic
 
 FEATURES = ["floor", "rooms", "city_index", "street_index"]
 
@@ -83,6 +84,21 @@ def test_fanout_rounds_half_to_even_and_keeps_the_double(spark, tables):
         assert r["stored_id"] == (str(r["id"]) if r["id"] is not None else None)
 
 
+def test_fanout_delivers_every_answer_to_topic_and_table(spark, tables, scratch, caplog):
+    answers = scorer.score_requests(spark, tables)
+    topic, table = Topic("answers", path=f"{scratch}/topic"), f"{scratch}/answers"
+    want = sorted((tuple(r) for r in answers.collect()), key=repr)
+    with caplog.at_level("INFO"):
+        for _ in range(2):
+            assert scorer.fan_out(answers, topic, table, "2025-07-01", batch_key="first") == (len(want), len(want))
+    assert f"{len(want)} answers sent to answers, {len(want)} rows written to {table}" in caplog.text
+    assert sorted((tuple(r) for r in scorer.decode_answers(topic.read(spark)).collect()), key=repr) == want
+    stored = spark.read.parquet(table).select("id", "prediction", "created_at").collect()
+    text = lambda key: str(key) if key is not None else None
+    assert sorted(map(tuple, stored), key=repr) == sorted(((text(k), round(p), dt.date(2025, 7, 1)) for k, p in want), key=repr)
+    assert scorer.fan_out(answers.limit(0), topic, table, "2025-07-01") == (0, 0)
+
+
 def test_stream_batches_cover_every_message(spark, tables):
     reports = streams.stream_foreach_batch(spark, tables, max_per_trigger=1).collect()
     assert sum(r["rows"] for r in reports) == spark.read.parquet(f"{tables}/listing_messages.parquet").count()
