@@ -111,8 +111,8 @@ def test_random_split_keeps_every_row_once(spark, tables):
     assert {r["side"] for r in split} == {"train", "test"}
 
 
-def metrics_by_hand(fit, test):
-    """RMSE, MAE and R² of the ridge model solved with numpy."""
+def prices_by_hand(fit, test):
+    """The price of each row of `test` by the ridge model of `fit`, solved with numpy."""
 
     def labels(column):
         counts = fit[column].value_counts()
@@ -120,9 +120,15 @@ def metrics_by_hand(fit, test):
 
     codes = {c: labels(c) for c in ("city", "street")}
     coded = [rows.assign(**{f"{c}_index": rows[c].map(codes[c]).fillna(len(codes[c])) for c in codes})[FEATURES].to_numpy(float) for rows in (fit, test)]
-    x, y, price = coded[0], fit.price.to_numpy(float), test.price.to_numpy(float)
+    x, y = coded[0], fit.price.to_numpy(float)
     beta = np.linalg.solve(np.cov(x.T, bias=True) + np.diag(0.1 / y.std() * x.var(0)), (x - x.mean(0)).T @ (y - y.mean()) / len(y))
-    err = y.mean() + (coded[1] - x.mean(0)) @ beta - price
+    return y.mean() + (coded[1] - x.mean(0)) @ beta
+
+
+def metrics_by_hand(fit, test):
+    """RMSE, MAE and R² of those prices."""
+    price = test.price.to_numpy(float)
+    err = prices_by_hand(fit, test) - price
     return [np.sqrt(np.mean(err**2)), np.mean(np.abs(err)), 1 - np.sum(err**2) / np.sum((price - price.mean()) ** 2)]
 
 
@@ -132,6 +138,23 @@ def usable_listings(spark, tables):
     return rows.dropna(subset=["city", "street", "floor", "rooms", "price"])
 
 
+def assert_priced(priced, fit, test):
+    columns = ["city", "street", "floor", "rooms", "price", "created_at"]
+    want = test.assign(prediction=prices_by_hand(fit, test)).sort_values(columns)
+    got = priced.toPandas().sort_values(columns)
+    assert len(got) and got[columns].to_numpy().tolist() == want[columns].to_numpy().tolist()
+    assert got.prediction.to_numpy() == pytest.approx(want.prediction.to_numpy(), rel=1e-6)
+
+
+def test_held_out_listings_are_priced_by_a_model_of_the_others(spark, tables):
+    split = trainer.hash_train_test_split(spark, tables).toPandas()
+    assert_priced(trainer.holdout_predictions(spark, tables), split[split.side == "train"], split[split.side == "test"])
+
+
+def test_stored_listings_are_priced_by_the_saved_model(spark, tables, usable_listings):
+    assert_priced(scorer.score_stored_listings(spark, tables), trainer.training_set(spark, tables).toPandas(), usable_listings)
+
+
 @pytest.mark.parametrize("as_of", [None, dt.date(2025, 5, 31)])
 def test_evaluation_on_later_listings(spark, tables, usable_listings, as_of):
     day = as_of or spark.read.parquet(f"{tables}/flat_listings.parquet").agg(F.max("created_at")).first()[0] - dt.timedelta(days=7)
