@@ -1,7 +1,7 @@
-"""Exact medians of groups of any size.
+"""Exact medians and percentiles of groups of any size.
 
 Equal values are counted first.  The counts are sorted over many tasks and summed
-up along the order, which tells where the middle of each group lies.  So no task
+up along the order, which tells which places of its group each value takes.  So no task
 holds a whole group, however uneven the groups are.
 """
 
@@ -33,20 +33,43 @@ def with_running_total(frame: DataFrame, order: Sequence[Column], amount: str, n
     return placed.join(broadcast_if_small(carried), "_run").withColumn(name, total).select(*frame.columns, name)
 
 
-def group_medians(rows: DataFrame, groups: Sequence[str], value: str, name: str = "median") -> DataFrame:
-    """(groups, rows, `name`) with the median of the non-null `value`s; an even count takes the mean of the two middle ones."""
-    counts = rows.where(F.col(value).isNotNull()).groupBy(*groups, value).agg(F.count(F.lit(1)).alias("_n"))
+def _placed_values(rows: DataFrame, groups: Sequence[str], value: str, weight: str | None) -> DataFrame:
+    """Each distinct non-null `value` of each group, in order: `_first` and `_last` of the places it takes, and the group's `rows`.
+
+    Places count from 0 within the group.  A row stands for `weight` equal rows, or for itself.
+    """
+    amount = F.sum(weight) if weight else F.count(F.lit(1))
+    counts = rows.where(F.col(value).isNotNull()).groupBy(*groups, value).agg(amount.alias("_n"))
     order = [*[F.col(g).asc_nulls_first() for g in groups], F.col(value).asc()]
-    placed = with_running_total(counts, order, "_n", "_before").withColumn("_end", F.col("_before") + F.col("_n"))
+    placed = with_running_total(counts, order, "_n", "_before")
     spans = placed.groupBy(*groups).agg(F.min("_before").alias("_start"), F.sum("_n").alias("rows"))
     spans = spans.select(*[F.col(g).alias(f"_of_{g}") for g in groups], "_start", "rows")
     same = [F.col(g).eqNullSafe(F.col(f"_of_{g}")) for g in groups]
-    # The middle places, counted from 0; the same one twice if the count is odd.
-    holds = lambda place: (F.col("_before") <= F.col("_start") + place) & (F.col("_start") + place < F.col("_end"))
-    low, high = holds(F.floor((F.col("rows") - 1) / 2)), holds(F.floor(F.col("rows") / 2))
+    first = F.col("_before") - F.col("_start")
+    return placed.join(broadcast_if_small(spans), same).select(
+        *groups, value, "rows", first.alias("_first"), (first + F.col("_n") - 1).alias("_last")
+    )
+
+
+def group_medians(rows: DataFrame, groups: Sequence[str], value: str, name: str = "median", weight: str | None = None) -> DataFrame:
+    """(groups, rows, `name`) with the median of the non-null `value`s; an even count takes the mean of the two middle ones.
+
+    With `weight`, a column of counts, each row stands for that many equal ones.
+    """
+    # The middle places; the same one twice if the count is odd.
+    low = F.floor((F.col("rows") - 1) / 2).between(F.col("_first"), F.col("_last"))
+    high = F.floor(F.col("rows") / 2).between(F.col("_first"), F.col("_last"))
     return (
-        placed.join(broadcast_if_small(spans), same)
+        _placed_values(rows, groups, value, weight)
         .where(low | high)
         .groupBy(*groups, "rows")
         .agg((F.sum(F.col(value).cast("double") * (low.cast("int") + high.cast("int"))) / 2).alias(name))
     )
+
+
+def group_percentiles(rows: DataFrame, groups: Sequence[str], value: str, percents: dict[str, int]) -> DataFrame:
+    """(groups, one column for each of `percents`): the smallest value that at least so many percent of the group's do not exceed."""
+    # Whole numbers throughout, as 0.1 * 30 may exceed 3.
+    at = {name: F.greatest(F.lit(0), F.floor((F.col("rows") * percent + 99) / 100) - 1) for name, percent in percents.items()}
+    held = [F.min(F.when(place.between(F.col("_first"), F.col("_last")), F.col(value))).alias(name) for name, place in at.items()]
+    return _placed_values(rows, groups, value, None).groupBy(*groups).agg(*held)

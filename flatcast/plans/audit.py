@@ -1,4 +1,4 @@
-"""Audits of the request messages, against the stored answers and against what the price model learned from."""
+"""Audits of what arrives: requests against answers and training rows, messages against schemas, names against dictionaries."""
 
 from __future__ import annotations
 
@@ -10,11 +10,25 @@ from pyspark.sql import functions as F
 from flatcast import reference_sql as R
 from flatcast.functions.codec import decode_messages
 from flatcast.functions.columns import utc_date
+from flatcast.functions.profile import field_types
 from flatcast.operators.joins import broadcast_if_small
+from flatcast.operators.names import CITY_PREFIX, dictionary_spellings, name_forms
+from flatcast.operators.similar_names import CYRILLIC, LATIN, LONGER, SILENT, nearest_names
 from flatcast.plans.model import answerable
 from flatcast.plans.scorer import decoded_requests, training_listings
-from flatcast.schemas import POSITION_COLUMNS, REQUEST_MESSAGE, REQUIRED_REQUEST_FIELDS, STORED_ANSWER
-from flatcast.sources.tables import ANSWERS_TABLE, REQUEST_MESSAGES, read_parquet_table, read_table, table_path
+from flatcast.schemas import LISTING_MESSAGE, POSITION_COLUMNS, REQUEST_MESSAGE, REQUIRED_REQUEST_FIELDS, STORED_ANSWER
+from flatcast.session import shared_folder
+from flatcast.sources.tables import (
+    ANSWERS_TABLE,
+    CITY_DICTIONARY,
+    LISTING_MESSAGES,
+    LISTINGS_TABLE,
+    REQUEST_MESSAGES,
+    STREET_DICTIONARY,
+    read_parquet_table,
+    read_table,
+    table_path,
+)
 
 
 # Reference SQL (DuckDB) for the queries below, compared with them in tests.
@@ -40,6 +54,30 @@ FROM (SELECT week, requests, feature, value, sum(share) AS share, sum(asked_shar
 GROUP BY ALL"""
 
 
+def _latin_sql(name: str) -> str:
+    for letter, latin in [*LONGER.items(), *((c, "") for c in SILENT)]:
+        name = f"replace({name}, '{letter}', '{latin}')"
+    return f"translate({name}, '{CYRILLIC}', '{LATIN}')"
+
+
+def _suggestions_sql(kind: str) -> str:
+    """Every name of one kind compared with all of its dictionary."""
+    return f"""SELECT '{kind}' AS kind, u.name, u.listings, min(k.spelling) FILTER (WHERE k.d = u.d AND k.d <= 3) AS suggestion,
+       CASE WHEN u.d <= 3 THEN CAST(u.d AS INTEGER) END AS distance
+FROM (SELECT name, listings, min(levenshtein({_latin_sql("name")}, {_latin_sql("key")})) AS d
+      FROM (SELECT {R.name_key(kind, kind)} AS name, count(*) AS listings FROM flat_listings GROUP BY 1) n
+      LEFT JOIN {kind}_spellings ON key <> ''
+      WHERE name <> '' AND name NOT IN (SELECT key FROM {kind}_spellings WHERE key IS NOT NULL) GROUP BY ALL) u
+LEFT JOIN LATERAL (SELECT spelling, levenshtein({_latin_sql("u.name")}, {_latin_sql("key")}) AS d FROM {kind}_spellings WHERE key <> '') k ON TRUE
+GROUP BY ALL"""
+
+
+DICTIONARY_SUGGESTIONS_SQL = f"""WITH {R.spellings("city")}, {R.spellings("street")}
+{_suggestions_sql("city")}
+UNION ALL
+{_suggestions_sql("street")}"""
+
+
 def read_answers_table(spark: SparkSession, tables: str) -> DataFrame:
     """Every stored answer, repeats kept; an empty table gives an empty frame."""
     return read_parquet_table(spark, table_path(tables, ANSWERS_TABLE), STORED_ANSWER)
@@ -119,3 +157,47 @@ def request_drift(spark: SparkSession, tables: str, as_of: dt.date | str | None
     records = decode_messages(read_table(spark, tables, REQUEST_MESSAGES), REQUEST_MESSAGE, keep=["timestamp"])
     requests = answerable(records).withColumn("week", F.trunc(utc_date(F.col("timestamp")), "week").cast("date"))
     return drift(requests, training_listings(spark, tables, as_of))
+
+
+def message_profile(records: DataFrame, known: list[str]) -> DataFrame:
+    """How many messages of each topic hold each field with each value type, and since when.
+
+    `known` are the fields that the topic's readers expect, by exact name.
+    """
+    found = records.select("topic", "timestamp", F.explode(field_types(F.col("value"))).alias("f"))
+    counts = found.groupBy("topic", "f.field", "f.type").agg(
+        F.count(F.lit(1)).alias("messages"), F.min("timestamp").alias("first_seen"), F.max("timestamp").alias("last_seen")
+    )
+    return counts.withColumn("known", F.col("field").isin(known))
+
+
+def profile_message_fields(spark: SparkSession, tables: str) -> DataFrame:
+    """The fields that both topics really carry; unknown ones and odd types are read as nulls elsewhere."""
+    listings = message_profile(read_table(spark, tables, LISTING_MESSAGES), LISTING_MESSAGE.fieldNames())
+    return listings.unionByName(message_profile(read_table(spark, tables, REQUEST_MESSAGES), REQUEST_MESSAGE.fieldNames()))
+
+
+def unknown_names(names: DataFrame, dictionary: DataFrame, prefix: str = "", max_distance: int = 3) -> DataFrame:
+    """(name, listings, suggestion, distance) for each name that the dictionary does not know.
+
+    Both sides have one column of names.  Case, outer white space, Unicode form and
+    `prefix` do not count.  Names further than `max_distance` edits from all known
+    ones get no suggestion.
+    """
+    shared_folder(names.sparkSession)
+    held = names.toDF("name").where("name is not null").groupBy("name").agg(F.count(F.lit(1)).alias("n"))
+    held = held.select(name_forms(F.col("name"), prefix)["key"].alias("name"), "n").groupBy("name").agg(F.sum("n").alias("listings"))
+    known = dictionary_spellings(dictionary.toDF("name"), "name", prefix).where("key <> ''").select(F.col("key").alias("name"), "spelling").checkpoint()
+    unknown = held.where("name <> ''").join(known, "name", "left_anti").checkpoint()
+    return unknown.join(nearest_names(unknown.select("name"), known, max_distance), "name", "left")
+
+
+def suggest_dictionary_names(spark: SparkSession, tables: str, max_distance: int = 3) -> DataFrame:
+    """Stored city and street names that are in no dictionary, with the name that each probably means."""
+    listings = read_table(spark, tables, LISTINGS_TABLE)
+    cities = unknown_names(listings.select("city"), read_table(spark, tables, CITY_DICTIONARY).select("city"), CITY_PREFIX, max_distance)
+    streets = unknown_names(
+        listings.select("street"), read_table(spark, tables, STREET_DICTIONARY).select("street_name"), max_distance=max_distance
+    )
+    both = cities.withColumn("kind", F.lit("city")).unionByName(streets.withColumn("kind", F.lit("street")))
+    return both.select("kind", "name", "listings", "suggestion", "distance")

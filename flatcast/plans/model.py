@@ -70,6 +70,11 @@ def predict(model: PipelineModel, rows: DataFrame, keep: list[str] | None = None
     return model.transform(rows).select(*cols, "prediction")
 
 
+def new_version() -> str:
+    """A name for a saved model; names sort by time."""
+    return f"v{dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
+
+
 def save_model(model: PipelineModel, path: str) -> str:
     """Write the model to the folder `path`, where it replaces earlier ones for all who load it from now on.
 
@@ -78,7 +83,7 @@ def save_model(model: PipelineModel, path: str) -> str:
     The codes are written last: a version without them was cut short and is
     never loaded.
     """
-    version = f"v{dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
+    version = new_version()
     model.save(f"{path}/pipelines/{version}")
     codes = code_table(SparkSession.active(), indexer_of(model)).withColumn("version", F.lit(version))
     codes.write.mode("append").partitionBy("version").parquet(f"{path}/location_codes")

@@ -6,7 +6,7 @@ import os
 import duckdb
 import pytest
 
-from flatcast.plans import audit, generator, loader, market, scorer, streams, trainer
+from flatcast.plans import audit, generator, levels, loader, market, scorer, streams, trainer
 from tests.conftest import data_dir
 
 PAIRS = {
@@ -53,6 +53,8 @@ PAIRS = {
     "comparable_listings": (market.comparable_listings, market.COMPARABLE_LISTINGS_SQL),
     "live_city_prices": (streams.live_city_prices, streams.CITY_PRICES_SQL),
     "request_drift": (audit.request_drift, audit.REQUEST_DRIFT_SQL),
+    "price_level_mart": (levels.price_level_mart, levels.PRICE_LEVELS_SQL),
+    "suggest_dictionary_names": (audit.suggest_dictionary_names, audit.DICTIONARY_SUGGESTIONS_SQL),
     "committed_offsets": (streams.committed_offsets, streams.COMMITTED_OFFSETS_SQL),
 }
 
