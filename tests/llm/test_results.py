@@ -15,7 +15,7 @@ from flatcast.llm.components import connected_components
 from flatcast.llm.near_dedup import CHUNK_VALUES, CHUNKS, candidate_links, near_duplicates, shingle_set
 from flatcast.llm.pseudonyms import permute, with_pseudonyms
 from flatcast.llm.sentencepiece_codec import PieceCodec
-from flatcast.llm.token_files import WaveletMatrix
+from flatcast.llm.token_files import WaveletMatrix, count_in_files, find_in_files, read_places, write_token_files
 from flatcast.llm.url_filter import HostRule, judge_urls
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -140,15 +140,34 @@ def test_token_counts_and_files(spark, tables, texts):
         start += len(stored)
 
 
-def test_wavelet_matrix_answers_like_an_array():
-    ids = np.random.default_rng(1).choice([0, 3, 3, 700, 50_000, 50_256], 3000).astype(np.uint32)
+def test_token_files_are_searched_without_unpacking_them(spark, tables, texts, tmp_path):
+    import tokenizers
+
+    path = queries.tokenizer_path("byte_bpe_50k.json")
+    write_token_files(spark.read.parquet(f"{tables}/documents.parquet").repartition(3), f"{tmp_path}/files", path)
+    files = spark.read.parquet(f"{tmp_path}/files")
+    encoded = tokenizers.Tokenizer.from_file(path).encode_batch([texts[doc] for doc in sorted(texts)], add_special_tokens=False)
+    ids = np.concatenate([[*e.ids, 0] for e in encoded])
+    often, rare = np.bincount(ids).argmax(), ids.max()
+    asked = [0, int(often), int(rare), 60_000]
+    assert {r["token"]: r["n"] for r in count_in_files(files, asked).collect()} == {t: (ids == t).sum() for t in asked}
+    places = {(t, int(at)) for t in asked for at in np.flatnonzero(ids == t)}
+    assert sorted(map(tuple, find_in_files(files, asked).collect())) == sorted(places)
+    some = [0, 1, len(ids) // 2, len(ids) - 1, len(ids), 1]
+    assert {r["place"]: r["token"] for r in read_places(files, some).collect()} == {k: ids[k] for k in some if k < len(ids)}
+
+
+@pytest.mark.parametrize("length", [1, 512, 3000, 20_000])
+def test_wavelet_matrix_answers_like_an_array(length):
+    ids = np.random.default_rng(1).choice([0, 3, 3, 700, 50_000, 50_256], length).astype(np.uint32)
     matrix = WaveletMatrix.build(ids)
-    matrix = WaveletMatrix.from_bytes(matrix.to_bytes(), len(ids), len(matrix.planes))
+    matrix = WaveletMatrix.from_bytes(*matrix.to_bytes(), len(ids), len(matrix.planes))
     assert (matrix.decode() == ids).all()
-    assert [matrix.access(k) for k in (0, 511, 512, 2999)] == ids[[0, 511, 512, 2999]].tolist()
+    places = [k for k in (0, 511, 512, length - 1) if k < length]
+    assert [matrix.access(k) for k in places] == ids[places].tolist()
     for token in (0, 3, 4, 50_256, 1 << 20):
         assert matrix.count(token, 100, 2100) == (ids[100:2100] == token).sum()
-        assert list(matrix.find(token)) == np.flatnonzero(ids == token).tolist()
+        assert [at for some in matrix.find(token) for at in some] == np.flatnonzero(ids == token).tolist()
 
 
 def test_pieces_equal_the_library(texts):
