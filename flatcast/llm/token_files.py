@@ -36,6 +36,11 @@ SLICE_ROWS = 4096
 SHARD_SCHEMA = "part int, shard int, n_tokens long, doc_ids array<long>, lengths array<long>, planes binary, ranks binary, depth int"
 
 
+def _places(ones: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where a plane has zeros and where ones.  Moving ids by place takes about half the time of moving them by a mask."""
+    return np.flatnonzero(~ones), np.flatnonzero(ones)
+
+
 class WaveletMatrix:
     """An array of token ids as bit planes.
 
@@ -53,10 +58,10 @@ class WaveletMatrix:
         blocks = -(-len(ids) // RANK_STEP)
         planes = np.zeros((depth, blocks * _BLOCK_BYTES), np.uint8)
         for level in range(depth):
-            ones = (rows >> (depth - 1 - level) & 1).astype(bool)
+            ones = rows & rows.dtype.type(1 << (depth - 1 - level)) != 0
             packed = np.packbits(ones, bitorder="little")
             planes[level, : len(packed)] = packed
-            rows = np.concatenate([rows[~ones], rows[ones]])
+            rows = np.concatenate([rows[places] for places in _places(ones)])
         ranks = np.zeros((depth, blocks + 1), "<u4")
         np.cumsum(np.bitwise_count(planes).reshape(depth, blocks, _BLOCK_BYTES).sum(axis=2), axis=1, out=ranks[:, 1:])
         return cls(planes, ranks, len(ids))
@@ -135,11 +140,10 @@ class WaveletMatrix:
         depth = len(self.planes)
         rows = np.zeros(self.length, np.uint16 if depth <= 16 else np.uint32)
         for level in reversed(range(depth)):
-            ones = self._bits(level)
-            zeros = self.length - np.count_nonzero(ones)
+            zeros, ones = _places(self._bits(level))
             upper = np.empty_like(rows)
-            upper[~ones] = rows[:zeros]
-            upper[ones] = rows[zeros:] | (1 << (depth - 1 - level))
+            upper[zeros] = rows[: len(zeros)]
+            upper[ones] = rows[len(zeros) :] | rows.dtype.type(1 << (depth - 1 - level))
             rows = upper
         return rows.astype("<u4")
 
