@@ -15,7 +15,7 @@ import datetime as dt
 
 from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from flatcast import reference_sql as R
@@ -23,7 +23,7 @@ from flatcast.functions.columns import date_literal
 from flatcast.operators import selection
 from flatcast.operators.features import feature_assembler
 from flatcast.operators.joins import broadcast_if_small
-from flatcast.operators.medians import group_medians, group_percentiles
+from flatcast.operators.medians import group_medians, group_percentiles, rolling_medians
 from flatcast.operators.names import with_city, with_street
 from flatcast.operators.regression import error_metrics, linear_prediction, linear_regression
 from flatcast.plans.market import with_price_slips
@@ -69,30 +69,25 @@ def _with_wider_places(rows: DataFrame) -> DataFrame:
     return rows.select(F.explode(F.array(*places)).alias("_place"), *others).select("_place.*", *others)
 
 
-def place_levels(offers: DataFrame, asked: DataFrame, days: int = selection.WINDOW_DAYS) -> DataFrame:
-    """Median price of each street, city and the country in the `days` before each day that is asked for.
+def place_levels(offers: DataFrame) -> DataFrame:
+    """Median price of each street, each city and the country; `offers` has `_city`, `_street`, `price` and the one `_day` that is asked for."""
+    place = ["_city", "_street", "_day"]
+    counts = offers.groupBy(*place, "price").agg(F.count(F.lit(1)).alias("_n"))
+    medians = group_medians(_with_wider_places(counts), place, "price", "_level", weight="_n")
+    return medians.select(*place, "_level").checkpoint()
 
-    `offers` has `_city`, `_street`, `price` and `created_at`; `asked` has `_city`,
-    `_street` and `_day`.  Offers are counted by place, day and price first, so it
-    is those counts that are copied to the days after them, and only to days on
-    which someone asks for that place.
-    """
-    same_price = ["_city", "_street", "created_at", "price"]
-    counts = offers.groupBy(*same_price).agg(F.count(F.lit(1)).alias("_n"))
-    counts = _with_wider_places(counts).groupBy(*same_price).agg(F.sum("_n").alias("_n"))
-    later = F.sequence(F.date_add("created_at", 1), F.date_add("created_at", days))
-    counts = counts.withColumn("_day", F.explode(later)).drop("created_at")
 
-    wanted = _with_wider_places(asked.select("_city", "_street", "_day").where("_day is not null").distinct()).distinct().checkpoint()
-    wanted = wanted.toDF("_town", "_road", "_on")
-    same = F.col("_city").eqNullSafe(F.col("_town")) & F.col("_street").eqNullSafe(F.col("_road")) & (F.col("_day") == F.col("_on"))
-    history = counts.join(broadcast_if_small(wanted), same, "left_semi")
-    medians = group_medians(history, ["_city", "_street", "_day"], "price", "_level", weight="_n")
-    return medians.select("_city", "_street", "_day", "_level").checkpoint()
+def _with_known_levels(rows: DataFrame) -> DataFrame:
+    """`rows` with `city_price` and `street_price`; a place without offers takes the level of the next wider one."""
+    return (
+        rows.withColumn("city_price", F.coalesce("_of_city", "_of_all"))
+        .withColumn("street_price", F.coalesce("_of_street", "city_price"))
+        .drop("_of_street", "_of_city", "_of_all")
+    )
 
 
 def with_levels(rows: DataFrame, levels: DataFrame) -> DataFrame:
-    """`rows` plus `city_price` and `street_price`; a place without offers takes the level of the next wider one."""
+    """`rows` plus the `city_price` and `street_price` that `levels` has for their place and day."""
     street, city = F.col("_street").isNotNull(), F.col("_street").isNull() & F.col("_city").isNotNull()
     for part, keys, name in (
         (street, ["_city", "_street", "_day"], "_of_street"),
@@ -100,17 +95,21 @@ def with_levels(rows: DataFrame, levels: DataFrame) -> DataFrame:
         (F.col("_city").isNull(), ["_day"], "_of_all"),
     ):
         rows = rows.join(broadcast_if_small(levels.where(part).select(*keys, F.col("_level").alias(name))), keys, "left")
-    return (
-        rows.withColumn("city_price", F.coalesce("_of_city", "_of_all"))
-        .withColumn("street_price", F.coalesce("_of_street", "city_price"))
-        .drop("_of_street", "_of_city", "_of_all")
-    )
+    return _with_known_levels(rows)
+
 
+def with_price_levels(listings: DataFrame, cities: DataFrame, streets: DataFrame, days: int = selection.WINDOW_DAYS) -> DataFrame:
+    """Every usable listing plus the price level of its city and street in the `days` before it was loaded.
 
-def with_price_levels(listings: DataFrame, cities: DataFrame, streets: DataFrame) -> DataFrame:
-    """Every usable listing plus the price level of its city and street just before it was loaded."""
+    A street's offers are read in order of their day, with those of the days
+    before at hand.  Cities and the country have too many offers for that.
+    """
     rows = _placed(selection.usable(listings), cities, streets, F.col("created_at"))
-    return with_levels(rows, place_levels(rows, rows)).select(*listings.columns, "city_price", "street_price")
+    before = Window.partitionBy("_city", "_street").orderBy(F.unix_date("_day")).rangeBetween(-days, -1)
+    levelled = rows.withColumn("_of_street", F.when(F.col("_day").isNotNull(), F.percentile("price", 0.5).over(before)))
+    for keys, name in ((["_city"], "_of_city"), ([], "_of_all")):
+        levelled = levelled.join(broadcast_if_small(rolling_medians(rows, keys, "_day", "price", name, days).checkpoint()), [*keys, "_day"], "left")
+    return _with_known_levels(levelled).select(*listings.columns, "city_price", "street_price")
 
 
 def _tables(spark: SparkSession, tables: str) -> tuple[DataFrame, DataFrame, DataFrame]:
@@ -147,8 +146,7 @@ def next_day_levels(listings: DataFrame, cities: DataFrame, streets: DataFrame)
     latest = selection.latest_load_date(listings)
     offers = selection.usable(selection.recent_window(listings, latest, selection.WINDOW_DAYS - 1))
     after = F.date_add(date_literal(latest), 1) if latest else F.lit(None).cast("date")
-    offers = _placed(offers, cities, streets, after)
-    return place_levels(offers, offers)
+    return place_levels(_placed(offers, cities, streets, after))
 
 
 def with_request_levels(requests: DataFrame, levels: DataFrame, cities: DataFrame, streets: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ import unicodedata
 import pytest
 from pyspark.sql import functions as F
 
-from flatcast.operators.medians import group_medians, with_running_total
+from flatcast.operators.medians import group_medians, rolling_medians, with_running_total
 from flatcast.operators.names import with_city, with_street
 from flatcast.plans.market import monthly_prices, most_similar, refine_messages, with_price_slips
 from flatcast.schemas import TOPIC_RECORD
@@ -73,6 +73,23 @@ def test_price_change_needs_the_month_before(spark, cities):
     ]
 
 
+def test_rolling_medians_equal_sorting_each_window(spark):
+    choice = random.Random(6)
+    values = [-4_000, -1, 0, 1, 2, 99, 100, 101, 102, 5_000_000, 5_000_001, 2**52]
+    rows = [(choice.choice("aab"), DAY + dt.timedelta(choice.randrange(30)), choice.choice(values)) for _ in range(500)]
+    rows += [("a", None, 1), (None, DAY, 1), ("a", DAY, None), ("late", DAY + dt.timedelta(90), 5)]
+    frame = spark.createDataFrame(rows, "g string, day date, v long")
+    for keys in (["g"], []):
+        usable = [(r[0] if keys else "", r[1], r[2]) for r in rows if None not in (r[1:] if not keys else r)]
+        want = {}
+        for group, day in {r[:2] for r in usable}:
+            before = [v for g, d, v in usable if g == group and 1 <= (day - d).days <= 7]
+            if before:
+                want[group, day] = statistics.median(before)
+        found = rolling_medians(frame, keys, "day", "v", "m", 7).collect()
+        assert len(found) == len(want) and {(r["g"] if keys else "", r["day"]): r["m"] for r in found} == want
+
+
 def test_most_similar_equals_comparing_all(spark):
     choice = random.Random(5)
     offers = [("p" if k % 3 else "q", choice.randrange(3), choice.randrange(1, 9), choice.randrange(5), DAY - dt.timedelta(choice.randrange(3))) for k in range(600)]
