@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from flatcast import reference_sql as R
@@ -196,15 +196,21 @@ def most_similar(requests: DataFrame, listings: DataFrame, k: int = 5) -> DataFr
     Both sides have `place` (compared as a whole), `rooms` and `floor`.  Nearest
     is the smallest difference in floor, then the latest date, lowest price and
     lowest floor.  Of each place, rooms and floor only the first `k` listings can
-    be among them, so a request meets at most `k` rows for each floor, and equal
-    requests are answered once.
+    be among them, so these are kept as one short list for each place and rooms,
+    and equal requests are answered once from it.
     """
     newest = Window.partitionBy("place", "rooms", "floor").orderBy(F.desc("created_at"), "price")
-    offers = listings.withColumn("_at", F.row_number().over(newest)).where(F.col("_at") <= k)
+    first = listings.withColumn("_at", F.row_number().over(newest)).where(F.col("_at") <= k)
+    offers = first.groupBy("place", "rooms").agg(F.collect_list(F.struct("floor", "price", "created_at")).alias("_offers"))
     asked = requests.select("place", "rooms", F.col("floor").alias("_asked")).distinct()
-    gap = F.abs(F.col("floor").cast("long") - F.col("_asked"))
-    nearest = Window.partitionBy("place", "rooms", "_asked").orderBy(gap, F.desc("created_at"), "price", "floor")
-    answers = asked.join(offers, ["place", "rooms"]).withColumn("rank", F.row_number().over(nearest)).where(F.col("rank") <= k)
+
+    def by_nearness(offer: Column) -> Column:
+        gap = F.abs(offer["floor"].cast("long") - F.col("_asked"))
+        return F.struct(gap.alias("gap"), (-F.unix_date(offer["created_at"])).alias("age"), offer["price"].alias("price"), offer["floor"].alias("floor"), offer["created_at"].alias("created_at"))
+
+    nearest = F.slice(F.sort_array(F.transform("_offers", by_nearness)), 1, k)
+    answers = asked.join(offers, ["place", "rooms"]).select("place", "rooms", "_asked", F.posexplode(nearest).alias("_at", "_offer"))
+    answers = answers.select("place", "rooms", "_asked", (F.col("_at") + 1).alias("rank"), "_offer.floor", "_offer.price", "_offer.created_at")
     return requests.withColumnRenamed("floor", "_asked").join(answers, ["place", "rooms", "_asked"]).select(
         *POSITION_COLUMNS, "rank", "floor", "price", "created_at"
     )

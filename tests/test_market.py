@@ -106,6 +106,8 @@ def test_most_similar_equals_comparing_all(spark):
         want += [(part, offset, k + 1, *o) for k, o in enumerate(best)]
     assert sorted(map(tuple, found.collect())) == sorted(want)
     joins = found._jdf.queryExecution().executedPlan().toString()
+    # Only listings are put in order over tasks, not every listing for every request that it may suit.
+    assert joins.split("== Initial Plan ==")[0].count("Window [") == 1
     assert "CartesianProduct" not in joins and "BroadcastNestedLoopJoin" not in joins
 
 
