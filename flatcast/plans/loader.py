@@ -248,12 +248,13 @@ def late_listing_messages(spark: SparkSession, tables: str, threshold_seconds: f
 def duplicate_rows(listings: DataFrame) -> DataFrame:
     """Stored rows held two or more times, all six columns equal (nulls equal), with their copies.
 
-    Repeated rows weigh more in training, so this sizes that weight.  The
-    count is combined per task before the shuffle, so a hot row (an empty row
-    of one day, say) is one partial row per task.
+    Repeated rows weigh more in training, so this sizes that weight.  Rows are
+    dealt out before they are counted: most occur once, so counting them where
+    they are read would keep nearly all rows of a split in memory.
     """
     return (
-        listings.groupBy(*STORED_LISTING_COLUMNS)
+        listings.repartition(*STORED_LISTING_COLUMNS)
+        .groupBy(*STORED_LISTING_COLUMNS)
         .agg(F.count(F.lit(1)).alias("copies"))
         .where(F.col("copies") >= 2)
     )

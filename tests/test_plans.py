@@ -57,3 +57,8 @@ def test_each_message_is_parsed_once_even_under_filters(spark, tables):
     scored = scorer.price_requests(model, scorer._requests(spark, tables), ["id"])
     assert plan(scored).count("from_json(") == 1
     assert plan(loader.project_listings(spark, tables).where("city IS NOT NULL AND price > 0")).count("from_json(") == 1
+
+
+def test_stored_rows_are_dealt_out_before_they_are_counted(spark, tables):
+    text = plan(loader.duplicate_stored_listings(spark, tables))
+    assert text.count("Exchange") == 1 and text.rindex("HashAggregate") < text.index("Exchange")
