@@ -50,9 +50,12 @@ def store_listing_batch(
         day = F.col(BATCH_DATE)
     else:
         day = date_literal(utc_today())
-    batch = batch.persist()
+    fits = text_fits_all(TEXT_COLUMNS)
+    if "value" in batch.columns:
+        # Raw bytes are most of a batch, and only those of rejects are written.
+        batch = batch.withColumn("value", F.when(~fits, F.col("value")))
+    batch = batch.drop("timestamp", "id").persist()
     try:
-        fits = text_fits_all(TEXT_COLUMNS)
         counts = batch.agg(F.count_if(fits).alias("stored"), F.count_if(~fits).alias("rejected")).first()
         positions = POSITION_COLUMNS if keep_positions else []
         stored = batch.where(fits).select(*positions, *LISTING_COLUMNS, day.alias("created_at"))

@@ -149,3 +149,17 @@ def test_city_prices_do_not_depend_on_batches_or_restarts(spark, scratch):
         prices.setdefault(city, []).append(price)
     want = sorted((city, len(p), sum(p) / len(p)) for city, p in prices.items() if city is not None)
     assert run("restarted", max_per_trigger=1) == want == run("at-once")
+
+
+def test_a_stored_batch_keeps_raw_bytes_only_of_rejects(spark, scratch, monkeypatch):
+    from flatcast.streaming import loader as job
+
+    # Made-up messages: the second has a city over the limit.
+    rows = [(0, 1, b"fits", 1, "Bor", "x", 1, 1, 5), (0, 2, b"long", 2, "B" * 101, "x", 1, 1, 5)]
+    batch = spark.createDataFrame(rows, "partition int, offset long, value binary, id long, city string, street string, floor int, rooms int, price long")
+    held, rejects = [], job.listing_rejects
+    monkeypatch.setattr(job, "listing_rejects", lambda b: held.extend(b.select("offset", "value").collect()) or rejects(b))
+    report = job.store_listing_batch(batch, "b-1", f"{scratch}/table", f"{scratch}/quarantine", "2025-03-01")
+    assert (report["rows_written"], report["rejected"]) == (1, 1)
+    assert {r["offset"]: r["value"] for r in held} == {1: None, 2: b"long"}
+    assert [bytes(r["value"]) for r in spark.read.parquet(f"{scratch}/quarantine").collect()] == [b"long"]
