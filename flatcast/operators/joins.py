@@ -25,11 +25,13 @@ def spread(frame: DataFrame, min_partitions: int | None = None) -> DataFrame:
 
     A table stored as one small file (or one row group) is scanned by a single
     task, so everything up to the first shuffle would run on one core.  When
-    the frame has fewer partitions than the session's default parallelism it
-    is spread round-robin; a large table already has enough splits and passes
-    through untouched, with no extra shuffle.
+    the frame has fewer partitions than the session's default parallelism, each
+    is spread round-robin over that many new ones, so that a task's share stays
+    below that of one split however many splits there are; a large table already
+    has enough splits and passes through untouched, with no extra shuffle.
     """
     target = min_partitions or frame.sparkSession.sparkContext.defaultParallelism
-    if frame.rdd.getNumPartitions() >= target:
+    splits = frame.rdd.getNumPartitions()
+    if splits >= target:
         return frame
-    return frame.repartition(target)
+    return frame.repartition(target * max(1, splits))

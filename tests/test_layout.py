@@ -14,6 +14,11 @@ def test_spread_only_touches_under_split_frames(spark):
     assert sorted(r[0] for r in spread_out.collect()) == list(range(1000))
 
 
+def test_shares_of_a_spread_frame_do_not_grow_with_its_splits(spark):
+    sizes = [spread(spark.range(0, 400 * splits, 1, splits), 4).rdd.mapPartitions(lambda p: [sum(1 for _ in p)]).collect() for splits in (1, 3)]
+    assert all(sum(s) == 400 * splits and max(s) < 110 for s, splits in zip(sizes, (1, 3)))
+
+
 def test_broadcast_only_below_the_limit(spark):
     small = spark.range(10)
     assert "broadcast" in str(broadcast_if_small(small, max_rows=10)._jdf.queryExecution().logical()).lower()
