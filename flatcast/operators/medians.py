@@ -96,7 +96,9 @@ def rolling_medians(rows: DataFrame, groups: Sequence[str], day: str, value: str
     sized = rows.where(known).select(*groups, day, value, _magnitude(F.col(value)).alias("_size"))
     daily = sized.groupBy(*groups, day, "_size").agg(F.count(F.lit(1)).alias("_n")).checkpoint()
     asked = daily.select(*groups, day).distinct().checkpoint()
-    later = daily.withColumn(day, F.explode(F.sequence(F.date_add(day, 1), F.date_add(day, days))))
+    # A group has few counts, so they are brought together once instead of each with its copies for later days.
+    together = daily.repartition(*groups) if groups else daily
+    later = together.withColumn(day, F.explode(F.sequence(F.date_add(day, 1), F.date_add(day, days))))
     counts = later.join(broadcast_if_small(asked), [*groups, day], "left_semi").groupBy(*groups, day, "_size").agg(F.sum("_n").alias("_n"))
     whole = Window.partitionBy(*groups, day)
     low, high = _holds_middles()

@@ -104,11 +104,12 @@ def with_price_levels(listings: DataFrame, cities: DataFrame, streets: DataFrame
     A street's offers are read in order of their day, with those of the days
     before at hand.  Cities and the country have too many offers for that.
     """
-    rows = _placed(selection.usable(listings), cities, streets, F.col("created_at"))
-    before = Window.partitionBy("_city", "_street").orderBy(F.unix_date("_day")).rangeBetween(-days, -1)
-    levelled = rows.withColumn("_of_street", F.when(F.col("_day").isNotNull(), F.percentile("price", 0.5).over(before)))
+    day = "created_at"
+    rows = with_street(with_city(selection.usable(listings), cities, "_city"), streets, "_street")
+    before = Window.partitionBy("_city", "_street").orderBy(F.unix_date(day)).rangeBetween(-days, -1)
+    levelled = rows.withColumn("_of_street", F.when(F.col(day).isNotNull(), F.percentile("price", 0.5).over(before)))
     for keys, name in ((["_city"], "_of_city"), ([], "_of_all")):
-        levelled = levelled.join(broadcast_if_small(rolling_medians(rows, keys, "_day", "price", name, days).checkpoint()), [*keys, "_day"], "left")
+        levelled = levelled.join(broadcast_if_small(rolling_medians(rows, keys, day, "price", name, days).checkpoint()), [*keys, day], "left")
     return _with_known_levels(levelled).select(*listings.columns, "city_price", "street_price")
 
 
@@ -125,17 +126,40 @@ def price_level_mart(spark: SparkSession, tables: str, path: str | None = None)
 
 
 def model_rows(listings: DataFrame, cities: DataFrame, streets: DataFrame, day: dt.date | None) -> DataFrame:
-    """Listings to fit and test models of `day` and of four weeks before on, with their price levels.
+    """Listings to fit and test models of `day` on, with their price levels.
 
     Price slips and listings before which nothing was offered are left out.
     """
-    weeks = selection.WINDOW_DAYS
+    return _level_rows(with_price_slips(listings, cities), cities, streets, day)
+
+
+def _level_rows(marked: DataFrame, cities: DataFrame, streets: DataFrame, day: dt.date | None) -> DataFrame:
     # Four more weeks are read than kept: the first rows kept take their levels from them.
-    marked = selection.recent_window(with_price_slips(listings, cities), day, 3 * weeks)
-    levelled = selection.recent_window(with_price_levels(marked, cities, streets), day, 2 * weeks)
+    history = selection.recent_window(marked, day, 2 * selection.WINDOW_DAYS)
+    levelled = selection.recent_window(with_price_levels(history, cities, streets), day)
     return levelled.where(F.col("reason").isNull() & F.col("city_price").isNotNull()).drop("reason", "typical_price")
 
 
+def code_rows(marked: DataFrame, day: dt.date | None) -> DataFrame:
+    """The rows that `model_rows` has for `day` and for four weeks before, without price levels.
+
+    `marked` are listings with price slips marked.  A listing has a level if
+    anything was offered in the four weeks before it, so no median is needed here.
+    """
+    weeks = selection.WINDOW_DAYS
+    offered = selection.usable(selection.recent_window(marked, day, 3 * weeks)).select("created_at").distinct()
+    later = F.sequence(F.date_add("created_at", 1), F.date_add("created_at", weeks))
+    levelled = offered.select(F.explode(later).alias("created_at")).distinct()
+    rows = selection.usable(selection.recent_window(marked, day, 2 * weeks)).where(F.col("reason").isNull())
+    return rows.join(F.broadcast(levelled), "created_at", "left_semi").select(*STORED_LISTING_COLUMNS)
+
+
+def _with_features(rows: DataFrame, day: dt.date | None) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """What a model on price levels reads of `model_rows`, kept in memory: all of it, the rows up to `day` and the later ones."""
+    kept = rows.select("created_at", "price", *LEVEL_FEATURES).persist(StorageLevel.MEMORY_AND_DISK)
+    return kept, kept.where(F.col("created_at") <= F.lit(day)), kept.where(F.col("created_at") > F.lit(day))
+
+
 def fit_level_model(rows: DataFrame) -> PipelineModel:
     """The ridge model with price levels in place of location codes."""
     return Pipeline(stages=[feature_assembler(LEVEL_FEATURES), linear_regression()]).fit(rows)
@@ -196,22 +220,25 @@ def promote_best_price_model(spark: SparkSession, tables: str, as_of: dt.date |
     """
     listings, cities, streets = _tables(spark, tables)
     day = evaluation_date(listings, as_of)
-    rows = model_rows(listings, cities, streets, day).persist(StorageLevel.MEMORY_AND_DISK)
+    marked = with_price_slips(listings, cities)
+    # Only the model on price levels needs them, and it needs no names of places.
+    coded = code_rows(marked, day)
+    fit_rows, test_rows = before_and_after(coded, day)
+    earlier, _ = before_and_after(coded, day and day - dt.timedelta(days=selection.WINDOW_DAYS))
+    kept, level_fit_rows, level_test_rows = _with_features(_level_rows(marked, cities, streets, day), day)
     try:
-        fit_rows, test_rows = before_and_after(rows, day)
-        earlier, _ = before_and_after(rows, day and day - dt.timedelta(days=selection.WINDOW_DAYS))
         models, found = {}, []
-        for name, fitted_on, fit in (
-            ("saved", earlier, fit_price_model),
-            ("codes", fit_rows, fit_price_model),
-            ("price_levels", fit_rows, fit_level_model),
+        for name, fitted_on, tested_on, fit in (
+            ("saved", earlier, test_rows, fit_price_model),
+            ("codes", fit_rows, test_rows, fit_price_model),
+            ("price_levels", level_fit_rows, level_test_rows, fit_level_model),
         ):
             count = fitted_on.count()
             models[name] = fit(fitted_on) if count else None
-            priced = predict(models[name], test_rows, ["price"]) if count else test_rows.withColumn("prediction", F.lit(None).cast("double"))
+            priced = predict(models[name], tested_on, ["price"]) if count else tested_on.withColumn("prediction", F.lit(None).cast("double"))
             found.append((name, count, *error_metrics(priced, count_name="test_rows").first()))
     finally:
-        rows.unpersist()
+        kept.unpersist()
     # The first of equal ones, and the saved model if none could be measured.
     best = min(found, key=lambda row: float("inf") if row[3] is None else row[3])[0]
     if models[best] and (best != "saved" or path is None):

@@ -143,7 +143,7 @@ def with_price_slips(listings: DataFrame, cities: DataFrame) -> DataFrame:
     located = placed.where(F.col("_place").isNotNull() & F.col("rooms").isNotNull() & (F.col("price") > 1))
     typical = group_medians(located, ["_place", "rooms"], "price", "typical_price").select(
         F.col("_place").alias("_town"), F.col("rooms").alias("_rooms"), "typical_price"
-    )
+    ).checkpoint()
     same = (F.col("_place") == F.col("_town")) & (F.col("rooms") == F.col("_rooms"))
     price, usual = F.col("price").cast("double"), F.col("typical_price")
     reason = (

@@ -9,6 +9,7 @@ import pytest
 
 from flatcast.operators.medians import group_percentiles
 from flatcast.plans import levels
+from flatcast.plans.market import with_price_slips
 from flatcast.plans.trainer import before_and_after
 
 LISTING = "city string, street string, floor int, rooms int, price long, created_at date"
@@ -82,6 +83,16 @@ def test_level_model_and_ranges_equal_a_closed_form(market):
         assert bounds == pytest.approx([ratios[-(-len(ratios) * p // 100) - 1] for p in (10, 90)], rel=1e-6)
 
 
+def test_code_models_get_the_same_listings_without_their_levels(market):
+    _, listings, cities, streets = market
+    day = DAY - dt.timedelta(7)
+    found = levels.code_rows(with_price_slips(listings, cities), day)
+    for end in (day, day - dt.timedelta(28)):
+        for some, levelled in zip(before_and_after(found, end), before_and_after(levels.model_rows(listings, cities, streets, end), end)):
+            assert sorted(some.collect()) == sorted(levelled.select(*some.columns).collect()) != []
+    assert "Window" not in found._jdf.queryExecution().optimizedPlan().toString()
+
+
 @pytest.fixture(scope="module")
 def market_folder(spark, market):
     from flatcast.session import run_folder
