@@ -61,20 +61,18 @@ def _placed(rows: DataFrame, cities: DataFrame, streets: DataFrame, day: Column)
     return with_street(with_city(rows, cities, "_city"), streets, "_street").withColumn("_day", day)
 
 
-def _with_wider_places(rows: DataFrame) -> DataFrame:
-    """Each row under its street, its whole city (`_street` is null) and the whole country (both are null)."""
-    whole = F.lit(None).cast("string")
-    places = [F.struct(c.alias("_city"), s.alias("_street")) for c, s in ((F.col("_city"), F.col("_street")), (F.col("_city"), whole), (whole, whole))]
-    others = [c for c in rows.columns if c not in ("_city", "_street")]
-    return rows.select(F.explode(F.array(*places)).alias("_place"), *others).select("_place.*", *others)
-
-
 def place_levels(offers: DataFrame) -> DataFrame:
-    """Median price of each street, each city and the country; `offers` has `_city`, `_street`, `price` and the one `_day` that is asked for."""
+    """Median price of each street, each city (`_street` is null) and the country (`_city` is null, too).
+
+    `offers` has `_city`, `_street`, `price` and the one `_day` that is asked for.
+    """
     place = ["_city", "_street", "_day"]
-    counts = offers.groupBy(*place, "price").agg(F.count(F.lit(1)).alias("_n"))
-    medians = group_medians(_with_wider_places(counts), place, "price", "_level", weight="_n")
-    return medians.select(*place, "_level").checkpoint()
+    streets = offers.groupBy(*place).agg(F.percentile("price", 0.5).alias("_level"))
+    # Cities and the country have few prices for their many offers, so equal ones are counted first.
+    counts = offers.groupBy("_city", "_day", "price").agg(F.count(F.lit(1)).alias("_n"))
+    counts = counts.withColumn("_city", F.explode(F.array("_city", F.lit(None).cast("string"))))
+    wider = group_medians(counts, ["_city", "_day"], "price", "_level", weight="_n").withColumn("_street", F.lit(None).cast("string"))
+    return streets.unionByName(wider.select(*place, "_level")).checkpoint()
 
 
 def _with_known_levels(rows: DataFrame) -> DataFrame:
@@ -264,13 +262,12 @@ def recommend_price_ranges(spark: SparkSession, tables: str, as_of: dt.date | st
     """
     listings, cities, streets = _tables(spark, tables)
     day = evaluation_date(listings, as_of)
-    rows = model_rows(listings, cities, streets, day).persist(StorageLevel.MEMORY_AND_DISK)
+    kept, fit_rows, test_rows = _with_features(model_rows(listings, cities, streets, day), day)
     try:
-        fit_rows, test_rows = before_and_after(rows, day)
         prediction = F.lit(None).cast("double") if fit_rows.isEmpty() else _level_prediction(fit_level_model(fit_rows))
         ranges = price_ranges(test_rows, prediction)
     finally:
-        rows.unpersist()
+        kept.unpersist()
     usual = ranges.where("rooms is null").first()
     requests = answerable(decoded_requests(read_table(spark, tables, REQUEST_MESSAGES)))
     levelled = with_request_levels(requests, next_day_levels(listings, cities, streets), cities, streets)

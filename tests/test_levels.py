@@ -93,6 +93,19 @@ def test_code_models_get_the_same_listings_without_their_levels(market):
     assert "Window" not in found._jdf.queryExecution().optimizedPlan().toString()
 
 
+def test_streets_are_left_out_when_prices_are_put_in_order(market, monkeypatch):
+    rows, listings, cities, streets = market
+    ordered, medians = [], levels.group_medians
+    monkeypatch.setattr(levels, "group_medians", lambda frame, groups, *args, **more: ordered.append(groups) or medians(frame, groups, *args, **more))
+    found = {(r["_city"], r["_street"]): r["_level"] for r in levels.next_day_levels(listings, cities, streets).collect()}
+    assert ordered == [["_city", "_day"]]
+    after = DAY + dt.timedelta(1)
+    for city, street in found:
+        want = expected_levels(rows, city or "nowhere", street, after)[1]
+        assert found[city, street] == want
+    assert {(None, None), ("Бор", None), ("Бор", "x")} <= set(found)
+
+
 @pytest.fixture(scope="module")
 def market_folder(spark, market):
     from flatcast.session import run_folder
