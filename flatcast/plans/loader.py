@@ -30,7 +30,7 @@ from flatcast.schemas import (
 )
 from flatcast.session import run_folder
 from flatcast.sources.tables import LISTING_MESSAGES, LISTINGS_TABLE, read_in_date_ranges, read_parquet_table, read_table, row_count, table_path
-from flatcast.streaming.batches import write_batch
+from flatcast.streaming.batches import rows_of_batch, write_batch
 
 TEXT_COLUMNS = ["city", "street"]
 
@@ -181,14 +181,12 @@ def append_listings(decoded: DataFrame, table_path: str, load_date: dt.date | st
     the new rows go to their own partition.  Returns the rows written.
     """
     rows = add_load_date(decoded.where(text_fits_all(TEXT_COLUMNS)).select(*LISTING_COLUMNS), load_date or utc_today())
-    rows = rows.persist()
-    try:
-        written = rows.count()
-        if written:
-            write_batch(rows, table_path, batch_key or f"append-{uuid.uuid4().hex[:12]}", ["created_at"])
-    finally:
-        rows.unpersist()
-    return written
+    if rows.isEmpty():
+        return 0
+    # Not kept in memory: all rows have the same date and batch, so that tasks write them as they are decoded, unsorted.
+    batch_key = batch_key or f"append-{uuid.uuid4().hex[:12]}"
+    write_batch(rows, table_path, batch_key, ["created_at"])
+    return rows_of_batch(decoded.sparkSession, table_path, batch_key)
 
 
 def resent_messages(records: DataFrame) -> DataFrame:

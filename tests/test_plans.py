@@ -5,7 +5,7 @@ import datetime as dt
 from flatcast.operators.selection import training_rows
 from flatcast.plans import loader, scorer, trainer
 from flatcast.plans.model import fit_price_model, predict
-from flatcast.sources.tables import LISTINGS_TABLE, read_table
+from flatcast.sources.tables import LISTING_MESSAGES, LISTINGS_TABLE, read_table
 
 
 def plan(frame) -> str:
@@ -62,3 +62,12 @@ def test_each_message_is_parsed_once_even_under_filters(spark, tables):
 def test_stored_rows_are_dealt_out_before_they_are_counted(spark, tables):
     text = plan(loader.duplicate_stored_listings(spark, tables))
     assert text.count("Exchange") == 1 and text.rindex("HashAggregate") < text.index("Exchange")
+
+
+def test_appended_listings_are_written_as_they_are_decoded(spark, tables, scratch, monkeypatch):
+    written, write = [], loader.write_batch
+    monkeypatch.setattr(loader, "write_batch", lambda rows, *args: written.append(plan(rows)) or write(rows, *args))
+    decoded = loader.decoded_listings(read_table(spark, tables, LISTING_MESSAGES))
+    assert loader.append_listings(decoded, scratch, "2025-07-01") == spark.read.parquet(scratch).count() > 0
+    assert loader.append_listings(decoded.where("false"), scratch, "2025-07-02") == 0
+    assert len(written) == 1 and "InMemoryTableScan" not in written[0]
